@@ -2,13 +2,15 @@
 
 Every job that replaces published tables follows the same order:
 
-1. build the new tables and write them to a staging folder in the shared
-   work area (a written table: it cuts lineage, and validation and
-   publication read exactly the same rows);
-2. evaluate the stored rule suites on the staged tables, and report;
-3. only if every rule passes, publish all tables together as one new version
-   of the target (dimensions before the fact) - otherwise raise
-   ``QualityGateError`` and leave the target as it was.
+1. build the new tables and write each one once, dimensions before the fact,
+   into the folder of a new, not yet committed version of the target (a
+   written table: it cuts lineage, and validation and publication see
+   exactly the same rows);
+2. evaluate the stored rule suites on the written tables, and report;
+3. only if every rule passes, append the commit row that makes the version
+   current - otherwise raise ``QualityGateError``: the commit log, and so
+   what every reader sees, stays as it was.  The uncommitted files are never
+   read; ``roadlens.sources.versioned`` documents the layout.
 
 Reruns on unchanged input publish identical rows as a new version; nothing
 is ever appended to a published table.
@@ -37,7 +39,6 @@ from roadlens.sources.files import copy_table, read_csv_text, write_csv
 from roadlens.sources.schemas import RULE_RESULT_SCHEMA
 from roadlens.sources.versioned import (
     commit_version,
-    publish,
     read_current,
     table_path,
     write_version,
@@ -90,21 +91,39 @@ def record_history(results: DataFrame, history: str, run_name: str) -> DataFrame
     return stored.select("run_name", *RULE_RESULT_SCHEMA.names)
 
 
-def check_then_publish(spark: SparkSession, tables: Sequence[tuple[str, DataFrame]],
-                       rules: DataFrame, target: str, version: str | None = None,
-                       history: str | None = None) -> DataFrame:
-    """Validate staged ``tables`` with their suites; publish them together only if all pass.
+class PendingVersion:
+    """A new version of a target whose tables are written but not yet visible."""
+
+    def __init__(self, spark: SparkSession, target: str, version: str | None = None):
+        self.spark = spark
+        self.target = target
+        self.version = version or new_run_id()
+        self.tables: list[tuple[str, DataFrame]] = []
+
+    def write(self, name: str, df: DataFrame) -> DataFrame:
+        """Write one table of the version and return it read back from storage."""
+        write_version([(name, df)], self.target, self.version)
+        written = self.spark.read.parquet(table_path(self.target, name, self.version))
+        self.tables.append((name, written))
+        return written
+
+    def commit(self) -> None:
+        commit_version(self.spark, self.target, self.version, [name for name, _ in self.tables])
+
+
+def validate_then_commit(pending: PendingVersion, rules: DataFrame,
+                         history: str | None = None) -> DataFrame:
+    """Validate the written tables with their suites; commit the version only if all pass.
 
     Results are materialized (one row per rule) and optionally recorded in
-    ``history`` before the verdict, so a failed run still reports.
+    ``history`` under the version name before the verdict, so a failed run
+    still reports.
     """
-    results = checkpoint_results(tables, rules)
+    results = checkpoint_results(pending.tables, rules)
     if history is not None:
-        version = version or new_run_id()
-        results = record_history(results, history, version)
-        results = results.drop("run_name")
+        results = record_history(results, history, pending.version).drop("run_name")
     reported = gate(results)
-    publish(spark, list(tables), target, version)
+    pending.commit()
     return reported
 
 
@@ -112,29 +131,28 @@ def warehouse_refresh(spark: SparkSession, raw: DataFrame, rules: DataFrame, tar
                       mart_target: str | None = None, history: str | None = None) -> DataFrame:
     """Daily warehouse build: calendar, roadway and crash tables, gated, then the marts.
 
-    Raises ``QualityGateError`` (carrying the per-rule results) when a rule
-    fails; the warehouse then keeps its previous version.  After a
-    successful load the marts are rebuilt from the new warehouse version.
+    The fact's roadway ids come from the roadway table as written.  Raises
+    ``QualityGateError`` (carrying the per-rule results) when a rule fails;
+    the warehouse then keeps its previous version.  After a successful load
+    the marts are rebuilt from the new warehouse version.
     """
-    stage = Staging(spark)
-    calendar = stage.put("date", calendar_dimension(raw))
-    roadway = stage.put("roadway", roadway_dimension(raw))
-    fact = stage.put("crash", crash_fact(raw, roadway))
-    tables = [("date", calendar), ("roadway", roadway), ("crash", fact)]
-    results = check_then_publish(spark, tables, rules, target, stage.run_id, history)
+    pending = PendingVersion(spark, target)
+    calendar = pending.write("date", calendar_dimension(raw))
+    roadway = pending.write("roadway", roadway_dimension(raw))
+    fact = pending.write("crash", crash_fact(raw, roadway))
+    results = validate_then_commit(pending, rules, history)
     if mart_target is not None:
-        mart_refresh(spark, read_current(spark, target, "crash"), read_current(spark, target, "date"),
-                     read_current(spark, target, "roadway"), rules, mart_target, history)
+        mart_refresh(spark, fact, calendar, roadway, rules, mart_target, history)
     return results
 
 
 def mart_refresh(spark: SparkSession, fact: DataFrame, calendar: DataFrame, roadway: DataFrame,
                  rules: DataFrame, target: str, history: str | None = None) -> DataFrame:
     """Rebuild both marts from the warehouse, validate, publish only if every rule passes."""
-    stage = Staging(spark)
-    marts = [("crash_time", stage.put("crash_time", crash_time_mart(fact, calendar))),
-             ("crash_factors", stage.put("crash_factors", crash_factors_mart(fact, roadway)))]
-    return check_then_publish(spark, marts, rules, target, stage.run_id, history)
+    pending = PendingVersion(spark, target)
+    pending.write("crash_time", crash_time_mart(fact, calendar))
+    pending.write("crash_factors", crash_factors_mart(fact, roadway))
+    return validate_then_commit(pending, rules, history)
 
 
 def full_refresh_load(spark: SparkSession, raw: DataFrame, target: str) -> DataFrame:
@@ -200,7 +218,3 @@ def export_csv(spark: SparkSession, df: DataFrame, path: str, single_file: bool
     """Export ``df`` as CSV with a header, then read the export back as text."""
     write_csv(df, path, single_file)
     return read_csv_text(spark, path, df.columns)
-
-
-def results_frame(spark: SparkSession, rows) -> DataFrame:
-    return spark.createDataFrame(rows, RULE_RESULT_SCHEMA)
