@@ -202,9 +202,18 @@ def rule_suite_build(spark: SparkSession, raw: DataFrame, rules: DataFrame, targ
     return spark.read.parquet(target)
 
 
+# Leading columns of the staged feed; the remaining feed columns follow in feed order.
+STAGED_LEADING_COLUMNS = [
+    "crash_record_id", "crash_date", "crash_ts", "crash_day", "crash_hour", "crash_day_of_week",
+    "crash_month", "received_at", "road_defect", "prim_contributory_cause", "injuries_fatal",
+]
+
+
 def ingest_crash_reports(spark: SparkSession, raw: DataFrame, staged_path: str) -> DataFrame:
     """Stage typed feed rows with ``crash_ts`` and ``crash_day`` added, for later jobs."""
-    with_crash_time(raw).write.mode("overwrite").parquet(staged_path)
+    parsed = with_crash_time(raw)
+    rest = [c for c in parsed.columns if c not in STAGED_LEADING_COLUMNS]
+    parsed.select(*STAGED_LEADING_COLUMNS, *rest).write.mode("overwrite").parquet(staged_path)
     return spark.read.parquet(staged_path)
 
 
