@@ -10,7 +10,7 @@ from roadlens.functions.dates import (
     weekday_name,
     year_month,
 )
-from roadlens.functions.numeric import safe_percent, whole_number
+from roadlens.functions.numeric import percent_text, rounded, safe_percent, whole_number
 from roadlens.functions.stats import student_t_two_sided_p
 
 __all__ = [
@@ -19,6 +19,8 @@ __all__ = [
     "WEEKDAY_NAMES",
     "crash_day",
     "parse_crash_time",
+    "percent_text",
+    "rounded",
     "safe_percent",
     "student_t_two_sided_p",
     "week_of_month",

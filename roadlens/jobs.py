@@ -202,6 +202,14 @@ def weekday_hour_matrix(spark, data_dir):
     return analytics.weekday_hour_matrix(_raw(spark, data_dir))
 
 
+def latest_reports(spark, data_dir):
+    return analytics.latest_reports(_raw(spark, data_dir))
+
+
+def report_arrival_lag(spark, data_dir):
+    return analytics.report_arrival_lag(_raw(spark, data_dir))
+
+
 # --- feed checks -----------------------------------------------------------
 
 def raw_null_profile(spark, data_dir):

@@ -252,3 +252,47 @@ def weekday_hour_matrix(raw: DataFrame) -> DataFrame:
     """Per stored (weekday, hour): count and share of all rows."""
     summary = raw.groupBy("crash_day_of_week", "crash_hour").agg(F.count(F.lit(1)).alias("count"))
     return summary.withColumn("share", F.col("count") / _row_count(raw) * F.lit(100.0))
+
+
+# --- feed delivery -----------------------------------------------------------
+
+def latest_reports(raw: DataFrame) -> DataFrame:
+    """One row per crash_record_id: its latest report, plus how many reports were received.
+
+    Corrections arrive later under the same id, so the latest received report
+    wins; exact copies collapse.  Reports received at the same moment are
+    ordered by their remaining columns, which keeps the choice deterministic.
+    The choice is a ``max`` over a struct led by ``received_at``, which Spark
+    combines map-side, so an id repeated on a large share of the feed stays cheap.
+    """
+    others = [c for c in raw.columns if c not in ("crash_record_id", "received_at")]
+    latest = F.max(F.struct("received_at", *others)).alias("__latest")
+    grouped = raw.groupBy("crash_record_id").agg(latest, F.count(F.lit(1)).alias("report_count"))
+    return grouped.select("crash_record_id", *[F.col(f"__latest.{c}").alias(c) for c in raw.columns
+                                               if c != "crash_record_id"], "report_count")
+
+
+# Arrival-lag bands in whole days between the crash date and the receiving date (UTC).
+LAG_BANDS = [("received_before_crash", None, -1), ("within_1_day", 0, 1), ("within_30_days", 2, 30),
+             ("within_180_days", 31, 180), ("after_180_days", 181, None)]
+
+
+def report_arrival_lag(raw: DataFrame) -> DataFrame:
+    """Per crash year (NULL for unparsed dates): reports per arrival-lag band and the largest lag.
+
+    Shows how far back new reports reach, which is why the streaming marts
+    keep every group open instead of closing old days with a watermark.
+    """
+    parsed = with_crash_time(raw).withColumn(
+        "__lag", F.datediff(F.to_date("received_at"), F.col("crash_day")))
+    lag = F.col("__lag")
+    aggs = [F.count(F.lit(1)).alias("reports")]
+    for name, lo, hi in LAG_BANDS:
+        cond = lag.isNotNull()
+        if lo is not None:
+            cond = cond & (lag >= lo)
+        if hi is not None:
+            cond = cond & (lag <= hi)
+        aggs.append(F.count_if(cond).alias(name))
+    aggs.append(F.max(lag).alias("max_lag_days"))
+    return parsed.groupBy(F.year("crash_ts").alias("year")).agg(*aggs)

@@ -36,9 +36,17 @@ from roadlens.plans.star import (
 )
 from roadlens.session import new_run_id, workdir
 from roadlens.sources.files import copy_table, read_csv_text, write_csv
-from roadlens.sources.schemas import RULE_RESULT_SCHEMA
+from roadlens.sources.schemas import (
+    CALENDAR_SCHEMA,
+    CRASH_FACT_SCHEMA,
+    CRASH_FACTORS_SCHEMA,
+    CRASH_TIME_SCHEMA,
+    ROADWAY_SCHEMA,
+    RULE_RESULT_SCHEMA,
+)
 from roadlens.sources.versioned import (
     commit_version,
+    publish,
     read_current,
     table_path,
     write_version,
@@ -155,6 +163,17 @@ def mart_refresh(spark: SparkSession, fact: DataFrame, calendar: DataFrame, road
     return validate_then_commit(pending, rules, history)
 
 
+def initialize_warehouse(spark: SparkSession, warehouse: str, marts: str) -> None:
+    """Declare the warehouse and mart tables: publish an empty, typed first version of each.
+
+    Readers of a fresh deployment then find every table with its full schema.
+    """
+    empty = [("date", CALENDAR_SCHEMA), ("roadway", ROADWAY_SCHEMA), ("crash", CRASH_FACT_SCHEMA)]
+    publish(spark, [(name, spark.createDataFrame([], schema)) for name, schema in empty], warehouse)
+    publish(spark, [("crash_time", spark.createDataFrame([], CRASH_TIME_SCHEMA)),
+                    ("crash_factors", spark.createDataFrame([], CRASH_FACTORS_SCHEMA))], marts)
+
+
 def full_refresh_load(spark: SparkSession, raw: DataFrame, target: str) -> DataFrame:
     """Replace the warehouse's three tables with ones built from ``raw``, as one version.
 

@@ -135,3 +135,23 @@ def test_publish_same_version_is_idempotent(spark, scratch):
     publish(spark, [("t", df)], scratch, version="00000000000000000001")
     publish(spark, [("t", df)], scratch, version="00000000000000000001")
     assert read_current(spark, scratch, "t").count() == 5
+
+
+def test_initialize_warehouse_declares_typed_empty_tables(spark, scratch):
+    from roadlens.sources.schemas import CRASH_FACT_SCHEMA, CRASH_TIME_SCHEMA
+    pipelines.initialize_warehouse(spark, f"{scratch}/w", f"{scratch}/m")
+    crash = read_current(spark, f"{scratch}/w", "crash")
+    assert crash.count() == 0 and [f.name for f in crash.schema] == CRASH_FACT_SCHEMA.names
+    assert read_current(spark, f"{scratch}/m", "crash_time").schema.names == CRASH_TIME_SCHEMA.names
+
+
+def test_csv_feed_binds_columns_by_name(spark, scratch):
+    from roadlens.sources.readers import read_crash_reports
+    raw = feed(spark, FIXED_CASES)
+    # Columns written in reverse order: the reader must still bind them by header name.
+    shuffled = raw.select(*reversed(raw.columns))
+    shuffled.write.option("header", "true").csv(f"{scratch}/feed_csv")
+    back = read_crash_reports(spark, f"{scratch}/feed_csv", "csv")
+    assert back.columns == raw.columns
+    assert _sorted(back.drop("received_at")) == _sorted(raw.drop("received_at"))
+    assert star.roadway_dimension(back).count() == 4

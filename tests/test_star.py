@@ -119,3 +119,10 @@ def test_daily_rollup_busiest_hour(spark):
     got = {r["crash_date"]: tuple(r) for r in marts.daily_rollup(mart).collect()}
     assert got[dt.date(2024, 1, 1)] == (dt.date(2024, 1, 1), 2, 15, 3, 5)
     assert got[dt.date(2024, 1, 2)] == (dt.date(2024, 1, 2), 3, 1, None, None)
+
+
+def test_display_rounding(spark):
+    from roadlens.functions.numeric import percent_text, rounded
+    df = spark.createDataFrame([(12.345,), (0.05,), (None,)], "p double")
+    got = [tuple(r) for r in df.select(percent_text("p", 1), rounded("p", 2)).collect()]
+    assert got == [("12.3%", 12.35), ("0.1%", 0.05), (None, None)]
