@@ -8,7 +8,12 @@ order, so it must be applied directly on a deterministic input (a file scan
 and narrow steps, or a checkpointed table): recomputing a lost partition then
 reproduces the same ids.
 
-``sorted_ids`` numbers the rows of a small dimension in a given sort order.
+``sorted_ids`` numbers rows 1..N in a given sort order without sending them
+through one task: a range-partitioned sort puts the rows in order across
+partitions, a reliable checkpoint (in the cluster's ``spark.checkpoint.dir``)
+fixes the partitions and their order, and ``sequential_ids`` then adds the
+per-partition offsets.  Ties must be broken by ``order`` for the numbering
+to be unique.
 """
 
 from __future__ import annotations
@@ -37,6 +42,7 @@ def sequential_ids(df: DataFrame, name: str = "id") -> DataFrame:
                   .drop(_POS, _PART, _BASE))
 
 
-def sorted_ids(dim: DataFrame, order: Sequence[Column], name: str = "id") -> DataFrame:
-    """Add ``name`` numbering the (distinct) rows of a small dimension 1..N in ``order``."""
-    return dim.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("long"))
+def sorted_ids(df: DataFrame, order: Sequence[Column], name: str = "id") -> DataFrame:
+    """Add ``name`` numbering the rows 1..N in ``order`` (a total order over the rows)."""
+    ordered = df.orderBy(*order).checkpoint(eager=True)
+    return sequential_ids(ordered, name)

@@ -3,9 +3,11 @@
 Ranks are given to *group summaries* - one row per distinct value of the
 grouping columns - never to raw rows.  The summary is built with a partial
 (map-side) aggregation, so a hot value holding a third of the feed costs no
-more than any other; what reaches the rank step is one row per value.
-Top-k uses ``orderBy().limit(k)``, which Spark runs as a per-partition top-k
-followed by a merge of at most ``k`` rows per partition.
+more than any other.  Ranking a summary of any size stays distributed: a
+range-partitioned sort plus per-partition offsets (``sorted_ids``), never a
+single-task window.  Top-k uses ``orderBy().limit(k)``, which Spark runs as a
+per-partition top-k followed by a merge of at most ``k`` rows per partition,
+so only the ``k`` survivors are numbered together.
 """
 
 from __future__ import annotations
@@ -15,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadlens.operators.keys import sorted_ids
+
 
 def by_measure_then_keys(measure: str, keys: Sequence[str]) -> list[Column]:
     """Measure descending (NULL last), then each key ascending (NULL first).
@@ -26,7 +30,12 @@ def by_measure_then_keys(measure: str, keys: Sequence[str]) -> list[Column]:
 
 def with_rank(summary: DataFrame, order: Sequence[Column], name: str = "rank") -> DataFrame:
     """Number the rows of a group summary 1..N in ``order`` (a total order)."""
-    return summary.withColumn(name, F.row_number().over(Window.orderBy(*order)))
+    return sorted_ids(summary, order, name).withColumn(name, F.col(name).cast("int"))
+
+
+def _rank_top(head: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
+    """Number at most k rows (the output of a limit) in ``order``."""
+    return head.withColumn(name, F.row_number().over(Window.orderBy(*order)))
 
 
 def frequency(df: DataFrame, key: str, count_name: str = "crash_count") -> DataFrame:
@@ -45,7 +54,7 @@ def ranked_summary(summary: DataFrame, measure: str, keys: Sequence[str],
 def top_k(summary: DataFrame, order: Sequence[Column], k: int, name: str = "rank") -> DataFrame:
     """The first ``k`` rows of ``summary`` in ``order``, numbered 1..k."""
     head = summary.orderBy(*order).limit(k)
-    return with_rank(head, order, name)
+    return _rank_top(head, order, name)
 
 
 def top_k_per_group(summary: DataFrame, groups: Sequence[str], order: Sequence[Column], k: int,

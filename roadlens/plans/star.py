@@ -69,7 +69,8 @@ def roadway_dimension(raw: DataFrame) -> DataFrame:
     NULL is a value here; ids follow ascending attribute order, NULL first,
     text by code point.  The distinct step aggregates map-side, so the hot
     combination is no costlier than any other; what gets numbered is one row
-    per combination.
+    per combination, with a distributed sort.  The numbered table comes back
+    checkpointed, so joining it later does not rescan the feed.
     """
     combos = (raw.select(*[F.col(r).alias(d) for r, d in zip(ROAD_ATTRS_RAW, ROAD_ATTRS_DIM)])
                  .distinct())

@@ -126,3 +126,20 @@ def test_display_rounding(spark):
     df = spark.createDataFrame([(12.345,), (0.05,), (None,)], "p double")
     got = [tuple(r) for r in df.select(percent_text("p", 1), rounded("p", 2)).collect()]
     assert got == [("12.3%", 12.35), ("0.1%", 0.05), (None, None)]
+
+
+def test_sorted_ids_match_a_brute_force_sort(spark):
+    from roadlens.operators.keys import sorted_ids
+    import random
+    rng = random.Random(3)
+    rows = [(rng.choice([None, "a", "b", "ä", "B", " b"]), rng.randint(0, 50), i) for i in range(3000)]
+    df = spark.createDataFrame(rows, "k string, n int, i int").repartition(11)
+    order = [F.col("n").desc(), F.col("k").asc_nulls_first(), F.col("i").asc()]
+    got = {r["i"]: r["id"] for r in sorted_ids(df, order).collect()}
+
+    def key(r):
+        k = r[0]
+        return (-r[1], k is not None, (k or "").encode("utf-8"), r[2])
+
+    expected = {r[2]: pos for pos, r in enumerate(sorted(rows, key=key), start=1)}
+    assert got == expected
