@@ -23,6 +23,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadlens.session import ensure_checkpoint_dir
+
 _POS, _PART, _BASE, _N = "__row_pos", "__part", "__base", "__n"
 # monotonically_increasing_id puts the partition index in the upper 31 bits
 # and the row's position within the partition in the lower 33 bits.
@@ -44,5 +46,6 @@ def sequential_ids(df: DataFrame, name: str = "id") -> DataFrame:
 
 def sorted_ids(df: DataFrame, order: Sequence[Column], name: str = "id") -> DataFrame:
     """Add ``name`` numbering the rows 1..N in ``order`` (a total order over the rows)."""
+    ensure_checkpoint_dir(df.sparkSession)
     ordered = df.orderBy(*order).checkpoint(eager=True)
     return sequential_ids(ordered, name)

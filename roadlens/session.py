@@ -52,6 +52,19 @@ def workdir(spark: SparkSession, *parts: str) -> str:
     return "/".join([base.rstrip("/"), *parts])
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Make sure reliable checkpoints have a shared folder to go to.
+
+    Uses the cluster's ``spark.checkpoint.dir`` when set; otherwise a
+    ``checkpoints`` folder of the roadlens work area.
+    """
+    sc = spark.sparkContext
+    if sc.getCheckpointDir():
+        return
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    sc.setCheckpointDir(configured or workdir(spark, "checkpoints"))
+
+
 def new_run_id() -> str:
     """Sortable, unique name for one run: UTC time stamp plus a random suffix."""
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
