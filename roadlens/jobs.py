@@ -202,6 +202,14 @@ def weekday_hour_matrix(spark, data_dir):
     return analytics.weekday_hour_matrix(_raw(spark, data_dir))
 
 
+def fatality_rate_by_hour(spark, data_dir):
+    return analytics.fatality_rate_by_hour(_raw(spark, data_dir))
+
+
+def monthly_fatality_trend(spark, data_dir):
+    return analytics.monthly_fatality_trend(_raw(spark, data_dir))
+
+
 def latest_reports(spark, data_dir):
     return analytics.latest_reports(_raw(spark, data_dir))
 

@@ -254,6 +254,28 @@ def weekday_hour_matrix(raw: DataFrame) -> DataFrame:
     return summary.withColumn("share", F.col("count") / _row_count(raw) * F.lit(100.0))
 
 
+def fatality_rate_by_hour(raw: DataFrame) -> DataFrame:
+    """Per stored crash_hour: crashes, fatal crashes, deaths and deaths per 1,000 crashes.
+
+    Complements the busiest-hour counts with how deadly each hour is.
+    """
+    summary = raw.groupBy("crash_hour").agg(
+        F.count(F.lit(1)).alias("crash_count"),
+        F.count_if(F.col("injuries_fatal") > 0).alias("fatal_crash_count"),
+        F.sum("injuries_fatal").alias("fatalities"))
+    return summary.withColumn("fatalities_per_1000",
+                              F.col("fatalities") / F.col("crash_count") * F.lit(1000.0))
+
+
+def monthly_fatality_trend(raw: DataFrame) -> DataFrame:
+    """Per month of the parsed crash date (NULL for unparsed rows): crashes, fatal crashes, deaths."""
+    parsed = with_crash_time(raw)
+    return parsed.groupBy(year_month("crash_ts").alias("year_month")).agg(
+        F.count(F.lit(1)).alias("crash_count"),
+        F.count_if(F.col("injuries_fatal") > 0).alias("fatal_crash_count"),
+        F.sum("injuries_fatal").alias("fatalities"))
+
+
 # --- feed delivery -----------------------------------------------------------
 
 def latest_reports(raw: DataFrame) -> DataFrame:
