@@ -1,8 +1,8 @@
 """Relational database edges over JDBC.
 
 Connection settings (URL, user, password, driver) always come from the
-caller; nothing is stored in code.  Reads of large tables are split into
-ranges of a numeric key so that many tasks read in parallel.
+caller; nothing is stored in code.  Reads of large tables are split on an
+integer key into balanced parts so that many tasks read in parallel.
 """
 
 from __future__ import annotations
@@ -22,26 +22,28 @@ class Connection:
         return {"url": self.url, **self.properties, **extra}
 
 
+def key_split_predicates(key: str, num_partitions: int) -> list[str]:
+    """WHERE clauses that split a table on an integer ``key`` into balanced, disjoint parts.
+
+    Rows go to part ``|key mod n|``, which spreads any id distribution - sparse,
+    skewed or far outside an expected range - evenly; one more part holds NULL
+    keys.  Together the parts cover every row exactly once.
+    """
+    n = max(1, int(num_partitions))
+    return [f"ABS(MOD({key}, {n})) = {k}" for k in range(n)] + [f"{key} IS NULL"]
+
+
 def read_table(spark: SparkSession, conn: Connection, table: str, key: str | None = None,
                num_partitions: int = 64) -> DataFrame:
-    """Read a whole table; with ``key``, split the read into ``num_partitions`` ranges.
+    """Read a whole table; with an integer ``key``, read it as ``num_partitions`` parallel parts.
 
-    The bounds come from the table itself, and Spark's range split keeps every
-    row - values outside the bounds fall into the first or last range - so ids
-    far outside any expected range are still read exactly once.
+    Each part is its own query (see ``key_split_predicates``), so the read is
+    balanced without knowing the key's range in advance.
     """
-    reader = spark.read.format("jdbc").options(**conn.options(dbtable=table))
     if key is None:
-        return reader.load()
-    bounds = (spark.read.format("jdbc")
-              .options(**conn.options(query=f"SELECT MIN({key}) AS lo, MAX({key}) AS hi FROM {table}"))
-              .load().first())
-    if bounds is None or bounds["lo"] is None:
-        return reader.load()
-    lo, hi = int(bounds["lo"]), int(bounds["hi"])
-    parts = max(1, min(num_partitions, hi - lo + 1))
-    return (reader.option("partitionColumn", key).option("lowerBound", str(lo))
-            .option("upperBound", str(hi + 1)).option("numPartitions", str(parts)).load())
+        return spark.read.format("jdbc").options(**conn.options(dbtable=table)).load()
+    return spark.read.jdbc(conn.url, table, predicates=key_split_predicates(key, num_partitions),
+                           properties=dict(conn.properties))
 
 
 def append_table(df: DataFrame, conn: Connection, table: str, batch_size: int = 10000) -> None:
