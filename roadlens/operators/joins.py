@@ -14,7 +14,9 @@ def checked_broadcast(lookup: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS)
     """Mark ``lookup`` for broadcast only after counting that it has at most ``max_rows`` rows.
 
     Beyond the bound the side is returned unmarked, so Spark falls back to a
-    shuffle join, where adaptive execution splits skewed keys.
+    shuffle join, where adaptive execution splits skewed keys.  The check
+    stops counting after ``max_rows + 1`` rows, so it stays cheap even for a
+    side far larger than the bound.
     """
-    n = lookup.count()
+    n = lookup.limit(max_rows + 1).count()
     return F.broadcast(lookup) if n <= max_rows else lookup

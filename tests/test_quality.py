@@ -140,3 +140,21 @@ def test_suite_runs_on_built_tables(spark, odd_dir):
     assert all(crash[i][1] == 0 for i in range(3, 9))
     marts = _by_id(jobs.mart_checkpoint(spark, odd_dir))
     assert len(marts) == 13 and all(v[2] for v in marts.values())
+
+
+def _extended_plan(df) -> str:
+    import contextlib
+    import io
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(True)
+    return out.getvalue()
+
+
+def test_checked_broadcast_bound(spark):
+    from roadlens.operators.joins import checked_broadcast
+    small = spark.range(10)
+    big = spark.range(50)
+    hint = "ResolvedHint (strategy=broadcast)"
+    assert hint in _extended_plan(small.join(checked_broadcast(small, max_rows=10), "id"))
+    assert hint not in _extended_plan(big.join(checked_broadcast(big, max_rows=10), "id"))
