@@ -65,13 +65,15 @@ def start_mart_streams(spark: SparkSession, source_dir: str, target: str, checkp
                        file_glob: str | None = None, available_now: bool = False,
                        interval: str = DEFAULT_INTERVAL,
                        marts: tuple[str, ...] = ("crash_time", "crash_factors"),
-                       ) -> list[StreamingQuery]:
+                       max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
     """Start one streaming query per mart; each publishes under ``target/<mart>``.
 
     ``available_now`` processes everything present and stops (a catch-up
     run); otherwise the queries refresh every ``interval``.
+    ``max_files_per_trigger`` bounds each micro-batch, so a large backlog is
+    worked through in steps.
     """
-    accepted = accepted_crashes(feed_stream(spark, source_dir, file_glob))
+    accepted = accepted_crashes(feed_stream(spark, source_dir, file_glob, max_files_per_trigger))
     builders = {"crash_time": crash_time_aggregate, "crash_factors": crash_factors_aggregate}
     return [_start(builders[m](accepted), mart_target(target, m), m, f"{checkpoint_dir}/{m}",
                    available_now, interval) for m in marts]

@@ -55,3 +55,17 @@ def test_daily_trend_stream(spark, scratch):
                                                                   "daily_trend").collect()}
     assert got == {dt.date(2024, 2, 28): 3, dt.date(2024, 2, 29): 2, dt.date(2024, 3, 10): 1,
                    dt.date(2024, 3, 31): 1, None: 1}
+
+
+def test_bounded_micro_batches_end_equal_to_batch(spark, scratch):
+    source, target, ckpt = f"{scratch}/feed", f"{scratch}/marts", f"{scratch}/ckpt"
+    rows = [*FIXED_CASES, _late_report()]
+    for i in range(0, len(rows), 2):
+        feed(spark, rows[i:i + 2]).write.mode("append").parquet(source)
+    queries = start_mart_streams(spark, source, target, ckpt, available_now=True, max_files_per_trigger=1)
+    for q in queries:
+        q.awaitTermination()
+        assert q.lastProgress is not None and int(q.lastProgress["batchId"]) >= 3
+    accepted = star.accepted_crashes(feed(spark, rows))
+    assert _rows(read_current(spark, mart_target(target, "crash_factors"), "crash_factors")) \
+        == _rows(marts.crash_factors_aggregate(accepted))
