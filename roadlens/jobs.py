@@ -386,6 +386,8 @@ def warehouse_refresh(spark, data_dir):
     try:
         return pipelines.warehouse_refresh(spark, d.crash_reports(), d.quality_rules(),
                                            f"{base}/warehouse", f"{base}/marts")
+    except pipelines.MartGateError as failed:
+        return failed.warehouse_results
     except QualityGateError as failed:
         return failed.results
 

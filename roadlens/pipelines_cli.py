@@ -37,6 +37,10 @@ def warehouse_refresh(spark: SparkSession, data_dir: str, argv: list[str]) -> in
     raw = read_crash_reports(spark, a.feed, a.feed_format) if a.feed else d.crash_reports()
     try:
         results = pipelines.warehouse_refresh(spark, raw, d.quality_rules(), a.target, a.marts, a.history)
+    except pipelines.MartGateError as failed:
+        _report(failed.warehouse_results)
+        _report(failed.results)
+        return 1
     except QualityGateError as failed:
         _report(failed.results)
         return 1

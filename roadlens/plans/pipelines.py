@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from roadlens.operators.quality import gate, load_rules, run_checkpoint
+from roadlens.operators.quality import QualityGateError, gate, load_rules, run_checkpoint
 from roadlens.plans.marts import crash_factors_mart, crash_time_mart
 from roadlens.plans.star import (
     calendar_dimension,
@@ -99,6 +99,14 @@ def record_history(results: DataFrame, history: str, run_name: str) -> DataFrame
     return stored.select("run_name", *RULE_RESULT_SCHEMA.names)
 
 
+class MartGateError(QualityGateError):
+    """The warehouse was published, but the marts rebuilt from it failed their rules."""
+
+    def __init__(self, mart_failure: QualityGateError, warehouse_results: DataFrame):
+        super().__init__(mart_failure.results, mart_failure.rule_count, mart_failure.failed)
+        self.warehouse_results = warehouse_results
+
+
 class PendingVersion:
     """A new version of a target whose tables are written but not yet visible."""
 
@@ -142,7 +150,9 @@ def warehouse_refresh(spark: SparkSession, raw: DataFrame, rules: DataFrame, tar
     The fact's roadway ids come from the roadway table as written.  Raises
     ``QualityGateError`` (carrying the per-rule results) when a rule fails;
     the warehouse then keeps its previous version.  After a successful load
-    the marts are rebuilt from the new warehouse version.
+    the marts are rebuilt from the new warehouse version; if their rules fail,
+    ``MartGateError`` carries both reports and the published marts stay as
+    they were.
     """
     pending = PendingVersion(spark, target)
     calendar = pending.write("date", calendar_dimension(raw))
@@ -150,7 +160,10 @@ def warehouse_refresh(spark: SparkSession, raw: DataFrame, rules: DataFrame, tar
     fact = pending.write("crash", crash_fact(raw, roadway))
     results = validate_then_commit(pending, rules, history)
     if mart_target is not None:
-        mart_refresh(spark, fact, calendar, roadway, rules, mart_target, history)
+        try:
+            mart_refresh(spark, fact, calendar, roadway, rules, mart_target, history)
+        except QualityGateError as failed:
+            raise MartGateError(failed, results) from failed
     return results
 
 

@@ -155,3 +155,17 @@ def test_csv_feed_binds_columns_by_name(spark, scratch):
     assert back.columns == raw.columns
     assert _sorted(back.drop("received_at")) == _sorted(raw.drop("received_at"))
     assert star.roadway_dimension(back).count() == 4
+
+
+def test_mart_failure_after_warehouse_load_reports_both(spark, small_dir, scratch):
+    raw = feed(spark, [r for r in FIXED_CASES if r["crash_record_id"] != "6"])
+    # The mart suite names a column the crash_time mart does not have.
+    rules = _rules(spark, small_dir).withColumn(
+        "column_name", F.when(F.col("rule_id") == 26, F.lit("no_such_column")).otherwise(F.col("column_name")))
+    target, mart_target = f"{scratch}/warehouse", f"{scratch}/marts"
+    with pytest.raises(pipelines.MartGateError) as failed:
+        pipelines.warehouse_refresh(spark, raw, rules, target, mart_target)
+    assert failed.value.warehouse_results.count() == 17
+    assert all(r["success"] for r in failed.value.warehouse_results.collect())
+    assert current_version(spark, target) is not None
+    assert current_version(spark, mart_target) is None
