@@ -143,3 +143,11 @@ def test_sorted_ids_match_a_brute_force_sort(spark):
 
     expected = {r[2]: pos for pos, r in enumerate(sorted(rows, key=key), start=1)}
     assert got == expected
+
+
+def test_whole_number_rounds_halves_away_from_zero(spark):
+    from roadlens.functions.numeric import whole_number
+    values = [0.5, 1.5, 2.5, -0.5, -1.5, 2.4999, 3.0, None, 3e9]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    got = [r[0] for r in df.select(whole_number("x")).collect()]
+    assert got == [1, 2, 3, -1, -2, 2, 3, None, None]
