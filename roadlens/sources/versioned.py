@@ -1,16 +1,31 @@
 """Publishing several tables as one version.
 
 Plain Parquet has no multi-table transaction.  A target folder therefore
-holds one sub-folder per table and version, plus an append-only commit log:
+holds one sub-folder per table and storage location, plus a commit log whose
+rows name a version and where its tables live:
 
-    <target>/<table>/version=<v>/part-*.parquet
-    <target>/_commits/part-*.parquet        (version, committed_at, tables)
+    <target>/<table>/<location>/part-*.parquet
+    <target>/_commits/...                  (version, location, committed_at, tables)
 
-A version becomes visible only when its commit row is appended, after all of
+A version becomes visible only when its commit row is written, after all of
 its tables are fully written, so a reader never sees a fact without its
 dimensions, and a failed or interrupted run leaves the visible state as it
 was.  Each version replaces the previous one for readers: reruns never add
-rows.  Versions are sortable run ids, so the latest commit wins.
+rows.  Versions sort, so the latest commit wins.
+
+Two layouts:
+
+* **Immutable versions** (``publish``): location ``version=<v>``; every
+  version is kept and the log is append-only - right for daily refreshes,
+  where history serves audits and rollbacks.
+* **Slots** (``publish_to_slot``): for frequent publications such as a
+  stream's micro-batches.  Version ``n`` goes to slot ``n mod k`` and
+  overwrites it, and its commit row replaces that slot's row, so storage and
+  log stay at ``k`` copies however long the stream runs.  While slot
+  ``n mod k`` is rewritten, no visible commit points at it (the newest
+  visible one is ``n - 1``, in another slot), so readers always find a
+  complete version.  A reader gets ``k - 1`` publication intervals to finish
+  before its slot is reused.
 """
 
 from __future__ import annotations
@@ -18,20 +33,31 @@ from __future__ import annotations
 from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.session import new_run_id
 
 COMMIT_LOG = "_commits"
+COMMIT_SCHEMA = "version string, location string, committed_at timestamp, tables array<string>"
+DEFAULT_SLOTS = 3
 
 
 def _commit_path(target: str) -> str:
     return f"{target.rstrip('/')}/{COMMIT_LOG}"
 
 
+def version_location(version: str) -> str:
+    return f"version={version}"
+
+
 def table_path(target: str, table: str, version: str) -> str:
-    return f"{target.rstrip('/')}/{table}/version={version}"
+    """Folder of ``table`` in an immutable version."""
+    return located_path(target, table, version_location(version))
+
+
+def located_path(target: str, table: str, location: str) -> str:
+    return f"{target.rstrip('/')}/{table}/{location}"
 
 
 def write_version(tables: list[tuple[str, DataFrame]], target: str, version: str | None = None,
@@ -47,34 +73,61 @@ def write_version(tables: list[tuple[str, DataFrame]], target: str, version: str
     return version
 
 
+def _commit_row(spark: SparkSession, version: str, location: str, tables: list[str]) -> DataFrame:
+    row = [(version, location, datetime.now(timezone.utc).replace(tzinfo=None), tables)]
+    return spark.createDataFrame(row, COMMIT_SCHEMA).coalesce(1)
+
+
 def commit_version(spark: SparkSession, target: str, version: str, tables: list[str]) -> None:
-    """Make ``version`` the current one by appending its commit row."""
-    row = [(version, datetime.now(timezone.utc).replace(tzinfo=None), tables)]
-    log = spark.createDataFrame(row, "version string, committed_at timestamp, tables array<string>")
-    log.coalesce(1).write.mode("append").parquet(_commit_path(target))
+    """Make immutable ``version`` the current one by appending its commit row."""
+    _commit_row(spark, version, version_location(version), tables).write.mode("append") \
+        .parquet(_commit_path(target))
 
 
 def publish(spark: SparkSession, tables: list[tuple[str, DataFrame]], target: str,
             version: str | None = None) -> str:
-    """Write all tables, then commit them together.  Returns the version."""
+    """Write all tables as an immutable version, then commit them together.  Returns the version."""
     version = write_version(tables, target, version)
     commit_version(spark, target, version, [name for name, _ in tables])
     return version
 
 
-def current_version(spark: SparkSession, target: str) -> str | None:
-    """The latest committed version, or None when nothing was published."""
+def publish_to_slot(spark: SparkSession, tables: list[tuple[str, DataFrame]], target: str,
+                    sequence: int, slots: int = DEFAULT_SLOTS) -> str:
+    """Publish version ``sequence`` (a counter such as a batch id) into slot ``sequence mod slots``.
+
+    Republishing the same sequence rewrites the same slot, so a retry is
+    idempotent.  Returns the version string.
+    """
+    if slots < 2:
+        raise ValueError("slot publishing needs at least two slots")
+    version = f"{sequence:020d}"
+    slot = f"slot={sequence % slots}"
+    for name, df in tables:
+        df.write.mode("overwrite").parquet(located_path(target, name, slot))
+    _commit_row(spark, version, slot, [name for name, _ in tables]).write.mode("overwrite") \
+        .parquet(f"{_commit_path(target)}/{slot}")
+    return version
+
+
+def current_commit(spark: SparkSession, target: str) -> Row | None:
+    """The newest visible commit row (version, location), or None when nothing was published."""
     try:
-        log = spark.read.parquet(_commit_path(target))
+        log = spark.read.schema(COMMIT_SCHEMA).parquet(_commit_path(target))
     except AnalysisException:
         return None
-    row = log.agg(F.max("version").alias("v")).first()
-    return row["v"] if row else None
+    return log.select("version", "location").orderBy(F.col("version").desc()).first()
+
+
+def current_version(spark: SparkSession, target: str) -> str | None:
+    """The latest committed version, or None when nothing was published."""
+    commit = current_commit(spark, target)
+    return commit["version"] if commit else None
 
 
 def read_current(spark: SparkSession, target: str, table: str) -> DataFrame:
     """The published rows of ``table`` at the current version."""
-    version = current_version(spark, target)
-    if version is None:
+    commit = current_commit(spark, target)
+    if commit is None:
         raise FileNotFoundError(f"nothing has been published under {target}")
-    return spark.read.parquet(table_path(target, table, version))
+    return spark.read.parquet(located_path(target, table, commit["location"]))

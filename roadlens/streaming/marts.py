@@ -6,10 +6,12 @@ run in ``complete`` mode without a watermark, because a report for a crash of
 any age must still update its group; the state holds one entry per mart
 group (24 per day for the time mart), not per input row.
 
-After every micro-batch the full mart is published as a new version named
-after the batch id, so a retried batch rewrites the same version and
-commits it again: publishing is idempotent.  The checkpoint location makes a
-restarted query resume exactly after the last committed batch.
+After every micro-batch the full mart is published as the version named by
+the batch id, into a small ring of slots (``publish_to_slot``): a retried
+batch rewrites the same slot, so publishing is idempotent, and storage stays
+at a few copies of the mart however long the stream runs.  The checkpoint
+location makes a restarted query resume exactly after the last committed
+batch; a target belongs to one checkpoint.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from roadlens.plans.marts import crash_factors_aggregate, crash_time_aggregate
 from roadlens.plans.star import accepted_crashes, with_crash_time
 from roadlens.sources.schemas import CRASH_REPORT_SCHEMA
-from roadlens.sources.versioned import publish
+from roadlens.sources.versioned import DEFAULT_SLOTS, publish_to_slot
 
 # How often the scheduled refresh runs when no trigger is given.
 DEFAULT_INTERVAL = "15 minutes"
@@ -40,10 +42,11 @@ def feed_stream(spark: SparkSession, source_dir: str, file_glob: str | None = No
     return reader.parquet(source_dir)
 
 
-def batch_publisher(target: str, table: str) -> Callable[[DataFrame, int], None]:
+def batch_publisher(target: str, table: str, slots: int = DEFAULT_SLOTS,
+                    ) -> Callable[[DataFrame, int], None]:
     """foreachBatch sink that publishes each complete result as version ``batch_id``."""
     def publish_batch(batch: DataFrame, batch_id: int) -> None:
-        publish(batch.sparkSession, [(table, batch)], target, version=f"{batch_id:020d}")
+        publish_to_slot(batch.sparkSession, [(table, batch)], target, batch_id, slots)
     return publish_batch
 
 

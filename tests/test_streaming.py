@@ -69,3 +69,17 @@ def test_bounded_micro_batches_end_equal_to_batch(spark, scratch):
     accepted = star.accepted_crashes(feed(spark, rows))
     assert _rows(read_current(spark, mart_target(target, "crash_factors"), "crash_factors")) \
         == _rows(marts.crash_factors_aggregate(accepted))
+
+
+def test_slot_publishing_keeps_storage_bounded(spark, scratch):
+    import os
+
+    from roadlens.sources.versioned import current_version, publish_to_slot
+    for batch_id in range(7):
+        publish_to_slot(spark, [("t", spark.range(batch_id + 1))], scratch, batch_id, slots=3)
+    publish_to_slot(spark, [("t", spark.range(7))], scratch, 6, slots=3)  # a retried batch
+    assert current_version(spark, scratch) == f"{6:020d}"
+    assert read_current(spark, scratch, "t").count() == 7
+    assert sorted(os.listdir(f"{scratch}/t")) == ["slot=0", "slot=1", "slot=2"]
+    assert sorted(p for p in os.listdir(f"{scratch}/_commits") if p.startswith("slot=")) == \
+        ["slot=0", "slot=1", "slot=2"]
