@@ -29,3 +29,19 @@ def test_mart_refresh_publishes(spark, small_dir, scratch, capsys):
             warehouse)
     assert main(["mart-refresh", small_dir, "--warehouse", warehouse, "--target", f"{scratch}/marts"]) == 0
     assert current_version(spark, f"{scratch}/marts") is not None
+
+
+def test_csv_feed_refresh_publishes_warehouse_and_marts(spark, small_dir, scratch):
+    from pyspark.sql import functions as F
+
+    from roadlens.sources.versioned import read_current
+    from tests.rows import FIXED_CASES, feed
+    rows = [r for r in FIXED_CASES if r["crash_record_id"] != "6"]
+    # All crashes fall in 2024, inside the stored year bounds, and no roadway key is NULL.
+    feed(spark, rows).write.option("header", "true").csv(f"{scratch}/feed_csv")
+    target, marts = f"{scratch}/warehouse", f"{scratch}/marts"
+    status = main(["warehouse-refresh", small_dir, "--target", target, "--marts", marts,
+                   "--feed", f"{scratch}/feed_csv", "--feed-format", "csv"])
+    assert status == 0
+    assert read_current(spark, target, "crash").count() == 5
+    assert read_current(spark, marts, "crash_time").agg(F.sum("total_crashes")).first()[0] == 5
