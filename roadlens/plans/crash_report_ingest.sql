@@ -9,5 +9,5 @@ SELECT crash_record_id, crash_date, crash_ts, CAST(crash_ts AS DATE) AS crash_da
        traffic_control_device, weather_condition, lighting_condition, first_crash_type, trafficway_type,
        alignment, roadway_surface_cond, crash_type, intersection_related_i, damage, num_units,
        most_severe_injury, injuries_total, injuries_incapacitating, injuries_non_incapacitating,
-       injuries_reported_not_evident, injuries_no_indication
+       injuries_reported_not_evident, injuries_no_indication, CAST(year(crash_ts) AS INTEGER) AS crash_year
 FROM parsed

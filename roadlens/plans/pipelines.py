@@ -242,11 +242,19 @@ STAGED_LEADING_COLUMNS = [
 
 
 def ingest_crash_reports(spark: SparkSession, raw: DataFrame, staged_path: str) -> DataFrame:
-    """Stage typed feed rows with ``crash_ts`` and ``crash_day`` added, for later jobs."""
-    parsed = with_crash_time(raw)
-    rest = [c for c in parsed.columns if c not in STAGED_LEADING_COLUMNS]
-    parsed.select(*STAGED_LEADING_COLUMNS, *rest).write.mode("overwrite").parquet(staged_path)
-    return spark.read.parquet(staged_path)
+    """Stage typed feed rows with ``crash_ts`` and ``crash_day`` added, for later jobs.
+
+    The staged table is partitioned by ``crash_year`` (NULL for unparsed
+    dates), so later jobs that look at some years read only those folders.
+    The feed arrives in time order, so each write task holds few years and
+    writes few files.
+    """
+    parsed = with_crash_time(raw).withColumn("crash_year", F.year("crash_ts"))
+    rest = [c for c in parsed.columns if c not in STAGED_LEADING_COLUMNS and c != "crash_year"]
+    (parsed.select(*STAGED_LEADING_COLUMNS, *rest, "crash_year")
+           .write.mode("overwrite").partitionBy("crash_year").parquet(staged_path))
+    schema = parsed.select(*STAGED_LEADING_COLUMNS, *rest, "crash_year").schema
+    return spark.read.schema(schema).parquet(staged_path)
 
 
 def quarantine_rejects(spark: SparkSession, raw: DataFrame, path: str) -> DataFrame:

@@ -169,3 +169,17 @@ def test_mart_failure_after_warehouse_load_reports_both(spark, small_dir, scratc
     assert all(r["success"] for r in failed.value.warehouse_results.collect())
     assert current_version(spark, target) is not None
     assert current_version(spark, mart_target) is None
+
+
+def test_staged_feed_prunes_by_year(spark, odd_dir, scratch):
+    import contextlib
+    import io
+    raw = DataDir(spark, odd_dir).crash_reports()
+    staged = pipelines.ingest_crash_reports(spark, raw, f"{scratch}/staged")
+    assert staged.count() == raw.count()
+    one_year = staged.where(F.col("crash_year") == 2020)
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        one_year.explain("formatted")
+    assert "PartitionFilters: [isnotnull(crash_year" in out.getvalue()
+    assert one_year.count() == staged.where(F.year("crash_ts") == 2020).count()
