@@ -30,6 +30,29 @@ def parse_crash_time(text: Column | str) -> Column:
     return F.when(text.rlike(CRASH_TIME_SHAPE), F.try_to_timestamp(text, F.lit(CRASH_TIME_PATTERN)))
 
 
+def is_valid_crash_time(text: Column | str) -> Column:
+    """True when the text has the exact crash-time form and names a day that exists.
+
+    Equivalent to ``parse_crash_time(text).isNotNull()`` but without running
+    the date parser: the shape check fixes every field's position and range,
+    so only the day of the month is left to check against the month's length
+    (leap years included).  Filters use this; the parser then runs once, in
+    the projection, on rows already known to be valid.
+    """
+    text = _col(text)
+
+    def field(pos: int, length: int) -> Column:
+        return F.substring(text, pos, length).try_cast("int")
+
+    days_in_month = F.dayofmonth(F.last_day(F.make_date(field(7, 4), field(1, 2), F.lit(1))))
+    return F.coalesce(F.when(text.rlike(CRASH_TIME_SHAPE), field(4, 2) <= days_in_month), F.lit(False))
+
+
+def parse_valid_crash_time(text: Column | str) -> Column:
+    """Parse text already known to pass ``is_valid_crash_time``."""
+    return F.try_to_timestamp(_col(text), F.lit(CRASH_TIME_PATTERN))
+
+
 def crash_day(text: Column | str) -> Column:
     """Date part of the parsed crash time."""
     return F.to_date(parse_crash_time(text))

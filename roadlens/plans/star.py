@@ -13,7 +13,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadlens.functions.dates import parse_crash_time, week_of_month
+from roadlens.functions.dates import (
+    is_valid_crash_time,
+    parse_crash_time,
+    parse_valid_crash_time,
+    week_of_month,
+)
 from roadlens.functions.numeric import whole_number
 from roadlens.operators.joins import checked_broadcast
 from roadlens.operators.keys import sequential_ids, sorted_ids
@@ -40,8 +45,20 @@ def _all_road_attrs_present() -> Column:
 
 
 def is_accepted() -> Column:
-    """Condition for a parsed raw row to enter the fact."""
-    return F.col("crash_ts").isNotNull() & _all_road_attrs_present()
+    """Condition for a raw row to enter the fact, checked without running the date parser."""
+    return is_valid_crash_time("crash_date") & _all_road_attrs_present()
+
+
+def accepted_rows(raw: DataFrame) -> DataFrame:
+    """Raw rows that enter the fact, with ``crash_ts`` and ``crash_day`` added.
+
+    The filter uses the cheap validity check; the date parser then runs once
+    per accepted row.  (Filtering on the parsed value would make Catalyst
+    evaluate the parser twice, once in the filter and once in the projection.)
+    """
+    return (raw.where(is_accepted())
+               .withColumn("crash_ts", parse_valid_crash_time("crash_date"))
+               .withColumn("crash_day", F.to_date("crash_ts")))
 
 
 def calendar_from_days(days: DataFrame, day: str = "crash_day") -> DataFrame:
@@ -87,8 +104,7 @@ def crash_fact(raw: DataFrame, roadway: DataFrame | None = None) -> DataFrame:
     numbers, halves away from zero.
     """
     roadway = roadway if roadway is not None else roadway_dimension(raw)
-    accepted = with_crash_time(raw).where(is_accepted())
-    numbered = sequential_ids(accepted, "id")
+    numbered = sequential_ids(accepted_rows(raw), "id")
     lookup = roadway.select(F.col("id").alias("road_id"),
                             *[F.col(d).alias(r) for r, d in zip(ROAD_ATTRS_RAW, ROAD_ATTRS_DIM)])
     joined = numbered.join(checked_broadcast(lookup), ROAD_ATTRS_RAW, "inner")
@@ -126,7 +142,7 @@ def accepted_crashes(raw: DataFrame) -> DataFrame:
     lookups lets both marts be computed straight from the feed, in batch or
     as a stream.
     """
-    parsed = with_crash_time(raw).where(is_accepted())
+    parsed = accepted_rows(raw)
     return parsed.select(
         F.col("crash_day").alias("crash_date"), F.dayofweek("crash_day").alias("day_of_week"),
         "crash_hour", "prim_contributory_cause", "weather_condition", "road_defect",

@@ -151,3 +151,20 @@ def test_whole_number_rounds_halves_away_from_zero(spark):
     df = spark.createDataFrame([(v,) for v in values], "x double")
     got = [r[0] for r in df.select(whole_number("x")).collect()]
     assert got == [1, 2, 3, -1, -2, 2, 3, None, None]
+
+
+def test_cheap_validity_check_equals_full_parse(spark, odd_dir):
+    from roadlens.functions.dates import is_valid_crash_time
+    # Made-up crash-time texts covering every way the form can be wrong.
+    texts = ["02/29/2024 01:00:00 AM", "02/29/2023 01:00:00 AM", "02/30/2024 01:00:00 PM",
+             "04/31/2024 01:00:00 PM", "12/31/2024 12:59:59 PM", "01/01/0000 01:00:00 AM",
+             "13/01/2024 01:00:00 AM", "01/32/2024 01:00:00 AM", "01/01/2024 00:00:00 AM",
+             "01/01/2024 13:00:00 PM", "01/01/2024 01:60:00 AM", "01/01/2024 01:00:00 am",
+             "1/1/2024 1:00:00 AM", " 01/01/2024 01:00:00 AM", "01/01/2024 01:00:00 AM ",
+             "2024-01-01 01:00:00", "", None]
+    df = spark.createDataFrame([(t,) for t in texts], "crash_date string")
+    odd = jobs.DataDir(spark, odd_dir).crash_reports().select("crash_date")
+    for frame in (df, odd):
+        mismatches = frame.where(is_valid_crash_time("crash_date")
+                                 != parse_crash_time("crash_date").isNotNull())
+        assert mismatches.count() == 0, mismatches.collect()[:5]
