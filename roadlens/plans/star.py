@@ -122,15 +122,15 @@ def crash_fact(raw: DataFrame, roadway: DataFrame | None = None) -> DataFrame:
 
 
 def reject_reason() -> Column:
-    return (F.when(F.col("crash_ts").isNull(), F.lit(REJECT_BAD_DATE))
+    """Why a raw row stays out of the fact (NULL when it is accepted); needs no date parsing."""
+    return (F.when(~is_valid_crash_time("crash_date"), F.lit(REJECT_BAD_DATE))
              .when(~_all_road_attrs_present(), F.lit(REJECT_NULL_ROAD)))
 
 
 def crash_rejects(raw: DataFrame) -> DataFrame:
     """Raw rows the fact leaves out, each with the reason (a bad date wins over a NULL road key)."""
-    parsed = with_crash_time(raw).withColumn("reason", reject_reason())
-    return (parsed.where(F.col("reason").isNotNull())
-                  .select("crash_record_id", "crash_date", "received_at", "reason"))
+    return (raw.where(~is_accepted())
+               .select("crash_record_id", "crash_date", "received_at", reject_reason().alias("reason")))
 
 
 def accepted_crashes(raw: DataFrame) -> DataFrame:
