@@ -40,239 +40,239 @@ def _run_dir(spark: SparkSession, job: str) -> str:
 
 # --- frequencies -----------------------------------------------------------
 
-def crashes_by_first_type(spark, data_dir):
+def crashes_by_first_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.crashes_by(_raw(spark, data_dir), "first_crash_type")
 
 
-def crashes_by_weather(spark, data_dir):
+def crashes_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.crashes_by(_raw(spark, data_dir), "weather_condition")
 
 
-def crashes_by_control_device(spark, data_dir):
+def crashes_by_control_device(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.crashes_by(_raw(spark, data_dir), "traffic_control_device")
 
 
-def crashes_by_lighting(spark, data_dir):
+def crashes_by_lighting(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.crashes_by(_raw(spark, data_dir), "lighting_condition")
 
 
-def crashes_by_trafficway(spark, data_dir):
+def crashes_by_trafficway(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.crashes_by(_raw(spark, data_dir), "trafficway_type")
 
 
-def crashes_by_surface(spark, data_dir):
+def crashes_by_surface(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.crashes_by(_raw(spark, data_dir), "roadway_surface_cond")
 
 
-def crashes_by_intersection(spark, data_dir):
+def crashes_by_intersection(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.crashes_by(_raw(spark, data_dir), "intersection_related_i")
 
 
-def crashes_by_damage(spark, data_dir):
+def crashes_by_damage(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.crashes_by(_raw(spark, data_dir), "damage")
 
 
 # --- severity --------------------------------------------------------------
 
-def fatalities_by_first_type(spark, data_dir):
+def fatalities_by_first_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.fatalities_by_first_type(_raw(spark, data_dir))
 
 
-def first_type_summary(spark, data_dir):
+def first_type_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.first_type_summary(_raw(spark, data_dir))
 
 
-def fatal_crashes_by_units(spark, data_dir):
+def fatal_crashes_by_units(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.fatal_crashes_by_units(_raw(spark, data_dir))
 
 
-def injuries_by_units(spark, data_dir):
+def injuries_by_units(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.injuries_by_units(_raw(spark, data_dir))
 
 
-def avg_fatalities_by_units(spark, data_dir):
+def avg_fatalities_by_units(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.avg_fatalities_by_units(_raw(spark, data_dir))
 
 
-def fatalities_by_cause(spark, data_dir):
+def fatalities_by_cause(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.fatalities_by_cause(_raw(spark, data_dir), k=15)
 
 
-def fatalities_by_road_defect(spark, data_dir):
+def fatalities_by_road_defect(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.fatalities_by_road_defect(_raw(spark, data_dir), k=10)
 
 
-def top_causes_per_weather(spark, data_dir):
+def top_causes_per_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.top_causes_per_weather(_raw(spark, data_dir), k=3)
 
 
-def cause_fatality_rate(spark, data_dir):
+def cause_fatality_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.cause_fatality_rate(_raw(spark, data_dir))
 
 
-def defect_surface_fatalities(spark, data_dir):
+def defect_surface_fatalities(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.defect_surface_fatalities(_raw(spark, data_dir))
 
 
-def crashes_by_first_type_and_severity(spark, data_dir):
+def crashes_by_first_type_and_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.crashes_by_first_type_and_severity(_raw(spark, data_dir))
 
 
-def intersection_flag_values(spark, data_dir):
+def intersection_flag_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.intersection_flag_values(_raw(spark, data_dir))
 
 
-def intersection_share(spark, data_dir):
+def intersection_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.intersection_share(_raw(spark, data_dir))
 
 
-def fatal_injury_welch_test(spark, data_dir):
+def fatal_injury_welch_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.fatal_injury_welch_test(_raw(spark, data_dir))
 
 
 # --- injuries --------------------------------------------------------------
 
-def injury_grand_totals(spark, data_dir):
+def injury_grand_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.injury_grand_totals(_raw(spark, data_dir))
 
 
-def injury_share(spark, data_dir):
+def injury_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.injury_share(_raw(spark, data_dir))
 
 
-def injury_share_injured(spark, data_dir):
+def injury_share_injured(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.injury_share_injured(_raw(spark, data_dir))
 
 
-def injury_share_ranked(spark, data_dir):
+def injury_share_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.injury_share_ranked(_raw(spark, data_dir))
 
 
-def yearly_injury_share(spark, data_dir):
+def yearly_injury_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.yearly_injury_share(_raw(spark, data_dir))
 
 
-def injury_share_by_weather(spark, data_dir):
+def injury_share_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.injury_share_by_weather(_raw(spark, data_dir))
 
 
 # --- time ------------------------------------------------------------------
 
-def crash_date_range(spark, data_dir):
+def crash_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.crash_date_range(_raw(spark, data_dir))
 
 
-def daily_crash_trend(spark, data_dir):
+def daily_crash_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.daily_crash_trend(_raw(spark, data_dir))
 
 
-def monthly_crash_trend(spark, data_dir):
+def monthly_crash_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.monthly_crash_trend(_raw(spark, data_dir))
 
 
-def yearly_crash_trend(spark, data_dir):
+def yearly_crash_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.yearly_crash_trend(_raw(spark, data_dir))
 
 
-def daily_crash_trend_filled(spark, data_dir):
+def daily_crash_trend_filled(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.daily_crash_trend_filled(_raw(spark, data_dir))
 
 
-def crashes_by_hour(spark, data_dir):
+def crashes_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.crashes_by_hour(_raw(spark, data_dir))
 
 
-def top_crash_hours(spark, data_dir):
+def top_crash_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.top_crash_hours(_raw(spark, data_dir), k=3)
 
 
-def crashes_by_weekday(spark, data_dir):
+def crashes_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.crashes_by_weekday(_raw(spark, data_dir))
 
 
-def top_crash_weekdays(spark, data_dir):
+def top_crash_weekdays(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.top_crash_weekdays(_raw(spark, data_dir), k=3)
 
 
-def crashes_by_weekday_named(spark, data_dir):
+def crashes_by_weekday_named(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.crashes_by_weekday_named(_raw(spark, data_dir))
 
 
-def weekday_hour_matrix(spark, data_dir):
+def weekday_hour_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.weekday_hour_matrix(_raw(spark, data_dir))
 
 
-def fatality_rate_by_hour(spark, data_dir):
+def fatality_rate_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.fatality_rate_by_hour(_raw(spark, data_dir))
 
 
-def monthly_fatality_trend(spark, data_dir):
+def monthly_fatality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.monthly_fatality_trend(_raw(spark, data_dir))
 
 
-def latest_reports(spark, data_dir):
+def latest_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.latest_reports(_raw(spark, data_dir))
 
 
-def report_arrival_lag(spark, data_dir):
+def report_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.report_arrival_lag(_raw(spark, data_dir))
 
 
 # --- feed checks -----------------------------------------------------------
 
-def raw_null_profile(spark, data_dir):
+def raw_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.raw_null_profile(_raw(spark, data_dir))
 
 
-def raw_range_checks(spark, data_dir):
+def raw_range_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.raw_range_checks(_raw(spark, data_dir))
 
 
-def numeric_bounds_profile(spark, data_dir):
+def numeric_bounds_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.numeric_bounds_profile(_raw(spark, data_dir))
 
 
-def raw_column_domains(spark, data_dir):
+def raw_column_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.raw_column_domains(_raw(spark, data_dir))
 
 
-def report_id_uniqueness(spark, data_dir):
+def report_id_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.report_id_uniqueness(_raw(spark, data_dir))
 
 
 # --- star schema from the feed ---------------------------------------------
 
-def crash_report_ingest(spark, data_dir):
+def crash_report_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     staged = f"{_run_dir(spark, 'crash_report_ingest')}/crash_reports"
     return pipelines.ingest_crash_reports(spark, _raw(spark, data_dir), staged)
 
 
-def calendar_dimension(spark, data_dir):
+def calendar_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.calendar_dimension(_raw(spark, data_dir))
 
 
-def roadway_dimension(spark, data_dir):
+def roadway_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.roadway_dimension(_raw(spark, data_dir))
 
 
-def crash_fact_build(spark, data_dir):
+def crash_fact_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.crash_fact(_raw(spark, data_dir))
 
 
-def crash_rejects(spark, data_dir):
+def crash_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{_run_dir(spark, 'crash_rejects')}/quarantine"
     return pipelines.quarantine_rejects(spark, _raw(spark, data_dir), path)
 
 
-def hourly_crash_mart_from_raw(spark, data_dir):
+def hourly_crash_mart_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.crash_time_aggregate(star.accepted_crashes(_raw(spark, data_dir)))
 
 
-def factor_mart_from_raw(spark, data_dir):
+def factor_mart_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.crash_factors_aggregate(star.accepted_crashes(_raw(spark, data_dir)))
 
 
-def mart_reconciliation(spark, data_dir):
+def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the star and both marts once (staged), then reconcile their row counts."""
     raw = _raw(spark, data_dir)
     stage = pipelines.Staging(spark)
@@ -288,22 +288,22 @@ def mart_reconciliation(spark, data_dir):
 
 # --- warehouse marts -------------------------------------------------------
 
-def crash_time_mart(spark, data_dir):
+def crash_time_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     d = DataDir(spark, data_dir)
     return marts.crash_time_mart(d.crash_fact(), d.calendar_dim())
 
 
-def crash_factors_mart(spark, data_dir):
+def crash_factors_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     d = DataDir(spark, data_dir)
     return marts.crash_factors_mart(d.crash_fact(), d.road_dim())
 
 
-def mart_daily_rollup(spark, data_dir):
+def mart_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     d = DataDir(spark, data_dir)
     return marts.daily_rollup(marts.crash_time_mart(d.crash_fact(), d.calendar_dim()))
 
 
-def mart_csv_export(spark, data_dir):
+def mart_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     d = DataDir(spark, data_dir)
     path = f"{_run_dir(spark, 'mart_csv_export')}/crash_time_csv"
     return pipelines.export_csv(spark, marts.crash_time_mart(d.crash_fact(), d.calendar_dim()), path)
@@ -311,19 +311,19 @@ def mart_csv_export(spark, data_dir):
 
 # --- rule suites -----------------------------------------------------------
 
-def date_suite_run(spark, data_dir):
+def date_suite_run(spark: SparkSession, data_dir: str) -> DataFrame:
     d = DataDir(spark, data_dir)
     return pipelines.checkpoint_results([("date", star.calendar_dimension(d.crash_reports()))],
                                         d.quality_rules())
 
 
-def roadway_suite_run(spark, data_dir):
+def roadway_suite_run(spark: SparkSession, data_dir: str) -> DataFrame:
     d = DataDir(spark, data_dir)
     return pipelines.checkpoint_results([("roadway", star.roadway_dimension(d.crash_reports()))],
                                         d.quality_rules())
 
 
-def crash_suite_run(spark, data_dir):
+def crash_suite_run(spark: SparkSession, data_dir: str) -> DataFrame:
     d = DataDir(spark, data_dir)
     return pipelines.checkpoint_results([("crash", star.crash_fact(d.crash_reports()))],
                                         d.quality_rules())
@@ -333,12 +333,12 @@ def _warehouse_tables(d: DataDir) -> list[tuple[str, DataFrame]]:
     return [("crash", d.crash_fact()), ("date", d.calendar_dim()), ("roadway", d.road_dim())]
 
 
-def warehouse_checkpoint(spark, data_dir):
+def warehouse_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
     d = DataDir(spark, data_dir)
     return pipelines.checkpoint_results(_warehouse_tables(d), d.quality_rules())
 
 
-def mart_checkpoint(spark, data_dir):
+def mart_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
     d = DataDir(spark, data_dir)
     fact = d.crash_fact()
     tables = [("crash_time", marts.crash_time_mart(fact, d.calendar_dim())),
@@ -346,32 +346,32 @@ def mart_checkpoint(spark, data_dir):
     return pipelines.checkpoint_results(tables, d.quality_rules())
 
 
-def quality_gate(spark, data_dir):
+def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verdict of the warehouse checkpoint; ``pipelines`` raise on it before any load."""
     return verdict(warehouse_checkpoint(spark, data_dir))
 
 
-def validation_history(spark, data_dir):
+def validation_history(spark: SparkSession, data_dir: str) -> DataFrame:
     history = f"{workdir(spark, 'validation_history')}"
     run_name = new_run_id()
     return pipelines.record_history(warehouse_checkpoint(spark, data_dir), history, run_name)
 
 
-def rule_suite_build(spark, data_dir):
+def rule_suite_build(spark: SparkSession, data_dir: str) -> DataFrame:
     d = DataDir(spark, data_dir)
     target = f"{_run_dir(spark, 'rule_suite_build')}/quality_rules"
     stored = pipelines.rule_suite_build(spark, d.crash_reports(), d.quality_rules(), target)
     return stored.select("suite_name", "rule_kind", "column_name", "min_value", "max_value", "type_list")
 
 
-def warehouse_primary_keys(spark, data_dir):
+def warehouse_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     d = DataDir(spark, data_dir)
     return (primary_key_check(d.crash_fact(), "crash", "id")
             .unionByName(primary_key_check(d.road_dim(), "roadway", "id"))
             .unionByName(primary_key_check(d.calendar_dim(), "date", "date")))
 
 
-def warehouse_foreign_keys(spark, data_dir):
+def warehouse_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     d = DataDir(spark, data_dir)
     return foreign_key_checks(d.crash_fact(), [("road_id", d.road_dim(), "id"),
                                                ("crash_date", d.calendar_dim(), "date")])
@@ -379,7 +379,7 @@ def warehouse_foreign_keys(spark, data_dir):
 
 # --- pipelines -------------------------------------------------------------
 
-def warehouse_refresh(spark, data_dir):
+def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the daily build into a fresh target; report the rules even when the gate fails."""
     d = DataDir(spark, data_dir)
     base = _run_dir(spark, "warehouse_refresh")
@@ -392,7 +392,7 @@ def warehouse_refresh(spark, data_dir):
         return failed.results
 
 
-def mart_refresh(spark, data_dir):
+def mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     d = DataDir(spark, data_dir)
     target = f"{_run_dir(spark, 'mart_refresh')}/marts"
     try:
@@ -402,12 +402,12 @@ def mart_refresh(spark, data_dir):
         return failed.results
 
 
-def full_refresh_load(spark, data_dir):
+def full_refresh_load(spark: SparkSession, data_dir: str) -> DataFrame:
     target = f"{_run_dir(spark, 'full_refresh_load')}/warehouse"
     return pipelines.full_refresh_load(spark, _raw(spark, data_dir), target)
 
 
-def warehouse_snapshot(spark, data_dir):
+def warehouse_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     d = DataDir(spark, data_dir)
     target = f"{_run_dir(spark, 'warehouse_snapshot')}/snapshot"
     return pipelines.warehouse_snapshot(spark, _warehouse_tables(d), target)
@@ -422,14 +422,14 @@ def _run_streams(queries) -> None:
             raise q.exception()
 
 
-def mart_refresh_stream(spark, data_dir):
+def mart_refresh_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     base = _run_dir(spark, "mart_refresh_stream")
     _run_streams(start_mart_streams(spark, data_dir, f"{base}/marts", f"{base}/checkpoints",
                                     file_glob=FEED_FILES, available_now=True))
     return read_current(spark, mart_target(f"{base}/marts", "crash_time"), "crash_time")
 
 
-def factor_mart_stream(spark, data_dir):
+def factor_mart_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     base = _run_dir(spark, "factor_mart_stream")
     _run_streams(start_mart_streams(spark, data_dir, f"{base}/marts", f"{base}/checkpoints",
                                     file_glob=FEED_FILES, available_now=True,
@@ -437,7 +437,7 @@ def factor_mart_stream(spark, data_dir):
     return read_current(spark, mart_target(f"{base}/marts", "crash_factors"), "crash_factors")
 
 
-def daily_trend_stream(spark, data_dir):
+def daily_trend_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     base = _run_dir(spark, "daily_trend_stream")
     _run_streams([start_daily_trend_stream(spark, data_dir, f"{base}/trend", f"{base}/checkpoints",
                                            file_glob=FEED_FILES, available_now=True)])
