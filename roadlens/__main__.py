@@ -15,7 +15,8 @@ from roadlens.session import build_session
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="roadlens")
-    parser.add_argument("job", choices=sorted(jobs.JOBS) + sorted(pipelines_cli.COMMANDS))
+    parser.add_argument("job", metavar="JOB", choices=sorted(jobs.JOBS) + sorted(pipelines_cli.COMMANDS),
+                        help="a job of roadlens.jobs, or warehouse-refresh, mart-refresh, mart-stream")
     parser.add_argument("data_dir")
     parser.add_argument("--show", type=int, default=50)
     parser.add_argument("--master", default=None)
