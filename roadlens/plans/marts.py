@@ -62,10 +62,11 @@ def daily_rollup(crash_time: DataFrame) -> DataFrame:
     """One row per day: total crashes, summed deaths and the busiest hour.
 
     The busiest hour has the most crashes, ties going to the smaller hour; a
-    NULL hour is chosen only when it is the day's only hour.
+    NULL hour loses every tie, so it is chosen only when it alone has the
+    most crashes.
     """
-    best = F.max(F.struct(F.col("crash_hour").isNotNull().alias("known"),
-                          F.col("total_crashes").alias("n"),
+    best = F.max(F.struct(F.col("total_crashes").alias("n"),
+                          F.col("crash_hour").isNotNull().alias("known"),
                           (-F.col("crash_hour")).alias("neg_hour")))
     return (crash_time.groupBy("crash_date", "day_of_week")
             .agg(F.sum("total_crashes").cast("long").alias("total_crashes"),

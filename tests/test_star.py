@@ -117,8 +117,11 @@ def test_daily_rollup_busiest_hour(spark):
     mart = spark.createDataFrame(data, "crash_date date, day_of_week int, crash_hour int, total_crashes long, "
                                        "total_fatal_injuries long, sum_fatal_injuries long")
     got = {r["crash_date"]: tuple(r) for r in marts.daily_rollup(mart).collect()}
-    assert got[dt.date(2024, 1, 1)] == (dt.date(2024, 1, 1), 2, 15, 3, 5)
+    assert got[dt.date(2024, 1, 1)] == (dt.date(2024, 1, 1), 2, 15, 3, None)
     assert got[dt.date(2024, 1, 2)] == (dt.date(2024, 1, 2), 3, 1, None, None)
+    tie = spark.createDataFrame([(dt.date(2024, 1, 3), 4, 9, 2, 2, 0), (dt.date(2024, 1, 3), 4, None, 2, 2, 0),
+                                 (dt.date(2024, 1, 3), 4, 4, 2, 2, 0)], mart.schema)
+    assert marts.daily_rollup(tie).first()["busiest_hour"] == 4
 
 
 def test_display_rounding(spark):
