@@ -3,9 +3,11 @@
 Every job takes ``(spark, data_dir)`` where ``data_dir`` holds the tables as
 ``<name>.parquet``: the raw feed ``crash_reports``, the warehouse snapshot
 ``crash_fact``, ``road_dim`` and ``calendar_dim``, and the stored rules
-``quality_rules``.  Jobs that write (stages, exports, published versions,
-stream checkpoints) write into a fresh run folder of the shared work area
-(see ``roadlens.session.workdir``) and return what they wrote, read back.
+``quality_rules``.  Jobs that write (stages, exports, published versions)
+write into their own folder of the shared work area (see
+``roadlens.session.workdir``), so a rerun replaces the earlier output or
+publishes a new version over it, and they return what they wrote, read back.
+Stream jobs start from a fresh checkpoint each time they are called.
 
 Run one from the command line with ``python -m roadlens <job> <data_dir>``.
 """
@@ -34,7 +36,13 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return DataDir(spark, data_dir).crash_reports()
 
 
+def _job_dir(spark: SparkSession, job: str) -> str:
+    """The job's stable output folder: a rerun replaces (or publishes over) the earlier output."""
+    return workdir(spark, "jobs", job)
+
+
 def _run_dir(spark: SparkSession, job: str) -> str:
+    """A fresh folder for one run (streams: a checkpoint belongs to one source folder)."""
     return workdir(spark, "jobs", job, new_run_id())
 
 
@@ -243,7 +251,7 @@ def report_id_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- star schema from the feed ---------------------------------------------
 
 def crash_report_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    staged = f"{_run_dir(spark, 'crash_report_ingest')}/crash_reports"
+    staged = f"{_job_dir(spark, 'crash_report_ingest')}/crash_reports"
     return pipelines.ingest_crash_reports(spark, _raw(spark, data_dir), staged)
 
 
@@ -260,7 +268,7 @@ def crash_fact_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def crash_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    path = f"{_run_dir(spark, 'crash_rejects')}/quarantine"
+    path = f"{_job_dir(spark, 'crash_rejects')}/quarantine"
     return pipelines.quarantine_rejects(spark, _raw(spark, data_dir), path)
 
 
@@ -305,7 +313,7 @@ def mart_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     d = DataDir(spark, data_dir)
-    path = f"{_run_dir(spark, 'mart_csv_export')}/crash_time_csv"
+    path = f"{_job_dir(spark, 'mart_csv_export')}/crash_time_csv"
     return pipelines.export_csv(spark, marts.crash_time_mart(d.crash_fact(), d.calendar_dim()), path)
 
 
@@ -359,7 +367,7 @@ def validation_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_suite_build(spark: SparkSession, data_dir: str) -> DataFrame:
     d = DataDir(spark, data_dir)
-    target = f"{_run_dir(spark, 'rule_suite_build')}/quality_rules"
+    target = f"{_job_dir(spark, 'rule_suite_build')}/quality_rules"
     stored = pipelines.rule_suite_build(spark, d.crash_reports(), d.quality_rules(), target)
     return stored.select("suite_name", "rule_kind", "column_name", "min_value", "max_value", "type_list")
 
@@ -382,7 +390,7 @@ def warehouse_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the daily build into a fresh target; report the rules even when the gate fails."""
     d = DataDir(spark, data_dir)
-    base = _run_dir(spark, "warehouse_refresh")
+    base = _job_dir(spark, "warehouse_refresh")
     try:
         return pipelines.warehouse_refresh(spark, d.crash_reports(), d.quality_rules(),
                                            f"{base}/warehouse", f"{base}/marts")
@@ -394,7 +402,7 @@ def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     d = DataDir(spark, data_dir)
-    target = f"{_run_dir(spark, 'mart_refresh')}/marts"
+    target = f"{_job_dir(spark, 'mart_refresh')}/marts"
     try:
         return pipelines.mart_refresh(spark, d.crash_fact(), d.calendar_dim(), d.road_dim(),
                                       d.quality_rules(), target)
@@ -403,13 +411,13 @@ def mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def full_refresh_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    target = f"{_run_dir(spark, 'full_refresh_load')}/warehouse"
+    target = f"{_job_dir(spark, 'full_refresh_load')}/warehouse"
     return pipelines.full_refresh_load(spark, _raw(spark, data_dir), target)
 
 
 def warehouse_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     d = DataDir(spark, data_dir)
-    target = f"{_run_dir(spark, 'warehouse_snapshot')}/snapshot"
+    target = f"{_job_dir(spark, 'warehouse_snapshot')}/snapshot"
     return pipelines.warehouse_snapshot(spark, _warehouse_tables(d), target)
 
 
