@@ -83,3 +83,27 @@ def test_slot_publishing_keeps_storage_bounded(spark, scratch):
     assert sorted(os.listdir(f"{scratch}/t")) == ["slot=0", "slot=1", "slot=2"]
     assert sorted(p for p in os.listdir(f"{scratch}/_commits") if p.startswith("slot=")) == \
         ["slot=0", "slot=1", "slot=2"]
+
+
+def test_failed_batch_is_replayed_after_restart(spark, scratch):
+    import os
+
+    source, target, ckpt = f"{scratch}/feed", f"{scratch}/marts", f"{scratch}/ckpt"
+    feed(spark, FIXED_CASES).write.mode("append").parquet(source)
+    # A plain file where the mart folder belongs makes the first publication fail.
+    os.makedirs(target)
+    blocker = mart_target(target, "crash_time")
+    with open(blocker, "w") as fh:
+        fh.write("made up for the test: blocks the first publication")
+    (query,) = start_mart_streams(spark, source, target, ckpt, available_now=True, marts=("crash_time",))
+    try:
+        query.awaitTermination()
+    except Exception:
+        pass
+    assert query.exception() is not None
+    os.remove(blocker)
+    (query,) = start_mart_streams(spark, source, target, ckpt, available_now=True, marts=("crash_time",))
+    query.awaitTermination()
+    accepted = star.accepted_crashes(feed(spark, FIXED_CASES))
+    assert _rows(read_current(spark, mart_target(target, "crash_time"), "crash_time")) \
+        == _rows(marts.crash_time_aggregate(accepted))
