@@ -183,3 +183,18 @@ def test_staged_feed_prunes_by_year(spark, odd_dir, scratch):
         one_year.explain("formatted")
     assert "PartitionFilters: [isnotnull(crash_year" in out.getvalue()
     assert one_year.count() == staged.where(F.year("crash_ts") == 2020).count()
+
+
+def test_rerun_after_interrupted_run_equals_clean_run(spark, small_dir, scratch):
+    from roadlens.sources.versioned import write_version
+    raw = feed(spark, [r for r in FIXED_CASES if r["crash_record_id"] != "6"])
+    rules = _rules(spark, small_dir)
+    clean, messy = f"{scratch}/clean", f"{scratch}/messy"
+    pipelines.warehouse_refresh(spark, raw, rules, clean)
+    # An interrupted run: some tables written under a new version, never committed.
+    write_version([("date", star.calendar_dimension(raw)), ("roadway", spark.range(3).toDF("id"))],
+                  messy, "00000000T000000000000-interrupted")
+    assert current_version(spark, messy) is None
+    pipelines.warehouse_refresh(spark, raw, rules, messy)
+    for table in ("date", "roadway", "crash"):
+        assert _sorted(read_current(spark, messy, table)) == _sorted(read_current(spark, clean, table))
