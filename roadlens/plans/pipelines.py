@@ -8,9 +8,9 @@ Every job that replaces published tables follows the same order:
    exactly the same rows);
 2. evaluate the stored rule suites on the written tables, and report;
 3. only if every rule passes, append the commit row that makes the version
-   current - otherwise raise ``QualityGateError``: the commit log, and so
-   what every reader sees, stays as it was.  The uncommitted files are never
-   read; ``roadlens.sources.versioned`` documents the layout.
+   current - otherwise empty the run's own uncommitted tables and raise
+   ``QualityGateError``: the commit log, and so what every reader sees, stays
+   as it was.  ``roadlens.sources.versioned`` documents the layout.
 
 Reruns on unchanged input publish identical rows as a new version; nothing
 is ever appended to a published table.
@@ -126,6 +126,12 @@ class PendingVersion:
     def commit(self) -> None:
         commit_version(self.spark, self.target, self.version, [name for name, _ in self.tables])
 
+    def discard(self) -> None:
+        """Empty the tables this run wrote; the version was never committed, so no reader used them."""
+        for name, df in self.tables:
+            empty = self.spark.createDataFrame([], df.schema)
+            empty.write.mode("overwrite").parquet(table_path(self.target, name, self.version))
+
 
 def validate_then_commit(pending: PendingVersion, rules: DataFrame,
                          history: str | None = None) -> DataFrame:
@@ -138,7 +144,11 @@ def validate_then_commit(pending: PendingVersion, rules: DataFrame,
     results = checkpoint_results(pending.tables, rules)
     if history is not None:
         results = record_history(results, history, pending.version).drop("run_name")
-    reported = gate(results)
+    try:
+        reported = gate(results)
+    except QualityGateError:
+        pending.discard()
+        raise
     pending.commit()
     return reported
 

@@ -36,6 +36,10 @@ def test_failed_gate_leaves_target_untouched(spark, small_dir, scratch):
     results = {r["rule_id"]: r["success"] for r in failed.value.results.collect()}
     assert results[17] is False and len(results) == 17
     assert current_version(spark, target) is None
+    # The failed run emptied the tables it had written for its uncommitted version.
+    import glob
+    for folder in glob.glob(f"{target}/*/version=*"):
+        assert spark.read.parquet(folder).count() == 0
 
 
 def test_successful_refresh_publishes_and_reruns_replace(spark, small_dir, scratch):
