@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup side broadcast to every task.  Dimensions such as the roadway
-# table (thousands of rows) or a calendar (one row per day) stay far below it.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# Largest lookup side broadcast to every task: at about 100 bytes a row (four
+# short text attributes and an id) the bound keeps a broadcast near 100 MB.
+# Dimensions such as the roadway table (thousands of rows) or a calendar (one
+# row per day) stay far below it.
+DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
 def checked_broadcast(lookup: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
