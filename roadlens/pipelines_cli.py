@@ -72,8 +72,10 @@ def mart_stream(spark: SparkSession, feed_dir: str, argv: list[str]) -> int:
     p.add_argument("--checkpoint", required=True)
     p.add_argument("--interval", default=DEFAULT_INTERVAL)
     p.add_argument("--glob", default=None)
+    p.add_argument("--feed-format", default="parquet", choices=["parquet", "csv"])
     a = p.parse_args(argv)
-    queries = start_mart_streams(spark, feed_dir, a.target, a.checkpoint, a.glob, interval=a.interval)
+    queries = start_mart_streams(spark, feed_dir, a.target, a.checkpoint, a.glob, interval=a.interval,
+                                 fmt=a.feed_format)
     spark.streams.awaitAnyTermination()
     for q in queries:
         if q.exception() is not None:

@@ -31,8 +31,19 @@ def read_typed(spark: SparkSession, path: str, schema: T.StructType, fmt: str =
         return spark.read.schema(schema).parquet(path)
     if fmt != "csv":
         return spark.read.format(fmt).schema(schema).options(**options).load(path)
-    opts = {"header": "true", "multiLine": "false", "escape": '"', **options}
-    text = spark.read.options(**opts).csv(path)
+    opts = {**CSV_OPTIONS, **options}
+    return cast_by_name(spark.read.options(**opts).csv(path), schema)
+
+
+# How feed CSV files are read: a header line, quoted fields may hold commas.
+CSV_OPTIONS = {"header": "true", "multiLine": "false", "escape": '"'}
+
+
+def cast_by_name(text: DataFrame, schema: T.StructType) -> DataFrame:
+    """Select ``schema``'s columns from text columns by name, casting with ``try_cast``.
+
+    Columns the input lacks come back NULL; an out-of-type value becomes NULL.
+    """
     present = set(text.columns)
     cols = []
     for field in schema.fields:

@@ -20,10 +20,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from roadlens.plans.marts import crash_factors_aggregate, crash_time_aggregate
 from roadlens.plans.star import accepted_crashes, with_crash_time
+from roadlens.sources.readers import CSV_OPTIONS, cast_by_name
 from roadlens.sources.schemas import CRASH_REPORT_SCHEMA
 from roadlens.sources.versioned import DEFAULT_SLOTS, publish_to_slot
 
@@ -32,13 +34,27 @@ DEFAULT_INTERVAL = "15 minutes"
 
 
 def feed_stream(spark: SparkSession, source_dir: str, file_glob: str | None = None,
-                max_files_per_trigger: int | None = None) -> DataFrame:
-    """The raw feed as a stream of Parquet files with the declared schema."""
-    reader = spark.readStream.schema(CRASH_REPORT_SCHEMA)
+                max_files_per_trigger: int | None = None, fmt: str = "parquet") -> DataFrame:
+    """The raw feed as a stream of Parquet or CSV files with the declared schema.
+
+    Parquet binds columns by name.  A CSV stream must be read with a schema,
+    which Spark binds by position, so every file's header is checked against
+    the declared column order (``enforceSchema=false``): a file with another
+    order fails the query instead of shifting values between columns.  The
+    text is then cast by name as in the batch reader.
+    """
+    if fmt == "csv":
+        text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in CRASH_REPORT_SCHEMA])
+        reader = (spark.readStream.schema(text_schema).options(**CSV_OPTIONS)
+                  .option("enforceSchema", "false"))
+    else:
+        reader = spark.readStream.schema(CRASH_REPORT_SCHEMA)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if fmt == "csv":
+        return cast_by_name(reader.csv(source_dir), CRASH_REPORT_SCHEMA)
     return reader.parquet(source_dir)
 
 
@@ -68,7 +84,8 @@ def start_mart_streams(spark: SparkSession, source_dir: str, target: str, checkp
                        file_glob: str | None = None, available_now: bool = False,
                        interval: str = DEFAULT_INTERVAL,
                        marts: tuple[str, ...] = ("crash_time", "crash_factors"),
-                       max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
+                       max_files_per_trigger: int | None = None,
+                       fmt: str = "parquet") -> list[StreamingQuery]:
     """Start one streaming query per mart; each publishes under ``target/<mart>``.
 
     ``available_now`` processes everything present and stops (a catch-up
@@ -76,7 +93,7 @@ def start_mart_streams(spark: SparkSession, source_dir: str, target: str, checkp
     ``max_files_per_trigger`` bounds each micro-batch, so a large backlog is
     worked through in steps.
     """
-    accepted = accepted_crashes(feed_stream(spark, source_dir, file_glob, max_files_per_trigger))
+    accepted = accepted_crashes(feed_stream(spark, source_dir, file_glob, max_files_per_trigger, fmt))
     builders = {"crash_time": crash_time_aggregate, "crash_factors": crash_factors_aggregate}
     return [_start(builders[m](accepted), mart_target(target, m), m, f"{checkpoint_dir}/{m}",
                    available_now, interval) for m in marts]

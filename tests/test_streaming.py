@@ -107,3 +107,28 @@ def test_failed_batch_is_replayed_after_restart(spark, scratch):
     accepted = star.accepted_crashes(feed(spark, FIXED_CASES))
     assert _rows(read_current(spark, mart_target(target, "crash_time"), "crash_time")) \
         == _rows(marts.crash_time_aggregate(accepted))
+
+
+def test_csv_feed_stream_matches_batch(spark, scratch):
+    source, target, ckpt = f"{scratch}/feed_csv", f"{scratch}/marts", f"{scratch}/ckpt"
+    rows = [*FIXED_CASES, _late_report()]
+    feed(spark, rows[:4]).write.mode("append").option("header", "true").csv(source)
+    feed(spark, rows[4:]).write.mode("append").option("header", "true").csv(source)
+    for q in start_mart_streams(spark, source, target, ckpt, available_now=True, fmt="csv"):
+        q.awaitTermination()
+    accepted = star.accepted_crashes(feed(spark, rows))
+    assert _rows(read_current(spark, mart_target(target, "crash_factors"), "crash_factors")) \
+        == _rows(marts.crash_factors_aggregate(accepted))
+
+
+def test_csv_stream_rejects_a_reordered_header(spark, scratch):
+    source, target, ckpt = f"{scratch}/feed_csv", f"{scratch}/marts", f"{scratch}/ckpt"
+    raw = feed(spark, FIXED_CASES)
+    raw.select(*reversed(raw.columns)).write.option("header", "true").csv(source)
+    (query,) = start_mart_streams(spark, source, target, ckpt, available_now=True, fmt="csv",
+                                  marts=("crash_time",))
+    try:
+        query.awaitTermination()
+    except Exception:
+        pass
+    assert query.exception() is not None
