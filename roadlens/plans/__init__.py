@@ -1,7 +1,7 @@
 """The crash domain: star schema, marts, analytics, profiles and pipelines.
 
-Reference SQL (DuckDB dialect) for queries whose result can be stated in SQL
-lives beside this code as ``<query>.sql``; ``reference_sql`` loads it.
+SQL (DuckDB dialect) stating the expected result of queries where SQL can state it
+lives beside this code as ``<query>.sql``; ``result_sql`` loads it.
 """
 
 from __future__ import annotations
@@ -9,11 +9,11 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str:
-    """The reference SQL stored beside the plans as ``<name>.sql``."""
+def result_sql(name: str) -> str:
+    """The result SQL stored beside the plans as ``<name>.sql``."""
     return resources.files(__package__).joinpath(f"{name}.sql").read_text()
 
 
-def reference_sql_names() -> list[str]:
+def result_sql_names() -> list[str]:
     return sorted(p.name[:-4] for p in resources.files(__package__).iterdir()
                   if p.name.endswith(".sql"))
