@@ -18,6 +18,7 @@ is ever appended to a published table.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from functools import reduce
 
@@ -52,6 +53,8 @@ from roadlens.sources.versioned import (
     write_version,
 )
 
+log = logging.getLogger(__name__)
+
 WAREHOUSE_TABLES = ("date", "roadway", "crash")
 MART_TABLES = ("crash_time", "crash_factors")
 
@@ -146,10 +149,13 @@ def validate_then_commit(pending: PendingVersion, rules: DataFrame,
         results = record_history(results, history, pending.version).drop("run_name")
     try:
         reported = gate(results)
-    except QualityGateError:
+    except QualityGateError as failed:
+        log.error("%s: %d of %d rules failed; version %s not published",
+                  pending.target, failed.failed, failed.rule_count, pending.version)
         pending.discard()
         raise
     pending.commit()
+    log.info("%s: all rules passed; published version %s", pending.target, pending.version)
     return reported
 
 
