@@ -432,16 +432,18 @@ def _run_streams(queries) -> None:
 
 def mart_refresh_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     base = _run_dir(spark, "mart_refresh_stream")
+    rules = DataDir(spark, data_dir).quality_rules()
     _run_streams(start_mart_streams(spark, data_dir, f"{base}/marts", f"{base}/checkpoints",
-                                    file_glob=FEED_FILES, available_now=True))
+                                    file_glob=FEED_FILES, available_now=True, rules=rules))
     return read_current(spark, mart_target(f"{base}/marts", "crash_time"), "crash_time")
 
 
 def factor_mart_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     base = _run_dir(spark, "factor_mart_stream")
+    rules = DataDir(spark, data_dir).quality_rules()
     _run_streams(start_mart_streams(spark, data_dir, f"{base}/marts", f"{base}/checkpoints",
                                     file_glob=FEED_FILES, available_now=True,
-                                    marts=("crash_factors",)))
+                                    marts=("crash_factors",), rules=rules))
     return read_current(spark, mart_target(f"{base}/marts", "crash_factors"), "crash_factors")
 
 

@@ -73,9 +73,11 @@ def mart_stream(spark: SparkSession, feed_dir: str, argv: list[str]) -> int:
     p.add_argument("--interval", default=DEFAULT_INTERVAL)
     p.add_argument("--glob", default=None)
     p.add_argument("--feed-format", default="parquet", choices=["parquet", "csv"])
+    p.add_argument("--rules", default=None, help="quality rule table (Parquet) to gate each publication")
     a = p.parse_args(argv)
+    rules = spark.read.parquet(a.rules) if a.rules else None
     queries = start_mart_streams(spark, feed_dir, a.target, a.checkpoint, a.glob, interval=a.interval,
-                                 fmt=a.feed_format)
+                                 fmt=a.feed_format, rules=rules)
     spark.streams.awaitAnyTermination()
     for q in queries:
         if q.exception() is not None:

@@ -16,19 +16,23 @@ batch; a target belongs to one checkpoint.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import logging
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from roadlens.operators.quality import Rule, evaluate_rules, load_rules
 from roadlens.plans.marts import crash_factors_aggregate, crash_time_aggregate
 from roadlens.plans.star import accepted_crashes, with_crash_time
 from roadlens.sources.readers import CSV_OPTIONS, cast_by_name
 from roadlens.sources.schemas import CRASH_REPORT_SCHEMA
 from roadlens.sources.versioned import DEFAULT_SLOTS, publish_to_slot
 
+log = logging.getLogger(__name__)
+
 # How often the scheduled refresh runs when no trigger is given.
 DEFAULT_INTERVAL = "15 minutes"
 
@@ -59,17 +63,33 @@ def feed_stream(spark: SparkSession, source_dir: str, file_glob: str | None = No
 
 
 def batch_publisher(target: str, table: str, slots: int = DEFAULT_SLOTS,
-                    ) -> Callable[[DataFrame, int], None]:
-    """foreachBatch sink that publishes each complete result as version ``batch_id``."""
+                    rules: Sequence[Rule] | None = None) -> Callable[[DataFrame, int], None]:
+    """foreachBatch sink that publishes each complete result as version ``batch_id``.
+
+    With ``rules``, the result is first checked against them (the mart's
+    suite); a result that fails any rule is reported in the log and not
+    published, so readers keep the last good version and the stream goes on.
+    """
     def publish_batch(batch: DataFrame, batch_id: int) -> None:
-        publish_to_slot(batch.sparkSession, [(table, batch)], target, batch_id, slots)
+        batch = batch.persist()
+        try:
+            if rules:
+                results = evaluate_rules(batch, table, rules).collect()
+                failed = [r["rule_id"] for r in results if not r["success"]]
+                if failed:
+                    log.error("%s batch %d: rules %s failed; keeping the published version",
+                              table, batch_id, failed)
+                    return
+            publish_to_slot(batch.sparkSession, [(table, batch)], target, batch_id, slots)
+        finally:
+            batch.unpersist()
     return publish_batch
 
 
 def _start(result: DataFrame, target: str, table: str, checkpoint: str,
-           available_now: bool, interval: str) -> StreamingQuery:
+           available_now: bool, interval: str, rules: Sequence[Rule] | None = None) -> StreamingQuery:
     writer = (result.writeStream.outputMode("complete")
-              .foreachBatch(batch_publisher(target, table))
+              .foreachBatch(batch_publisher(target, table, rules=rules))
               .option("checkpointLocation", checkpoint)
               .queryName(f"{table}_{abs(hash(target)) % 10**8}"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
@@ -85,18 +105,21 @@ def start_mart_streams(spark: SparkSession, source_dir: str, target: str, checkp
                        interval: str = DEFAULT_INTERVAL,
                        marts: tuple[str, ...] = ("crash_time", "crash_factors"),
                        max_files_per_trigger: int | None = None,
-                       fmt: str = "parquet") -> list[StreamingQuery]:
+                       fmt: str = "parquet", rules: DataFrame | None = None) -> list[StreamingQuery]:
     """Start one streaming query per mart; each publishes under ``target/<mart>``.
 
     ``available_now`` processes everything present and stops (a catch-up
     run); otherwise the queries refresh every ``interval``.
     ``max_files_per_trigger`` bounds each micro-batch, so a large backlog is
-    worked through in steps.
+    worked through in steps.  With ``rules`` (a rule table), each mart is
+    published only when it passes its stored suite.
     """
     accepted = accepted_crashes(feed_stream(spark, source_dir, file_glob, max_files_per_trigger, fmt))
     builders = {"crash_time": crash_time_aggregate, "crash_factors": crash_factors_aggregate}
+    suites = load_rules(rules, marts) if rules is not None else []
     return [_start(builders[m](accepted), mart_target(target, m), m, f"{checkpoint_dir}/{m}",
-                   available_now, interval) for m in marts]
+                   available_now, interval, [r for r in suites if r.suite_name == m] or None)
+            for m in marts]
 
 
 def start_daily_trend_stream(spark: SparkSession, source_dir: str, target: str, checkpoint_dir: str,

@@ -132,3 +132,23 @@ def test_csv_stream_rejects_a_reordered_header(spark, scratch):
     except Exception:
         pass
     assert query.exception() is not None
+
+
+def test_stream_gate_publishes_only_passing_marts(spark, small_dir, scratch):
+    from pyspark.sql import functions as F
+
+    from roadlens.sources.readers import DataDir
+    from roadlens.sources.versioned import current_version
+    source = f"{scratch}/feed"
+    feed(spark, FIXED_CASES).write.mode("append").parquet(source)
+    rules = DataDir(spark, small_dir).quality_rules()
+    good = start_mart_streams(spark, source, f"{scratch}/good", f"{scratch}/ck1", available_now=True, rules=rules)
+    broken = rules.withColumn("column_name", F.when(F.col("rule_id") == 26, F.lit("no_such_column"))
+                              .otherwise(F.col("column_name")))
+    bad = start_mart_streams(spark, source, f"{scratch}/bad", f"{scratch}/ck2", available_now=True, rules=broken)
+    for q in [*good, *bad]:
+        q.awaitTermination()
+        assert q.exception() is None
+    assert current_version(spark, mart_target(f"{scratch}/good", "crash_time")) is not None
+    assert current_version(spark, mart_target(f"{scratch}/bad", "crash_time")) is None
+    assert current_version(spark, mart_target(f"{scratch}/bad", "crash_factors")) is not None
