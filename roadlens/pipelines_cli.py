@@ -1,11 +1,12 @@
 """Scheduled pipelines with explicit targets, for the command line.
 
-* ``warehouse-refresh DATA_DIR --target W [--marts M] [--history H] [--feed PATH --feed-format csv]``
+* ``warehouse-refresh DATA_DIR --target W [--marts M] [--history H] [--rules R] [--feed PATH --feed-format csv]``
   builds, gates and publishes the warehouse (then the marts); exits 1 when a rule fails.
-* ``mart-refresh DATA_DIR --warehouse W --target M``
+* ``mart-refresh DATA_DIR --warehouse W --target M [--rules R]``
   rebuilds the marts from the published warehouse ``W``; exits 1 when a rule fails.
-* ``mart-stream FEED_DIR --target M --checkpoint C [--interval "15 minutes"] [--glob G]``
-  keeps both marts current as feed files arrive; runs until stopped.
+* ``mart-stream FEED_DIR --target M --checkpoint C [--interval "15 minutes"] [--glob G] [--rules R]
+  [--feed-format csv]`` keeps both marts current as feed files arrive, gated by the
+  mart suites when rules are given; runs until stopped.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import SparkSession
 
 from roadlens.operators.quality import QualityGateError
 from roadlens.plans import pipelines
-from roadlens.sources.readers import DataDir, read_crash_reports
+from roadlens.sources.readers import DataDir, read_crash_reports, read_quality_rules
 from roadlens.sources.versioned import read_current
 from roadlens.streaming.marts import DEFAULT_INTERVAL, start_mart_streams
 
@@ -32,11 +33,13 @@ def warehouse_refresh(spark: SparkSession, data_dir: str, argv: list[str]) -> in
     p.add_argument("--history", default=None)
     p.add_argument("--feed", default=None, help="raw feed path (default DATA_DIR/crash_reports.parquet)")
     p.add_argument("--feed-format", default="parquet")
+    p.add_argument("--rules", default=None, help="rule table (default DATA_DIR/quality_rules.parquet)")
     a = p.parse_args(argv)
     d = DataDir(spark, data_dir)
     raw = read_crash_reports(spark, a.feed, a.feed_format) if a.feed else d.crash_reports()
+    rules = read_quality_rules(spark, a.rules) if a.rules else d.quality_rules()
     try:
-        results = pipelines.warehouse_refresh(spark, raw, d.quality_rules(), a.target, a.marts, a.history)
+        results = pipelines.warehouse_refresh(spark, raw, rules, a.target, a.marts, a.history)
     except pipelines.MartGateError as failed:
         _report(failed.warehouse_results)
         _report(failed.results)
@@ -53,8 +56,9 @@ def mart_refresh(spark: SparkSession, data_dir: str, argv: list[str]) -> int:
     p.add_argument("--warehouse", required=True)
     p.add_argument("--target", required=True)
     p.add_argument("--history", default=None)
+    p.add_argument("--rules", default=None, help="rule table (default DATA_DIR/quality_rules.parquet)")
     a = p.parse_args(argv)
-    rules = DataDir(spark, data_dir).quality_rules()
+    rules = read_quality_rules(spark, a.rules) if a.rules else DataDir(spark, data_dir).quality_rules()
     w = a.warehouse
     try:
         results = pipelines.mart_refresh(spark, read_current(spark, w, "crash"), read_current(spark, w, "date"),
@@ -75,7 +79,7 @@ def mart_stream(spark: SparkSession, feed_dir: str, argv: list[str]) -> int:
     p.add_argument("--feed-format", default="parquet", choices=["parquet", "csv"])
     p.add_argument("--rules", default=None, help="quality rule table (Parquet) to gate each publication")
     a = p.parse_args(argv)
-    rules = spark.read.parquet(a.rules) if a.rules else None
+    rules = read_quality_rules(spark, a.rules) if a.rules else None
     queries = start_mart_streams(spark, feed_dir, a.target, a.checkpoint, a.glob, interval=a.interval,
                                  fmt=a.feed_format, rules=rules)
     spark.streams.awaitAnyTermination()

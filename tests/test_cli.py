@@ -45,3 +45,20 @@ def test_csv_feed_refresh_publishes_warehouse_and_marts(spark, small_dir, scratc
     assert status == 0
     assert read_current(spark, target, "crash").count() == 5
     assert read_current(spark, marts, "crash_time").agg(F.sum("total_crashes")).first()[0] == 5
+
+
+def test_learned_rules_let_a_recent_feed_pass(spark, small_dir, scratch):
+    from roadlens.plans import pipelines
+    from roadlens.sources.readers import DataDir
+    from roadlens.sources.versioned import current_version
+    d = DataDir(spark, small_dir)
+    # The stored year bounds stop at 2024; bounds learned from the feed admit its 2025 days.
+    learned = f"{scratch}/learned_rules"
+    pipelines.rule_suite_build(spark, d.crash_reports(), d.quality_rules(), learned)
+    history = f"{scratch}/history"
+    status = main(["warehouse-refresh", small_dir, "--target", f"{scratch}/w", "--rules", learned,
+                   "--history", history])
+    outcome = {r["rule_id"]: r["success"] for r in spark.read.parquet(history).collect()}
+    assert outcome[10] is True                      # year range, learned
+    assert not all(outcome[i] for i in (14, 15, 16, 17))  # roadway rows with NULL attributes remain
+    assert status == 1 and current_version(spark, f"{scratch}/w") is None
