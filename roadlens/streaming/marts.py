@@ -71,15 +71,17 @@ def batch_publisher(target: str, table: str, slots: int = DEFAULT_SLOTS,
     published, so readers keep the last good version and the stream goes on.
     """
     def publish_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        if not rules:
+            publish_to_slot(batch.sparkSession, [(table, batch)], target, batch_id, slots)
+            return
+        batch = batch.persist()  # read twice: once to validate, once to write
         try:
-            if rules:
-                results = evaluate_rules(batch, table, rules).collect()
-                failed = [r["rule_id"] for r in results if not r["success"]]
-                if failed:
-                    log.error("%s batch %d: rules %s failed; keeping the published version",
-                              table, batch_id, failed)
-                    return
+            results = evaluate_rules(batch, table, rules).collect()
+            failed = [r["rule_id"] for r in results if not r["success"]]
+            if failed:
+                log.error("%s batch %d: rules %s failed; keeping the published version",
+                          table, batch_id, failed)
+                return
             publish_to_slot(batch.sparkSession, [(table, batch)], target, batch_id, slots)
         finally:
             batch.unpersist()
