@@ -56,7 +56,6 @@ from roadlens.sources.versioned import (
 log = logging.getLogger(__name__)
 
 WAREHOUSE_TABLES = ("date", "roadway", "crash")
-MART_TABLES = ("crash_time", "crash_factors")
 
 
 class Staging:

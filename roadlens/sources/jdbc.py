@@ -10,7 +10,6 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 @dataclass(frozen=True)
@@ -78,7 +77,3 @@ def snapshot_tables(spark: SparkSession, conn: Connection, tables: dict[str, str
         df.write.mode("overwrite").parquet(path)
         copies[name] = spark.read.parquet(path)
     return copies
-
-
-def count_rows(df: DataFrame) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("row_count"))
