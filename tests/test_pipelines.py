@@ -202,3 +202,17 @@ def test_rerun_after_interrupted_run_equals_clean_run(spark, small_dir, scratch)
     pipelines.warehouse_refresh(spark, raw, rules, messy)
     for table in ("date", "roadway", "crash"):
         assert _sorted(read_current(spark, messy, table)) == _sorted(read_current(spark, clean, table))
+
+
+def test_marts_from_an_empty_warehouse_publish_empty_typed_tables(spark, small_dir, scratch):
+    from roadlens.sources.schemas import CRASH_FACTORS_SCHEMA, CRASH_TIME_SCHEMA
+    warehouse, marts_target = f"{scratch}/w", f"{scratch}/m"
+    pipelines.initialize_warehouse(spark, warehouse, f"{scratch}/declared_marts")
+    results = pipelines.mart_refresh(spark, read_current(spark, warehouse, "crash"),
+                                     read_current(spark, warehouse, "date"),
+                                     read_current(spark, warehouse, "roadway"),
+                                     DataDir(spark, small_dir).quality_rules(), marts_target)
+    assert results.count() == 13 and all(r["success"] for r in results.collect())
+    for table, schema in (("crash_time", CRASH_TIME_SCHEMA), ("crash_factors", CRASH_FACTORS_SCHEMA)):
+        published = read_current(spark, marts_target, table)
+        assert published.count() == 0 and published.schema.names == schema.names
