@@ -26,6 +26,7 @@ import struct
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -41,7 +42,7 @@ PIECE = {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length
          "ids_crc32": pa.int64(), "ids": pa.binary(), "part": pa.int32(), "rank_in_part": pa.int64()}
 TRIPLES_PER_LENGTH = 8
 FIT_ROUNDS = 300
-CACHED_WORDS = 400_000
+CACHED_WORDS = 800_000
 
 
 class WordIds(dict):
@@ -54,8 +55,14 @@ class WordIds(dict):
     def __missing__(self, word: str) -> bytes:
         if len(self) >= CACHED_WORDS:
             self.clear()
-        ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        self[word] = packed = struct.pack(f"<{len(ids)}I", *ids)
+        bare = word.rstrip(".,")
+        if bare != word and bare[-1:].isalpha():  # letters and the marks after them are tokenized apart
+            self[word] = packed = self[bare] + self[word[len(bare):]]
+        elif word.isascii() and word != word.lower():
+            self[word] = packed = self[word.lower()]
+        else:
+            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+            self[word] = packed = struct.pack(f"<{len(ids)}I", *ids)
         return packed
 
     def of_text(self, text: str) -> bytes:
@@ -63,17 +70,23 @@ class WordIds(dict):
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
+@lru_cache(maxsize=1)
+def word_ids(tokenizer_json: str) -> WordIds:
+    """Kept between the tasks of a Python worker."""
+    return WordIds(tokenizer_json)
+
+
 def token_pieces(docs: DataFrame, tokenizer_json: str, capacity: int = 4096, end_id: int = 1,
                  keep_ids: bool = False) -> DataFrame:
     """One row per piece of each document: its place in the document, its length and its ids.
 
-    ``tokenizer_json`` is the content of a tokenizer file whose pre-tokenizer splits at
-    white space.  ``ids`` holds little-endian 32-bit ids if ``keep_ids``, else null.
+    ``tokenizer_json`` is the content of a tokenizer file that lower-cases texts and splits them
+    at white space and between letters and punctuation.  ``ids`` holds little-endian 32-bit ids if ``keep_ids``, else null.
     """
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, part = WordIds(tokenizer_json), TaskContext.get().partitionId()
+        words, part = word_ids(tokenizer_json), TaskContext.get().partitionId()
         seen = [0] * (capacity + 1)
         for batch in batches:
             rows = []

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from roadlens.llm import packing, simhash
-from roadlens.llm.common import read_table, tokenizer_file
+from roadlens.llm import language, packing, quality, simhash, toxicity, winnowing
+from roadlens.llm.common import is_held_out, read_table, tokenizer_file
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,3 +21,37 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents with the group of near duplicates they belong to: three-word shingles, three bits apart."""
     return simhash.near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=3, radius=3)
+
+
+def learnable_labels(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The label ``name`` of the documents that are not held out for testing."""
+    labels = read_table(spark, data_dir, "labels")
+    return labels.where(~is_held_out()).select(F.col("doc_id").cast("long").alias("doc_id"), F.col(name).alias("label"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is good; a document is kept from a score of 0.3 on."""
+    scored = quality.score_quality(read_table(spark, data_dir, "documents"),
+                                   learnable_labels(spark, data_dir, "quality"))
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score",
+                         (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Winnowed fingerprints of documents, of edited copies, and how alike they are."""
+    return winnowing.compare_with_edits(read_table(spark, data_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document, learned from the documents that are not held out."""
+    docs = read_table(spark, data_dir, "documents")
+    found = language.identify_language(docs, language.learn_languages(docs.where(~is_held_out())))
+    return found.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score", "accepted")
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic; it is reported from a score of 0.5 on."""
+    docs = read_table(spark, data_dir, "documents")
+    scored = toxicity.score_toxicity(docs, toxicity.learn_weights(docs, learnable_labels(spark, data_dir, "toxic")))
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
