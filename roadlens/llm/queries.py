@@ -7,7 +7,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlens.llm import language, packing, quality, simhash, toxicity, winnowing
+from roadlens.llm import byte_bpe, language, neighbours, packing, pii, quality, simhash, toxicity, urls, winnowing
 from roadlens.llm.common import is_held_out, read_table, tokenizer_file
 
 
@@ -55,3 +55,35 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = toxicity.score_toxicity(docs, toxicity.learn_weights(docs, learnable_labels(spark, data_dir, "toxic")))
     return scored.select("doc_id", is_held_out().alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest vectors to every hundredth vector."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"), k=10)
+
+
+def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which pages may be used, judged by their URLs."""
+    return urls.judge_urls(read_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of each document's byte-level BPE ids and of the text decoded from them."""
+    ranks = Path(tokenizer_file("byte_bpe_50k.tiktoken")).read_bytes()
+    decoded = byte_bpe.decode_ids(byte_bpe.encode_texts(read_table(spark, data_dir, "documents"), ranks), ranks)
+    ids = F.array_join(F.col("ids").cast("array<string>"), " ")
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds personal data, and how much of each kind has a fixed form."""
+    found = pii.personal_data(read_table(spark, data_dir, "documents"))
+    count = lambda i: F.size(F.filter("known", lambda s: s["kind"] == i)).cast("long")
+    return found.select("doc_id", *(count(i).alias(f"n_{kind}") for i, kind in enumerate(pii.KINDS)),
+                        F.sha2(pii.span_text(F.col("known")), 256).alias("base_sha256"),
+                        pii.span_text(F.col("spans")).alias("spans"))

@@ -43,7 +43,7 @@ def features(text: bytes) -> np.ndarray:
 class Ftrl:
     """FTRL-proximal logistic regression; the last coordinate is the bias."""
 
-    def __init__(self, rate: float = 0.1, smooth: float = 1.0, l1: float = 2.0, l2: float = 1.0):
+    def __init__(self, rate: float = 3.0, smooth: float = 1.0, l1: float = 6.0, l2: float = 0.0):
         self.rate, self.smooth, self.l1, self.l2 = rate, smooth, l1, l2
         self.z = np.zeros((1 << HASH_BITS) + 1)
         self.n = np.zeros((1 << HASH_BITS) + 1)
@@ -74,7 +74,7 @@ def train(batches: Iterator[pa.RecordBatch], passes: int) -> Iterator[pa.RecordB
     yield pa.RecordBatch.from_arrays([pa.array(kept), pa.array(weights[kept])], names=["feature", "weight"])
 
 
-def learn_weights(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000, passes: int = 2) -> dict[int, float]:
+def learn_weights(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000, passes: int = 4) -> dict[int, float]:
     """Weights by feature number from at most about ``sample_rows`` labelled documents.
 
     The sample is bounded, so one task can learn from it in a fixed order; its features are
