@@ -49,6 +49,13 @@ def hash_sample(df: DataFrame, key: str, size: int, total: int) -> DataFrame:
     return df.where(F.pmod(F.xxhash64(F.lit("sample"), F.col(key)), F.lit(buckets)) < int(buckets * size / total))
 
 
+def sampled_labels(labels: DataFrame, sample_rows: int) -> DataFrame:
+    """``doc_id`` and ``label`` of about ``sample_rows`` documents at most, one row each."""
+    known = labels.where("doc_id is not null and label is not null").groupBy("doc_id").agg(
+        F.max("label").cast("double").alias("label"))
+    return hash_sample(known, "doc_id", sample_rows, known.count())
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of a vocabulary file in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
     folder = folder or os.environ.get("TOKENIZER_DIR")

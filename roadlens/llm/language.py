@@ -113,24 +113,38 @@ def learn_languages(docs: DataFrame, sample_per_language: int = 400, clusters: i
     return Languages([lang for lang, _ in found], np.array([c for _, c in found]).reshape(-1, FEATURES), idf)
 
 
+def nearest(known: Languages, found: list[str | None], least_similarity: float) -> tuple[np.ndarray, ...]:
+    """For each text the language, the cosine to its nearest centroid, and whether that is near enough."""
+    best, scores = np.full(len(found), -1), np.zeros(len(found))
+    for i, text in enumerate(found):
+        own = vector(text or "", known.idf)
+        if own.any() and known.names:
+            near = known.centroids @ own
+            best[i] = near.argmax()
+            scores[i] = min(1.0, max(0.0, near[best[i]]))
+    return np.array([*known.names, "und"], dtype=object)[best], scores, (best >= 0) & (scores >= least_similarity)
+
+
 def identify_language(docs: DataFrame, languages: Languages, least_similarity: float = 0.05) -> DataFrame:
     """``doc_id``, ``lang_pred``, ``score`` (cosine to the nearest centroid) and ``accepted``."""
     shared = docs.sparkSession.sparkContext.broadcast(languages)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = shared.value
-        names = np.array([*known.names, "und"], dtype=object)
         for batch in batches:
-            found, scores = [], []
-            for text in batch["text"].to_pylist():
-                own = vector(text, known.idf)
-                near = known.centroids @ own
-                best = int(near.argmax()) if own.any() and len(near) else -1
-                found.append(best)
-                scores.append(min(1.0, max(0.0, float(near[best]))) if best >= 0 else 0.0)
-            scores, found = np.array(scores, dtype=float), np.array(found, dtype=int)
+            names, scores, accepted = nearest(shared.value, batch["text"].to_pylist(), least_similarity)
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(names[found], pa.string()), pa.array(scores),
-                 pa.array((found >= 0) & (scores >= least_similarity))], names=["doc_id", "lang_pred", "score", "accepted"])
+                [batch["doc_id"], pa.array(names, pa.string()), pa.array(scores), pa.array(accepted)],
+                names=["doc_id", "lang_pred", "score", "accepted"])
 
     return texts(docs).mapInArrow(run, "doc_id long, lang_pred string, score double, accepted boolean")
+
+
+def in_known_languages(docs: DataFrame, languages: Languages, least_similarity: float = 0.05) -> DataFrame:
+    """The rows of ``docs`` whose language is accepted, with all their columns."""
+    shared = docs.sparkSession.sparkContext.broadcast(languages)
+
+    @F.pandas_udf("boolean")
+    def accepted(text: pd.Series) -> pd.Series:
+        return pd.Series(nearest(shared.value, list(text), least_similarity)[2])
+
+    return docs.where(accepted("text"))

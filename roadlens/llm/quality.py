@@ -18,14 +18,16 @@ from collections.abc import Iterator
 from functools import reduce
 from operator import and_, eq
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from roadlens.llm.common import hash_sample, saved, to_batch, utf8_texts
+from roadlens.llm.common import saved, sampled_labels, to_batch, utf8_texts
 
 UPPER = bytes(range(ord("A"), ord("Z") + 1))
 DIGITS = b"0123456789"
@@ -103,8 +105,22 @@ def score_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000)
 
     ``labels`` has ``doc_id`` and ``label``; at most about ``sample_rows`` of them are learned from.
     """
-    known = labels.where("doc_id is not null and label is not null").groupBy("doc_id").agg(
-        F.max("label").cast("double").alias("label"))
     measured = saved(measures(docs))
-    sample = saved(measured.join(hash_sample(known, "doc_id", sample_rows, known.count()), "doc_id"))
+    sample = saved(measured.join(sampled_labels(labels, sample_rows), "doc_id"))
     return measured.select("doc_id", fit_score(sample).alias("score"))
+
+
+def good_documents(docs: DataFrame, labels: DataFrame, least_score: float = 0.3,
+                   sample_rows: int = 20_000) -> DataFrame:
+    """The rows of ``docs`` that score at least ``least_score``.  Texts stay where they are; nothing is shuffled."""
+    sample = saved(measures(docs.join(F.broadcast(sampled_labels(labels, sample_rows).select("doc_id")), "doc_id", "left_semi"))
+                   .join(sampled_labels(labels, sample_rows), "doc_id"))
+    kinds = T.StructType([T.StructField(name, T.DoubleType()) for name in MEASURES])
+
+    @F.pandas_udf(kinds)
+    def measured(text: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([measure(t or b"") for t in text], columns=list(MEASURES), dtype=float)
+
+    row = F.struct("*").alias("row")
+    return (docs.select(row, measured(docs["text"].cast("binary")).alias("found")).select("row", "found.*")
+            .where(fit_score(sample) >= least_score).select("row.*"))

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadlens.llm.common import hash_sample, to_batch, utf8_texts
+from roadlens.llm.common import sampled_labels, to_batch, utf8_texts
 
 HASH_BITS = 20
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
@@ -80,9 +80,7 @@ def learn_weights(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000,
     The sample is bounded, so one task can learn from it in a fixed order; its features are
     computed in parallel.
     """
-    known = labels.where("doc_id is not null and label is not null").groupBy("doc_id").agg(
-        F.max("label").cast("double").alias("label"))
-    sample = hash_sample(known, "doc_id", sample_rows, known.count())
+    sample = F.broadcast(sampled_labels(labels, sample_rows))
     bias = np.array([1 << HASH_BITS])
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
