@@ -28,69 +28,59 @@ from roadlens.llm.common import texts
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 GROUP_BITS = 8
-CACHED_WORDS = 500_000
-
-
-class RankQueue:
-    """Positions by rank; the lowest rank comes first, and within it the leftmost position."""
-
-    def __init__(self):
-        self.groups_used = 0
-        self.ranks_used: dict[int, int] = {}
-        self.buckets: dict[int, list[int]] = {}
-
-    def add(self, rank: int, position: int) -> None:
-        if bucket := self.buckets.get(rank):
-            heappush(bucket, position)
-            return
-        self.buckets[rank] = [position]
-        group = rank >> GROUP_BITS
-        self.groups_used |= 1 << group
-        self.ranks_used[group] = self.ranks_used.get(group, 0) | 1 << (rank & (1 << GROUP_BITS) - 1)
-
-    def pop(self) -> tuple[int, int]:
-        group = (self.groups_used & -self.groups_used).bit_length() - 1
-        ranks = self.ranks_used[group]
-        rank = group << GROUP_BITS | (ranks & -ranks).bit_length() - 1
-        bucket = self.buckets[rank]
-        position = heappop(bucket)
-        if not bucket:
-            self.ranks_used[group] = ranks & ranks - 1
-            if not self.ranks_used[group]:
-                self.groups_used &= self.groups_used - 1
-        return rank, position
+GROUP_MASK = (1 << GROUP_BITS) - 1
+CACHED_WORDS = 800_000
 
 
 def merge(part: bytes, ranks: dict[bytes, int]) -> list[int]:
     """The ids of one part of a text."""
-    whole = ranks.get(part)
+    rank_of = ranks.get
+    whole = rank_of(part)
     if whole is not None:
         return [whole]
     size = len(part)
     end = list(range(1, size + 1))  # of the token that starts at a position
     before = list(range(-1, size - 1))  # start of the token before
-    current: list[int | None] = [None] * size  # rank of merging the token with the next
-    queue = RankQueue()
-
-    def offer(start: int, stop: int) -> None:
-        current[start] = rank = ranks.get(part[start:stop])
-        if rank is not None:
-            queue.add(rank, start)
-
-    for i in range(size - 1):
-        offer(i, i + 2)
-    while queue.groups_used:
-        rank, i = queue.pop()
-        if current[i] != rank:
+    current = [rank_of(part[i:i + 2]) for i in range(size)]  # rank of merging the token with the next
+    current[-1] = None
+    buckets: dict[int, list[int]] = {}  # positions by rank, the leftmost first
+    ranks_used: dict[int, int] = {}  # a bitmap of the ranks with a bucket, for each group of ranks
+    groups_used = 0  # a bitmap of the groups
+    new = [(rank, i) for i, rank in enumerate(current) if rank is not None]
+    while new or groups_used:
+        for rank, i in new:
+            if bucket := buckets.get(rank):
+                heappush(bucket, i)
+            else:
+                buckets[rank] = [i]
+                group = rank >> GROUP_BITS
+                groups_used |= 1 << group
+                ranks_used[group] = ranks_used.get(group, 0) | 1 << (rank & GROUP_MASK)
+        new = []
+        group = (groups_used & -groups_used).bit_length() - 1
+        in_group = ranks_used[group]
+        rank = group << GROUP_BITS | (in_group & -in_group).bit_length() - 1
+        bucket = buckets[rank]
+        i = heappop(bucket)
+        if not bucket:
+            ranks_used[group] = in_group = in_group & in_group - 1
+            if not in_group:
+                groups_used &= groups_used - 1
+        if current[i] != rank:  # stale: one of its tokens has been merged since
             continue
         gone = end[i]
         end[i] = after = end[gone]
         current[gone] = current[i] = None
         if after < size:
             before[after] = i
-            offer(i, end[after])
-        if before[i] >= 0:
-            offer(before[i], after)
+            current[i] = rank = rank_of(part[i:end[after]])
+            if rank is not None:
+                new.append((rank, i))
+        left = before[i]
+        if left >= 0:
+            current[left] = rank = rank_of(part[left:after])
+            if rank is not None:
+                new.append((rank, left))
     ids, i = [], 0
     while i < size:
         ids.append(ranks[part[i:end[i]]])
@@ -108,10 +98,10 @@ class Encoder(dict):
         self.double_space = re.compile(r"\s\s").search
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        parts = self.split(" " + word)
-        self[word] = packed = self.pack(parts[0]) if len(parts) == 1 else b"".join(map(self.part, parts))
+        parts = [" " + word] if word.isalpha() else self.split(" " + word)
+        packed = self.pack(parts[0]) if len(parts) == 1 else b"".join(map(self.part, parts))
+        if len(self) < CACHED_WORDS:  # frequent words are met early, so the rest need no room
+            self[word] = packed
         return packed
 
     def pack(self, part: str) -> bytes:
