@@ -45,7 +45,7 @@ def choose_pivots(vectors: DataFrame, pivots: int = PIVOTS) -> np.ndarray:
     lengths = [len(r["vector"]) for r in rows]
     common = max(set(lengths), key=lambda n: (lengths.count(n), n), default=0)
     found = list(dict.fromkeys(tuple(r["vector"]) for r in rows if len(r["vector"]) == common))
-    return np.array(found[:pivots]).reshape(-1, common)
+    return np.array(found[:pivots]).reshape(len(found[:pivots]), common)
 
 
 def nearest_pivots(vectors: np.ndarray, pivots: np.ndarray, listed: int) -> np.ndarray:
