@@ -13,6 +13,10 @@ from roadlens import jobs, pipelines_cli
 from roadlens.session import build_session
 
 
+# Jobs that report on a quality gate instead of raising, and the column that tells its outcome.
+GATED_JOBS = {"quality_gate": "passed", "warehouse_refresh": "success", "mart_refresh": "success"}
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="roadlens")
     parser.add_argument("job", metavar="JOB", choices=sorted(jobs.JOBS) + sorted(pipelines_cli.COMMANDS),
@@ -24,8 +28,9 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(f"roadlens-{args.job}", master=args.master)
     if args.job in pipelines_cli.COMMANDS:
         return pipelines_cli.COMMANDS[args.job](spark, args.data_dir, rest)
-    jobs.JOBS[args.job](spark, args.data_dir).show(args.show, truncate=False)
-    return 0
+    result = jobs.JOBS[args.job](spark, args.data_dir)
+    result.show(args.show, truncate=False)
+    return int(args.job in GATED_JOBS and not result.where(f"NOT {GATED_JOBS[args.job]}").isEmpty())
 
 
 if __name__ == "__main__":

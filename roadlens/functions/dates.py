@@ -11,9 +11,10 @@ CRASH_TIME_PATTERN = "MM/dd/yyyy hh:mm:ss a"
 # The exact shape that form must have: two-digit month and day, four-digit
 # year, two-digit 12-hour clock, upper-case AM or PM, nothing around it.
 # Spark's parser alone would accept lower-case am/pm; this check rejects it.
+# ``\z`` is the very end: ``$`` would also match before a final line break.
 CRASH_TIME_SHAPE = (
     r"^(0[1-9]|1[0-2])/(0[1-9]|[12][0-9]|3[01])/[0-9]{4} "
-    r"(0[1-9]|1[0-2]):[0-5][0-9]:[0-5][0-9] (AM|PM)$"
+    r"(0[1-9]|1[0-2]):[0-5][0-9]:[0-5][0-9] (AM|PM)\z"
 )
 
 # Display names of weekdays used by the analysis, 1 = Sunday (Indonesian).

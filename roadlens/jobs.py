@@ -24,12 +24,15 @@ from roadlens.operators.quality import (
 )
 from roadlens.plans import analytics, marts, pipelines, profiles, star
 from roadlens.session import new_run_id, workdir
+from roadlens.sources.files import copy_table
 from roadlens.sources.readers import DataDir
 from roadlens.sources.versioned import read_current
 from roadlens.streaming.marts import mart_target, start_daily_trend_stream, start_mart_streams
 
-# Files of the raw feed inside a data folder, as the stream source sees them.
-FEED_FILES = "crash_reports*"
+
+def _feed_path(data_dir: str) -> str:
+    """The raw feed as a stream source: a pattern that only the table itself matches, be it a file or a folder."""
+    return f"{data_dir.rstrip('/')}/crash_reports.parque[t]"
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -267,6 +270,26 @@ def crash_fact_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.crash_fact(_raw(spark, data_dir))
 
 
+def crash_fact_from_latest_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The crash fact from the latest report of each crash, so that corrections do not count twice.
+
+    Both marts are rebuilt from this fact beside it.
+    """
+    raw, base = _raw(spark, data_dir), _job_dir(spark, "crash_fact_from_latest_reports")
+
+    def stored(name: str, df: DataFrame) -> DataFrame:
+        copy_table(df, f"{base}/{name}")
+        return spark.read.parquet(f"{base}/{name}")
+
+    roadway = stored("roadway", star.roadway_dimension(raw))
+    # Ids follow the order of a stored table, so a recomputed part gets the same ones.
+    latest = stored("latest_reports", analytics.latest_reports(raw).drop("report_count"))
+    fact = stored("crash", star.crash_fact(latest, roadway, keep=("crash_record_id",)))
+    stored("crash_time", marts.crash_time_mart(fact, star.calendar_dimension(latest)))
+    stored("crash_factors", marts.crash_factors_mart(fact, roadway))
+    return fact
+
+
 def crash_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{_job_dir(spark, 'crash_rejects')}/quarantine"
     return pipelines.quarantine_rejects(spark, _raw(spark, data_dir), path)
@@ -317,6 +340,13 @@ def mart_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return pipelines.export_csv(spark, marts.crash_time_mart(d.crash_fact(), d.calendar_dim()), path)
 
 
+def factor_mart_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the contributing-factor mart for dashboard tools; its text survives unchanged."""
+    d = DataDir(spark, data_dir)
+    path = f"{_job_dir(spark, 'factor_mart_csv_export')}/crash_factors_csv"
+    return pipelines.export_csv_typed(spark, marts.crash_factors_mart(d.crash_fact(), d.road_dim()), path)
+
+
 # --- rule suites -----------------------------------------------------------
 
 def date_suite_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -432,25 +462,22 @@ def _run_streams(queries) -> None:
 
 def mart_refresh_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     base = _run_dir(spark, "mart_refresh_stream")
-    rules = DataDir(spark, data_dir).quality_rules()
-    _run_streams(start_mart_streams(spark, data_dir, f"{base}/marts", f"{base}/checkpoints",
-                                    file_glob=FEED_FILES, available_now=True, rules=rules))
+    _run_streams(start_mart_streams(spark, _feed_path(data_dir), f"{base}/marts", f"{base}/checkpoints",
+                                    available_now=True))
     return read_current(spark, mart_target(f"{base}/marts", "crash_time"), "crash_time")
 
 
 def factor_mart_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     base = _run_dir(spark, "factor_mart_stream")
-    rules = DataDir(spark, data_dir).quality_rules()
-    _run_streams(start_mart_streams(spark, data_dir, f"{base}/marts", f"{base}/checkpoints",
-                                    file_glob=FEED_FILES, available_now=True,
-                                    marts=("crash_factors",), rules=rules))
+    _run_streams(start_mart_streams(spark, _feed_path(data_dir), f"{base}/marts", f"{base}/checkpoints",
+                                    available_now=True, marts=("crash_factors",)))
     return read_current(spark, mart_target(f"{base}/marts", "crash_factors"), "crash_factors")
 
 
 def daily_trend_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     base = _run_dir(spark, "daily_trend_stream")
-    _run_streams([start_daily_trend_stream(spark, data_dir, f"{base}/trend", f"{base}/checkpoints",
-                                           file_glob=FEED_FILES, available_now=True)])
+    _run_streams([start_daily_trend_stream(spark, _feed_path(data_dir), f"{base}/trend", f"{base}/checkpoints",
+                                           available_now=True)])
     return read_current(spark, mart_target(f"{base}/trend", "daily_trend"), "daily_trend")
 
 

@@ -18,12 +18,12 @@ from pyspark.sql import SparkSession
 from roadlens.operators.quality import QualityGateError
 from roadlens.plans import pipelines
 from roadlens.sources.readers import DataDir, read_crash_reports, read_quality_rules
-from roadlens.sources.versioned import read_current
+from roadlens.sources.versioned import read_together
 from roadlens.streaming.marts import DEFAULT_INTERVAL, start_mart_streams
 
 
 def _report(results) -> None:
-    results.orderBy("rule_id").show(1000, truncate=False)
+    results.orderBy("rule_id").show(max(1, results.count()), truncate=False)
 
 
 def warehouse_refresh(spark: SparkSession, data_dir: str, argv: list[str]) -> int:
@@ -59,10 +59,9 @@ def mart_refresh(spark: SparkSession, data_dir: str, argv: list[str]) -> int:
     p.add_argument("--rules", default=None, help="rule table (default DATA_DIR/quality_rules.parquet)")
     a = p.parse_args(argv)
     rules = read_quality_rules(spark, a.rules) if a.rules else DataDir(spark, data_dir).quality_rules()
-    w = a.warehouse
     try:
-        results = pipelines.mart_refresh(spark, read_current(spark, w, "crash"), read_current(spark, w, "date"),
-                                         read_current(spark, w, "roadway"), rules, a.target, a.history)
+        results = pipelines.mart_refresh(spark, *read_together(spark, a.warehouse, "crash", "date", "roadway"),
+                                         rules, a.target, a.history)
     except QualityGateError as failed:
         _report(failed.results)
         return 1

@@ -1,4 +1,4 @@
--- Crash-time mart rolled up per day, with the busiest hour (ties to the smaller hour; NULL loses ties).
+-- Crash-time mart rolled up per day, with the busiest hour (ties to the smaller hour; NULL only without any other).
 WITH joined AS (
     SELECT f.crash_date, c.day_of_week, f.crash_hour, f.injuries_fatal
     FROM crash_fact f JOIN calendar_dim c ON f.crash_date = c.date
@@ -9,7 +9,7 @@ FROM joined GROUP BY crash_date, day_of_week, crash_hour
 )
 , ranked AS (
     SELECT *, row_number() OVER (PARTITION BY crash_date
-                                 ORDER BY total_crashes DESC, crash_hour ASC NULLS LAST) AS pick
+                                 ORDER BY crash_hour IS NULL, total_crashes DESC, crash_hour) AS pick
     FROM mart
 )
 SELECT crash_date, day_of_week, CAST(sum(total_crashes) AS BIGINT) AS total_crashes,

@@ -62,11 +62,10 @@ def daily_rollup(crash_time: DataFrame) -> DataFrame:
     """One row per day: total crashes, summed deaths and the busiest hour.
 
     The busiest hour has the most crashes, ties going to the smaller hour; a
-    NULL hour loses every tie, so it is chosen only when it alone has the
-    most crashes.
+    NULL hour is chosen only on days without any other hour.
     """
-    best = F.max(F.struct(F.col("total_crashes").alias("n"),
-                          F.col("crash_hour").isNotNull().alias("known"),
+    best = F.max(F.struct(F.col("crash_hour").isNotNull().alias("known"),
+                          F.col("total_crashes").alias("n"),
                           (-F.col("crash_hour")).alias("neg_hour")))
     return (crash_time.groupBy("crash_date", "day_of_week")
             .agg(F.sum("total_crashes").cast("long").alias("total_crashes"),
@@ -89,6 +88,10 @@ def _count(df: DataFrame) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("n"))
 
 
+def _total(mart: DataFrame) -> DataFrame:
+    return mart.agg(F.coalesce(F.sum("total_crashes"), F.lit(0)).alias("n"))
+
+
 def _dense_from_one(df: DataFrame, col: str) -> DataFrame:
     """Distinct values of ``col`` lying in 1..(row count of df)."""
     n = df.select(F.count(F.lit(1))).scalar()
@@ -109,8 +112,8 @@ def reconciliation(raw: DataFrame, fact: DataFrame, rejects: DataFrame, calendar
     checks = [
         _check("raw_rows", _count(raw),
                _count(fact).unionByName(_count(rejects)).agg(F.sum("n").alias("n"))),
-        _check("crash_time_total", fact_n, crash_time.agg(F.sum("total_crashes").alias("n"))),
-        _check("crash_factors_total", fact_n, crash_factors.agg(F.sum("total_crashes").alias("n"))),
+        _check("crash_time_total", fact_n, _total(crash_time)),
+        _check("crash_factors_total", fact_n, _total(crash_factors)),
         _check("calendar_days", span.select(F.coalesce("n", F.lit(0)).alias("n")), _count(calendar)),
         _check("fact_ids", fact_n, _dense_from_one(fact, "id")),
         _check("road_ids", _count(combos), _dense_from_one(roadway, "id")),

@@ -37,6 +37,7 @@ from roadlens.plans.star import (
 )
 from roadlens.session import new_run_id, workdir
 from roadlens.sources.files import copy_table, read_csv_text, write_csv
+from roadlens.sources.readers import cast_by_name
 from roadlens.sources.schemas import (
     CALENDAR_SCHEMA,
     CRASH_FACT_SCHEMA,
@@ -47,8 +48,9 @@ from roadlens.sources.schemas import (
 )
 from roadlens.sources.versioned import (
     commit_version,
+    current_version,
     publish,
-    read_current,
+    read_together,
     table_path,
     write_version,
 )
@@ -195,11 +197,13 @@ def initialize_warehouse(spark: SparkSession, warehouse: str, marts: str) -> Non
     """Declare the warehouse and mart tables: publish an empty, typed first version of each.
 
     Readers of a fresh deployment then find every table with its full schema.
+    A target that already has a published version stays as it is.
     """
     empty = [("date", CALENDAR_SCHEMA), ("roadway", ROADWAY_SCHEMA), ("crash", CRASH_FACT_SCHEMA)]
-    publish(spark, [(name, spark.createDataFrame([], schema)) for name, schema in empty], warehouse)
-    publish(spark, [("crash_time", spark.createDataFrame([], CRASH_TIME_SCHEMA)),
-                    ("crash_factors", spark.createDataFrame([], CRASH_FACTORS_SCHEMA))], marts)
+    aggregates = [("crash_time", CRASH_TIME_SCHEMA), ("crash_factors", CRASH_FACTORS_SCHEMA)]
+    for target, tables in ((warehouse, empty), (marts, aggregates)):
+        if current_version(spark, target) is None:
+            publish(spark, [(name, spark.createDataFrame([], schema)) for name, schema in tables], target)
 
 
 def full_refresh_load(spark: SparkSession, raw: DataFrame, target: str) -> DataFrame:
@@ -215,7 +219,7 @@ def full_refresh_load(spark: SparkSession, raw: DataFrame, target: str) -> DataF
     roadway = spark.read.parquet(table_path(target, "roadway", version))
     write_version([("crash", crash_fact(raw, roadway))], target, version)
     commit_version(spark, target, version, list(WAREHOUSE_TABLES))
-    return row_counts([(name, read_current(spark, target, name)) for name in WAREHOUSE_TABLES])
+    return row_counts(list(zip(WAREHOUSE_TABLES, read_together(spark, target, *WAREHOUSE_TABLES))))
 
 
 def warehouse_snapshot(spark: SparkSession, tables: Sequence[tuple[str, DataFrame]],
@@ -231,8 +235,8 @@ def warehouse_snapshot(spark: SparkSession, tables: Sequence[tuple[str, DataFram
 
 def learn_rule_suites(calendar: DataFrame, rules: DataFrame) -> DataFrame:
     """The stored rules, with the date suite's year range learned from ``calendar``."""
-    lo = calendar.select(F.min("year").cast("double")).scalar()
-    hi = calendar.select(F.max("year").cast("double")).scalar()
+    bounds = calendar.agg(F.min("year").cast("double").alias("lo"), F.max("year").cast("double").alias("hi")).first()
+    lo, hi = (F.lit(bounds[name]).cast("double") for name in ("lo", "hi"))
     is_year = ((F.col("suite_name") == "date") & (F.col("rule_kind") == "between")
                & (F.col("column_name") == "year"))
     return rules.select(
@@ -278,6 +282,11 @@ def quarantine_rejects(spark: SparkSession, raw: DataFrame, path: str) -> DataFr
     return spark.read.parquet(path)
 
 
+def export_csv_typed(spark: SparkSession, df: DataFrame, path: str, single_file: bool = False) -> DataFrame:
+    """Export ``df`` as CSV with a header, then read the export back with its own column types."""
+    return cast_by_name(export_csv(spark, df, path, single_file), df.schema)
+
+
 def export_csv(spark: SparkSession, df: DataFrame, path: str, single_file: bool = False) -> DataFrame:
     """Export ``df`` as CSV with a header, then read the export back as text."""
     write_csv(df, path, single_file)

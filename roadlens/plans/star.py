@@ -95,13 +95,13 @@ def roadway_dimension(raw: DataFrame) -> DataFrame:
     return dim.select("id", *ROAD_ATTRS_DIM)
 
 
-def crash_fact(raw: DataFrame, roadway: DataFrame | None = None) -> DataFrame:
+def crash_fact(raw: DataFrame, roadway: DataFrame | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per accepted raw row with ids 1..N, its date and its roadway id.
 
     Ids are assigned on the scan itself (before any shuffle), which keeps them
     stable if a partition has to be recomputed.  The roadway lookup is a
     broadcast join behind a size check; injury counts are rounded to whole
-    numbers, halves away from zero.
+    numbers, halves away from zero.  Feed columns named in ``keep`` follow the id.
     """
     roadway = roadway if roadway is not None else roadway_dimension(raw)
     numbered = sequential_ids(accepted_rows(raw), "id")
@@ -118,7 +118,8 @@ def crash_fact(raw: DataFrame, roadway: DataFrame | None = None) -> DataFrame:
         "most_severe_injury": F.col("most_severe_injury"),
         **{c: whole_number(c) for c in INJURY_COLS},
     }
-    return joined.select(*[cols[c].alias(c) for c in CRASH_FACT_COLUMNS])
+    first, *others = CRASH_FACT_COLUMNS
+    return joined.select(cols[first].alias(first), *keep, *[cols[c].alias(c) for c in others])
 
 
 def reject_reason() -> Column:

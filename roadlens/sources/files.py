@@ -11,19 +11,26 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
 
     Files are written in parallel; ``single_file`` funnels the output through
     one task and is meant for small exports that a dashboard tool wants whole.
-    NULL becomes an empty field; dates are written as ``yyyy-MM-dd``.
+    Text is written unchanged, including blanks at its ends, quotes and line
+    breaks.  NULL and empty text become an empty field, which reads back as
+    NULL; dates are written as ``yyyy-MM-dd``.
     """
     out = df.coalesce(1) if single_file else df
     (out.write.mode("overwrite")
         .option("header", "true")
         .option("dateFormat", "yyyy-MM-dd")
+        .option("escape", '"')
+        .option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .csv(path))
 
 
 def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """Read a CSV export back as text columns, binding the header by name."""
     schema = T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
-    return spark.read.option("header", "true").option("enforceSchema", "false").schema(schema).csv(path)
+    return (spark.read.option("header", "true").option("enforceSchema", "false")
+            .option("escape", '"').option("multiLine", "true").schema(schema).csv(path))
 
 
 def copy_table(df: DataFrame, path: str) -> None:

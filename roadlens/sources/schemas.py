@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 ROAD_ATTRS_RAW = ["trafficway_type", "alignment", "roadway_surface_cond", "road_defect"]
 ROAD_ATTRS_DIM = ["trafficway_type", "alignment", "roadway_surface_condition", "road_defect"]
 
-# The nine crash attributes copied from feed to fact, in warehouse column order.
+# The eight crash attributes copied from feed to fact, in warehouse column order.
 CRASH_TEXT_ATTRS = [
     "traffic_control_device", "weather_condition", "lighting_condition", "first_crash_type",
     "crash_type", "intersection_related_i", "damage", "prim_contributory_cause",

@@ -19,12 +19,11 @@ Two layouts:
   version is kept and the log is append-only - right for daily refreshes,
   where history serves audits and rollbacks.
 * **Slots** (``publish_to_slot``): for frequent publications such as a
-  stream's micro-batches.  Version ``n`` goes to slot ``n mod k`` and
-  overwrites it, and its commit row replaces that slot's row, so storage and
-  log stay at ``k`` copies however long the stream runs.  While slot
-  ``n mod k`` is rewritten, no visible commit points at it (the newest
-  visible one is ``n - 1``, in another slot), so readers always find a
-  complete version.  A reader gets ``k - 1`` publication intervals to finish
+  stream's micro-batches.  A version overwrites the slot after that of the
+  visible version, and its commit row replaces that slot's row, so storage
+  and log stay at ``k`` copies however long the stream runs.  The visible
+  slot is never written to, whichever batches failed before, so readers
+  always find a complete version.  A reader gets ``k - 1`` publication intervals to finish
   before its slot is reused.
 """
 
@@ -94,15 +93,19 @@ def publish(spark: SparkSession, tables: list[tuple[str, DataFrame]], target: st
 
 def publish_to_slot(spark: SparkSession, tables: list[tuple[str, DataFrame]], target: str,
                     sequence: int, slots: int = DEFAULT_SLOTS) -> str:
-    """Publish version ``sequence`` (a counter such as a batch id) into slot ``sequence mod slots``.
+    """Publish version ``sequence`` (a counter such as a batch id) into the slot after the visible one.
 
-    Republishing the same sequence rewrites the same slot, so a retry is
+    A sequence that is already visible is left as it is, so a retry is
     idempotent.  Returns the version string.
     """
     if slots < 2:
         raise ValueError("slot publishing needs at least two slots")
     version = f"{sequence:020d}"
-    slot = f"slot={sequence % slots}"
+    commit = current_commit(spark, target)
+    if commit and commit["version"] == version:
+        return version
+    visible = int(commit["location"].removeprefix("slot=")) if commit else -1
+    slot = f"slot={(visible + 1) % slots}"
     for name, df in tables:
         df.write.mode("overwrite").parquet(located_path(target, name, slot))
     _commit_row(spark, version, slot, [name for name, _ in tables]).write.mode("overwrite") \
@@ -127,7 +130,12 @@ def current_version(spark: SparkSession, target: str) -> str | None:
 
 def read_current(spark: SparkSession, target: str, table: str) -> DataFrame:
     """The published rows of ``table`` at the current version."""
+    return read_together(spark, target, table)[0]
+
+
+def read_together(spark: SparkSession, target: str, *tables: str) -> list[DataFrame]:
+    """Several tables of the same, current version, even if another is published meanwhile."""
     commit = current_commit(spark, target)
     if commit is None:
         raise FileNotFoundError(f"nothing has been published under {target}")
-    return spark.read.parquet(located_path(target, table, commit["location"]))
+    return [spark.read.parquet(located_path(target, table, commit["location"])) for table in tables]
