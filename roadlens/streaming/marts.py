@@ -8,7 +8,7 @@ group (24 per day for the time mart), not per input row.
 
 After every micro-batch the full mart is published as the version named by
 the batch id, into a small ring of slots (``publish_to_slot``): a retried
-batch rewrites the same slot, so publishing is idempotent, and storage stays
+batch that is already visible is left alone, so publishing is idempotent, and storage stays
 at a few copies of the mart however long the stream runs.  The checkpoint
 location makes a restarted query resume exactly after the last committed
 batch; a target belongs to one checkpoint.
