@@ -136,15 +136,25 @@ def tokens(ranks_file: bytes) -> dict[int, bytes]:
     return {rank: token for token, rank in read_ranks(ranks_file).items()}
 
 
+def encoded_batch(batch: pa.RecordBatch, ranks_file: bytes) -> pa.RecordBatch:
+    packed = list(map(encoder(ranks_file).encode, batch["text"].to_pylist()))
+    ends = np.cumsum([0, *(len(ids) // 4 for ids in packed)]).astype(np.int32)
+    ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(packed), "<i4")))
+    return pa.RecordBatch.from_arrays([batch["doc_id"], ids], names=["doc_id", "ids"])
+
+
+def decoded_batch(batch: pa.RecordBatch, ranks_file: bytes) -> pa.RecordBatch:
+    token = tokens(ranks_file).__getitem__
+    decoded = [b"".join(map(token, ids.values.to_numpy().tolist() if ids.values is not None else ()))
+               for ids in batch["ids"]]
+    return pa.RecordBatch.from_arrays([batch["doc_id"], batch["ids"], pa.array(decoded, pa.binary())],
+                                      names=["doc_id", "ids", "decoded"])
+
+
 def encode_texts(docs: DataFrame, ranks_file: bytes) -> DataFrame:
     """``doc_id`` and ``ids`` of every document; ``ranks_file`` is the content of a rank file."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(ranks_file).encode
-        for batch in batches:
-            packed = [encode(text) for text in batch["text"].to_pylist()]
-            ends = np.cumsum([0, *(len(ids) // 4 for ids in packed)]).astype(np.int32)
-            ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(packed), "<i4")))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], ids], names=["doc_id", "ids"])
+        return (encoded_batch(batch, ranks_file) for batch in batches)
 
     return texts(docs).mapInArrow(run, "doc_id long, ids array<int>")
 
@@ -152,11 +162,14 @@ def encode_texts(docs: DataFrame, ranks_file: bytes) -> DataFrame:
 def decode_ids(encoded: DataFrame, ranks_file: bytes) -> DataFrame:
     """Add ``decoded``, the bytes that ``ids`` stand for, to ``doc_id`` and ``ids``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = tokens(ranks_file).__getitem__
-        for batch in batches:
-            decoded = [b"".join(map(token, ids.values.to_numpy().tolist() if ids.values is not None else ()))
-                       for ids in batch["ids"]]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["ids"], pa.array(decoded, pa.binary())],
-                                             names=["doc_id", "ids", "decoded"])
+        return (decoded_batch(batch, ranks_file) for batch in batches)
 
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, decoded binary")
+
+
+def encode_and_decode(docs: DataFrame, ranks_file: bytes) -> DataFrame:
+    """``decode_ids`` of ``encode_texts`` in one pass, which needs half as many Python workers, each with its words."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (decoded_batch(encoded_batch(batch, ranks_file), ranks_file) for batch in batches)
+
+    return texts(docs).mapInArrow(run, "doc_id long, ids array<int>, decoded binary")

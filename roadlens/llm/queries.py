@@ -74,7 +74,7 @@ def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's byte-level BPE ids and of the text decoded from them."""
     ranks = Path(tokenizer_file("byte_bpe_50k.tiktoken")).read_bytes()
-    decoded = byte_bpe.decode_ids(byte_bpe.encode_texts(read_table(spark, data_dir, "documents"), ranks), ranks)
+    decoded = byte_bpe.encode_and_decode(read_table(spark, data_dir, "documents"), ranks)
     ids = F.array_join(F.col("ids").cast("array<string>"), " ")
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
                           F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -34,8 +34,10 @@ def test_bpe_equals_the_library(spark, ranks_file):
              "<|endoftext|>", *("".join(random.choices(" \n\tabé1.'s", k=60)) for _ in range(60))]
     encoding = tiktoken.Encoding("own", pat_str=byte_bpe.PATTERN, special_tokens={},
                                  mergeable_ranks=byte_bpe.read_ranks(ranks_file))
-    got = byte_bpe.decode_ids(byte_bpe.encode_texts(documents(spark, texts), ranks_file), ranks_file).collect()
+    docs = documents(spark, texts)
+    got = byte_bpe.decode_ids(byte_bpe.encode_texts(docs, ranks_file), ranks_file).collect()
     assert len(got) == len(texts)
+    assert sorted(byte_bpe.encode_and_decode(docs, ranks_file).collect()) == sorted(got)
     for row in got:
         text = texts[row["doc_id"]] or ""
         assert row["ids"] == encoding.encode_ordinary(text), repr(text)
