@@ -304,13 +304,16 @@ def factor_mart_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the star and both marts once (staged), then reconcile their row counts."""
+    """Build the star and both marts once (staged), then reconcile their row counts.
+
+    Reruns replace the staged tables.
+    """
     raw = _raw(spark, data_dir)
-    stage = pipelines.Staging(spark)
-    roadway = stage.put("roadway", star.roadway_dimension(raw))
+    stage = pipelines.Staging(spark, "mart_reconciliation")
+    calendar, roadway = star.dimensions(raw)
+    roadway = stage.put("roadway", roadway)
     fact = stage.put("crash", star.crash_fact(raw, roadway))
     rejects = star.crash_rejects(raw)
-    calendar = star.calendar_dimension(raw)
     accepted = star.accepted_crashes(raw)
     return marts.reconciliation(raw, fact, rejects, calendar, roadway,
                                 marts.crash_time_aggregate(accepted),

@@ -214,10 +214,10 @@ def yearly_crash_trend(raw: DataFrame) -> DataFrame:
 
 def daily_crash_trend_filled(raw: DataFrame) -> DataFrame:
     """Every calendar day with its crash count, 0 for days without crashes."""
-    parsed = with_crash_time(raw).select("crash_day")
-    calendar = calendar_from_days(parsed)
-    counts = (parsed.where(F.col("crash_day").isNotNull())
-                    .groupBy(F.col("crash_day").alias("date")).agg(F.count(F.lit(1)).alias("n")))
+    counts = (with_crash_time(raw).where(F.col("crash_day").isNotNull())
+              .groupBy(F.col("crash_day").alias("date")).agg(F.count(F.lit(1)).alias("n")))
+    # The condition always holds.  It keeps ``n`` in this use of the counts too, so one shuffle serves both.
+    calendar = calendar_from_days(counts.where("n > 0"), "date")
     return (calendar.join(counts, "date", "left")
                     .select("date", "day_of_week", F.coalesce("n", F.lit(0)).alias("count")))
 

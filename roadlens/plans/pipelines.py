@@ -32,7 +32,7 @@ from roadlens.plans.star import (
     calendar_dimension,
     crash_fact,
     crash_rejects,
-    roadway_dimension,
+    dimensions,
     with_crash_time,
 )
 from roadlens.session import new_run_id, workdir
@@ -172,8 +172,9 @@ def warehouse_refresh(spark: SparkSession, raw: DataFrame, rules: DataFrame, tar
     they were.
     """
     pending = PendingVersion(spark, target)
-    calendar = pending.write("date", calendar_dimension(raw))
-    roadway = pending.write("roadway", roadway_dimension(raw))
+    calendar, roadway = dimensions(raw)
+    calendar = pending.write("date", calendar)
+    roadway = pending.write("roadway", roadway)
     fact = pending.write("crash", crash_fact(raw, roadway))
     results = validate_then_commit(pending, rules, history)
     if mart_target is not None:
@@ -214,8 +215,7 @@ def full_refresh_load(spark: SparkSession, raw: DataFrame, target: str) -> DataF
     the published tables.
     """
     version = new_run_id()
-    write_version([("date", calendar_dimension(raw)), ("roadway", roadway_dimension(raw))],
-                  target, version)
+    write_version(list(zip(("date", "roadway"), dimensions(raw))), target, version)
     roadway = spark.read.parquet(table_path(target, "roadway", version))
     write_version([("crash", crash_fact(raw, roadway))], target, version)
     commit_version(spark, target, version, list(WAREHOUSE_TABLES))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadlens.operators.quality import domain_checks, null_profile, numeric_bounds, range_checks
@@ -38,26 +38,26 @@ def raw_column_domains(raw: DataFrame) -> DataFrame:
     return domain_checks(raw, RAW_DOMAIN_LIMITS)
 
 
+def row_digest(rows: DataFrame) -> Column:
+    """SHA-256 of all columns together; NULL differs from every value, and times count to the microsecond."""
+    values = [F.unix_micros(f"`{name}`") if kind == "timestamp" else F.col(f"`{name}`") for name, kind in rows.dtypes]
+    return F.unhex(F.sha2(F.to_json(F.array(*[v.cast("string") for v in values])), 256))
+
+
 def report_id_uniqueness(raw: DataFrame, id_column: str = "crash_record_id") -> DataFrame:
     """How often report ids repeat, and how many rows are exact copies of an earlier row.
 
-    Two grouped aggregations (by id, and by all columns); both combine map-side,
-    so even a group of copies holding a large share of the feed stays cheap.
+    One scan: rows are counted by id and digest, then by id.  Both steps combine
+    map-side, so a group of copies holding a large share of the feed stays cheap,
+    and only ids, digests and counts are shuffled.
     """
-    per_id = raw.groupBy(F.col(id_column).alias("__id")).agg(F.count(F.lit(1)).alias("__c"))
+    per_row = (raw.groupBy(F.col(id_column).alias("__id"), row_digest(raw).alias("__row"))
+               .agg(F.count(F.lit(1)).alias("__n")))
+    per_id = per_row.groupBy("__id").agg(F.sum("__n").alias("__c"), F.sum(F.col("__n") - 1).alias("__copies"))
     repeated = F.col("__id").isNotNull() & (F.col("__c") > 1)
-    id_summary = per_id.agg(
-        F.sum("__c").cast("long").alias("element_count"),
-        F.coalesce(F.sum(F.when(repeated, F.col("__c"))), F.lit(0)).cast("long").alias("unexpected_count"),
-        F.count_if(repeated).alias("repeated_ids"))
-    per_row = raw.groupBy(*[F.col(f"`{c}`") for c in raw.columns]).agg(F.count(F.lit(1)).alias("__c"))
-    copies = per_row.agg(F.coalesce(F.sum(F.col("__c") - 1), F.lit(0)).cast("long").alias("exact_copies"))
-    both = id_summary.unionByName(copies, allowMissingColumns=True)
-    out = both.agg(*[F.max(c).alias(c) for c in
-                     ["element_count", "unexpected_count", "repeated_ids", "exact_copies"]])
-    return out.select(
-        F.coalesce("element_count", F.lit(0)).cast("long").alias("element_count"),
-        F.coalesce("unexpected_count", F.lit(0)).cast("long").alias("unexpected_count"),
-        F.coalesce("repeated_ids", F.lit(0)).cast("long").alias("repeated_ids"),
-        F.coalesce("exact_copies", F.lit(0)).cast("long").alias("exact_copies"),
-        (F.coalesce("unexpected_count", F.lit(0)) == 0).alias("success"))
+    total = lambda values: F.coalesce(F.sum(values), F.lit(0)).cast("long")
+    return per_id.agg(
+        total(F.col("__c")).alias("element_count"),
+        total(F.when(repeated, F.col("__c"))).alias("unexpected_count"),
+        F.count_if(repeated).alias("repeated_ids"),
+        total(F.col("__copies")).alias("exact_copies")).withColumn("success", F.col("unexpected_count") == 0)

@@ -22,6 +22,7 @@ from roadlens.functions.dates import (
 from roadlens.functions.numeric import whole_number
 from roadlens.operators.joins import checked_broadcast
 from roadlens.operators.keys import sequential_ids, sorted_ids
+from roadlens.session import ensure_checkpoint_dir
 from roadlens.sources.schemas import (
     CRASH_FACT_COLUMNS,
     CRASH_TEXT_ATTRS,
@@ -95,6 +96,21 @@ def roadway_dimension(raw: DataFrame) -> DataFrame:
     return dim.select("id", *ROAD_ATTRS_DIM)
 
 
+def dimensions(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(calendar, roadway) from a single pass over the feed.
+
+    The feed is reduced to one row per roadway combination with its first and
+    last crash day.  That small table is checkpointed, and both dimensions are
+    built from it.
+    """
+    ensure_checkpoint_dir(raw.sparkSession)
+    summary = (with_crash_time(raw).groupBy(*ROAD_ATTRS_RAW)
+               .agg(F.min("crash_day").alias("first_day"), F.max("crash_day").alias("last_day"))
+               .checkpoint(eager=True))
+    days = summary.select(F.explode(F.array("first_day", "last_day")).alias("crash_day"))
+    return calendar_from_days(days), roadway_dimension(summary)
+
+
 def crash_fact(raw: DataFrame, roadway: DataFrame | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per accepted raw row with ids 1..N, its date and its roadway id.
 
@@ -152,5 +168,5 @@ def accepted_crashes(raw: DataFrame) -> DataFrame:
 
 def build_star(raw: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(calendar, roadway, fact) from one raw feed."""
-    roadway = roadway_dimension(raw)
-    return calendar_dimension(raw), roadway, crash_fact(raw, roadway)
+    calendar, roadway = dimensions(raw)
+    return calendar, roadway, crash_fact(raw, roadway)

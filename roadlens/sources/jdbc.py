@@ -2,7 +2,7 @@
 
 Connection settings (URL, user, password, driver) always come from the
 caller; nothing is stored in code.  Reads of large tables are split on an
-integer key into balanced parts so that many tasks read in parallel.
+integer key into ranges so that many tasks read in parallel.
 """
 
 from __future__ import annotations
@@ -21,27 +21,33 @@ class Connection:
         return {"url": self.url, **self.properties, **extra}
 
 
-def key_split_predicates(key: str, num_partitions: int) -> list[str]:
-    """WHERE clauses that split a table on an integer ``key`` into balanced, disjoint parts.
+def key_range_predicates(key: str, low: int, high: int, num_partitions: int) -> list[str]:
+    """WHERE clauses that split a table into disjoint ranges of an integer ``key``.
 
-    Rows go to part ``|key mod n|``, which spreads any id distribution - sparse,
-    skewed or far outside an expected range - evenly; one more part holds NULL
-    keys.  Together the parts cover every row exactly once.
+    An index on the key serves each range.  The first and last range are open, so
+    rows outside ``low`` and ``high`` are read too, and one more part holds NULL keys.
+    Together the parts cover every row exactly once.
     """
-    n = max(1, int(num_partitions))
-    return [f"ABS(MOD({key}, {n})) = {k}" for k in range(n)] + [f"{key} IS NULL"]
+    n = max(1, min(int(num_partitions), high - low + 1))
+    cuts = [low + (high - low + 1) * i // n for i in range(1, n)]
+    if not cuts:
+        return [f"{key} IS NOT NULL", f"{key} IS NULL"]
+    inner = [f"{key} >= {a} AND {key} < {b}" for a, b in zip(cuts, cuts[1:])]
+    return [f"{key} < {cuts[0]}", *inner, f"{key} >= {cuts[-1]}", f"{key} IS NULL"]
 
 
 def read_table(spark: SparkSession, conn: Connection, table: str, key: str | None = None,
                num_partitions: int = 64) -> DataFrame:
-    """Read a whole table; with an integer ``key``, read it as ``num_partitions`` parallel parts.
+    """Read a whole table; with an integer ``key``, read it as ``num_partitions`` parallel ranges.
 
-    Each part is its own query (see ``key_split_predicates``), so the read is
-    balanced without knowing the key's range in advance.
+    The key's smallest and largest value are asked for first.
     """
     if key is None:
         return spark.read.format("jdbc").options(**conn.options(dbtable=table)).load()
-    return spark.read.jdbc(conn.url, table, predicates=key_split_predicates(key, num_partitions),
+    query = f"SELECT MIN({key}) AS low, MAX({key}) AS high FROM {table}"
+    bounds = spark.read.format("jdbc").options(**conn.options(query=query)).load().first()
+    low, high = (int(bound or 0) for bound in bounds)
+    return spark.read.jdbc(conn.url, table, predicates=key_range_predicates(key, low, high, num_partitions),
                            properties=dict(conn.properties))
 
 

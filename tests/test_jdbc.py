@@ -2,30 +2,21 @@
 
 from __future__ import annotations
 
-from roadlens.sources.jdbc import Connection, key_split_predicates
+import duckdb
+import pytest
 
+from roadlens.sources.jdbc import Connection, key_range_predicates
 
-def _matching_parts(key_value, predicates):
-    """Evaluate the split predicates for one key value, as the database would."""
-    hits = []
-    for i, p in enumerate(predicates):
-        if p.endswith("IS NULL"):
-            if key_value is None:
-                hits.append(i)
-        elif key_value is not None:
-            n, k = (int(x) for x in p.removeprefix("ABS(MOD(id, ").replace(")) = ", " ").split())
-            # SQL MOD keeps the sign of the dividend.
-            rem = abs(key_value) % n * (1 if key_value >= 0 else -1)
-            if abs(rem) == k:
-                hits.append(i)
-    return hits
 
-
-def test_split_covers_each_key_exactly_once():
-    predicates = key_split_predicates("id", 8)
-    assert len(predicates) == 9
-    for value in [None, 0, 1, 7, 8, -1, -9, 2**62, -(2**62), 10**15 + 3]:
-        assert len(_matching_parts(value, predicates)) == 1, value
+@pytest.mark.parametrize("low, high, parts", [(0, 100, 8), (-9, 8, 4), (5, 5, 8), (1, 3, 64), (-(2**62), 2**62, 7), (0, 0, 1)])
+def test_ranges_cover_each_key_exactly_once(low, high, parts):
+    predicates = key_range_predicates("id", low, high, parts)
+    assert len(predicates) <= max(2, parts + 1)
+    keys = [None, 0, 1, 2, 5, 7, 8, 99, -1, -9, 2**62, -(2**62), 10**15 + 3, low, high]
+    for key in keys:
+        hits = duckdb.execute("SELECT " + " + ".join(f"coalesce(({p})::int, 0)" for p in predicates)
+                              + " FROM (SELECT $1::bigint AS id)", [key]).fetchone()[0]
+        assert hits == 1, key
 
 
 def test_connection_settings_come_from_the_caller():
