@@ -17,6 +17,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -157,19 +158,28 @@ def span_text(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
 
 
+def mask(text: str, spans: list[Span]) -> str:
+    """``text`` with each span replaced by its kind in brackets; overlapping spans leave nothing of either."""
+    pieces, at = [], 0
+    for start, kind, end in spans:
+        if start >= at:
+            pieces += text[at:start], f"[{KINDS[kind]}]"
+        at = max(at, end)
+    return "".join([*pieces, text[at:]])
+
+
 def masked(docs: DataFrame) -> DataFrame:
     """``docs`` with every span of personal data replaced by its kind in brackets, and ``n_chars`` to match."""
-    found = (personal_data(docs).where(F.size("spans") > 0).select("key", "spans").dropDuplicates(["key"]))
-    keyed = docs.withColumn("key", F.xxhash64(F.col("doc_id").cast("long"), F.coalesce("text", F.lit(""))))
-    # Cut from behind the last end, so overlapping spans leave nothing of either.
-    start = F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("at"))
-    piece = lambda done, s: F.struct(
-        F.when(s["start"] >= done["at"], F.concat(
-            done["text"], F.substring(F.col("text"), (done["at"] + 1).cast("int"), (s["start"] - done["at"]).cast("int")),
-            F.lit("["), F.get(F.array(*map(F.lit, KINDS)), s["kind"]), F.lit("]"))).otherwise(done["text"]).alias("text"),
-        F.greatest(done["at"], s["end"]).alias("at"))
-    clean = F.aggregate("spans", start, piece, lambda done: F.concat(
-        done["text"], F.substring(F.col("text"), (done["at"] + 1).cast("int"), F.length("text"))))
-    text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(clean)
-    return (keyed.join(found, "key", "left").withColumn("text", text)
-            .withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns))
+    found = (personal_data(docs).where(F.size("spans") > 0)
+             .select("key", *(F.col("spans")[part].alias(f"{part}s") for part in ("start", "kind", "end")))
+             .dropDuplicates(["key"]))
+
+    @F.pandas_udf("string")
+    def clean(text: pd.Series, starts: pd.Series, kinds: pd.Series, ends: pd.Series) -> pd.Series:
+        return pd.Series([t if s is None else mask(t, list(zip(s, k, e)))
+                          for t, s, k, e in zip(text, starts, kinds, ends)], dtype=object)
+
+    rows = docs.select(F.struct("*").alias("row"), F.xxhash64(F.col("doc_id").cast("long"), F.coalesce("text", F.lit(""))).alias("key"))
+    changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return (rows.join(found, "key", "left").select("row", clean("row.text", "starts", "kinds", "ends").alias("text"))
+            .select(*(changed.get(name, F.col("row")[name]).alias(name) for name in docs.columns)))

@@ -145,8 +145,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 3) ->
 def one_of_each_group(docs: DataFrame, shingle_words: int = 3, radius: int = 3) -> DataFrame:
     """The rows of ``docs`` without near duplicates: of each group the document with the smallest id stays.
 
-    Rows repeating an id are near duplicates of each other only if their texts are; one row of an id stays.
+    One row of an id stays.  Rows without an id cannot be told apart from others and all stay.
     """
     kept = (near_duplicates(docs, shingle_words, radius).where("doc_id = component_id")
             .select(F.col("doc_id").alias("kept_id")).distinct())
-    return (docs.join(kept, docs["doc_id"] == kept["kept_id"], "left_semi").dropDuplicates(["doc_id"]))
+    return (docs.join(kept, docs["doc_id"] == kept["kept_id"], "left_semi").dropDuplicates(["doc_id"])
+            .unionByName(docs.where("doc_id is null")))

@@ -23,6 +23,7 @@ from roadlens.llm.common import saved
 
 BLOCK, ALLOW = "block", "allow"
 LABEL = "verdict="
+HOST_PARTS = 32
 TOKEN_BREAKS = r"[^\p{L}\p{N}]+"
 
 
@@ -87,10 +88,14 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], support: float = 0.002,
     # The words of the fixed rules would only restate them.
     ignored = {word for rule in rules for word in rule.replace("/", ".").split(".") if word}
     described = judged.withColumn("tokens", tokens(ignored))
-    labelled = described.where("rule is not null").select("host", "tokens", F.element_at(verdicts, F.col("rule")).alias("label"))
+    labelled = described.where("rule is not null").select(
+        "host", "tokens", F.element_at(verdicts, F.col("rule")).alias("label"),
+        F.pmod(F.xxhash64("page_id", "url"), F.lit(HOST_PARTS)).cast("int").alias("part"))
     # A host of which the fixed rules only ever block (or only allow) pages tells nothing about its other pages.
-    mixed = labelled.groupBy("host").agg(F.count_distinct("label").alias("n")).where("n > 1").select("host")
-    labelled = labelled.join(mixed, "host", "left_semi")
+    mixed = labelled.groupBy("host").agg(F.count_distinct("label").alias("n")).where("n > 1")
+    # A host may hold a third of all pages, so its pages are dealt to many tasks.
+    parts = mixed.select("host", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))).alias("part"))
+    labelled = labelled.join(parts, ["host", "part"], "left_semi")
     open_urls = described.where("rule is null and url is not null").select("url", "tokens").dropDuplicates(["url"])
     found = match_rules(open_urls, mine_rules(labelled, support, confidence))
     return (judged.join(found, "url", "left")

@@ -49,6 +49,8 @@ def test_documents(spark):
     kept = {r["doc_id"] for r in simhash.one_of_each_group(docs).collect()}
     assert kept == set(groups(codes).values())
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
+    unnamed = spark.createDataFrame([(None, "x y z", "", ""), (None, "x y z", "", ""), (1, "x y z", "", "")], SCHEMA)
+    assert sorted(r["doc_id"] or 0 for r in simhash.one_of_each_group(unnamed).collect()) == [0, 0, 1]
 
 
 def test_crowded_bands_are_split_without_losing_links(spark, monkeypatch):

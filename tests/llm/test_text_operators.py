@@ -107,6 +107,11 @@ def test_known_spans_follow_their_definition():
         assert pii.known_spans(text) == slow_spans(text), text
 
 
+def test_masks_leave_nothing_of_overlapping_spans():
+    assert pii.mask("call +1 555 0100 200 now", [(5, 3, 16), (8, 2, 20)]) == "call [phone] now"
+    assert pii.mask("é a@b.c", [(2, 0, 7)]) == "é [email]" and pii.mask("", []) == ""
+
+
 def test_contexts_reveal_unknown_identifiers(spark):
     texts = [f"Please write to me at user{i}@mail.example or leave it" for i in range(30)]
     texts += ["Please write to me at user77-at-mail now", "see table no 123456789 for more", None, ""]
@@ -115,7 +120,7 @@ def test_contexts_reveal_unknown_identifiers(spark):
     found = rows[30]["spans"]
     assert [texts[30][s["start"]:s["end"]] for s in found] == ["user77-at-mail"] and not rows[30]["known"]
     assert not rows[31]["spans"] and not rows[32]["spans"]
-    clean = {r["doc_id"]: r["text"] for r in pii.masked(documents(spark, texts).selectExpr("*", "0L AS n_chars").drop("key", "spans")).collect()}
+    clean = {r["doc_id"]: r["text"] for r in pii.masked(documents(spark, texts).selectExpr("*", "0L AS n_chars")).collect()}
     assert clean[3] == "Please write to me at [email] or leave it" and clean[30] == "Please write to me at [email] now"
     assert clean[31] == texts[31] and clean[32] is None and clean[33] == ""
 
