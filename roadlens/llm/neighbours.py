@@ -4,8 +4,10 @@ Every vector is described by its nearest pivots in order of distance.  Vectors c
 other see the pivots in nearly the same order, so the footrule distance between two orders
 (how far each pivot moved) tells good candidates.  Each slice of the index keeps an inverted
 file: for each pivot the vectors that list it, with its place.  A query adds up its footrule
-distances from the lists of its own pivots alone.  The best share of each slice is then
-ranked by the exact Euclidean distance.
+distances from the lists of its own pivots alone.  The best share of the distinct vectors of
+each slice is then ranked by the exact Euclidean distance.  Copies of a vector all have its
+footrule distance, so they are listed once and come back with it: however many there are, they take
+no other vector's place in the share.
 
 Queries and vectors are dealt to pairs of a query block and an index slice, both of bounded
 size, so neither grows with the data and copies of one vector are spread evenly.
@@ -54,11 +56,14 @@ def nearest_pivots(vectors: np.ndarray, pivots: np.ndarray, listed: int) -> np.n
 
 
 class Slice:
-    """Index rows in order of id, with the inverted file of their pivots."""
+    """Index rows in order of id, their distinct vectors, and the inverted file of the pivots of those."""
 
     def __init__(self, rows: pd.DataFrame, pivots: np.ndarray, listed: int):
         rows = rows.sort_values("vec_id", kind="stable")
-        self.ids, self.vectors = rows["vec_id"].to_numpy(), np.stack(rows["vector"])
+        vectors = np.stack(rows["vector"]) + 0.0  # turns -0.0 into 0.0, so that equal vectors have equal bytes
+        self.ids = rows["vec_id"].to_numpy()
+        self.vector_of, distinct = pd.factorize(np.array([v.tobytes() for v in vectors], dtype=object))
+        self.vectors = np.frombuffer(b"".join(distinct)).reshape(len(distinct), -1)
         orders = nearest_pivots(self.vectors, pivots, listed)
         self.listed = orders.shape[1]
         by_pivot = np.argsort(orders, axis=None, kind="stable")
@@ -69,22 +74,24 @@ class Slice:
     def search(self, query_id: int, query: np.ndarray, order: np.ndarray, k: int, share: float):
         # A pivot missing from one list counts as standing at its end.  Against two orders without a
         # common pivot, each shared one shortens the footrule distance by this much:
-        gain = np.zeros(len(self.ids), dtype=np.int64)
+        gain = np.zeros(len(self.vectors), dtype=np.int64)
         for own_place, pivot in enumerate(order):
             row, place = self.lists[pivot]
             gain[row] += 2 * (self.listed - np.maximum(place, own_place))
-        gain[self.ids == query_id] = -1
         best = np.argsort(-gain, kind="stable")[:max(10 * k, int(share * len(gain)))]
-        best = best[gain[best] >= 0]
-        distance = np.sqrt(((self.vectors[best] - query) ** 2).sum(axis=1))
-        first = np.lexsort((self.ids[best], distance))[:k]
-        return self.ids[best][first], distance[first]
+        compared, distance = np.zeros(len(gain), dtype=bool), np.zeros(len(gain))
+        compared[best] = True
+        distance[best] = np.sqrt(((self.vectors[best] - query) ** 2).sum(axis=1))
+        rows = np.flatnonzero(compared[self.vector_of] & (self.ids != query_id))
+        distance = distance[self.vector_of[rows]]
+        first = np.argsort(distance, kind="stable")[:k]
+        return self.ids[rows[first]], distance[first]
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, share: float = 0.3) -> DataFrame:
     """``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` (Euclidean distance) of the ``k`` nearest found.
 
-    Both tables have ``vec_id`` and ``embedding``.  ``share`` of the index is compared exactly.
+    Both tables have ``vec_id`` and ``embedding``.  ``share`` of the distinct vectors is compared exactly.
     """
     index, asked = saved(usable(vectors)), usable(queries).dropDuplicates(["vec_id"])
     pivots = choose_pivots(index)

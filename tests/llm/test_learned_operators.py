@@ -108,3 +108,16 @@ def test_neighbours(spark, monkeypatch, copies):
         assert len(found) == 10 and all(s == pytest.approx(distance[j], abs=1e-12) for j, s in found)
     assert hits >= 90
     assert neighbours.nearest_neighbours(df.limit(0), df.limit(0)).count() == 0
+
+
+def test_copies_take_no_neighbours_place(spark):
+    rng = np.random.default_rng(6)
+    vectors = rng.normal(size=(1500, 16))
+    vectors[1000:] = vectors[1000]
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    distances = np.sqrt(((vectors[:1000, None] - vectors[None]) ** 2).sum(axis=2))
+    np.fill_diagonal(distances, np.inf)
+    near_copies = np.argsort(distances[:, 1000])[20:60].tolist()
+    found = neighbours.nearest_neighbours(df, df.where(df["vec_id"].isin(near_copies))).collect()
+    true = {(i, j) for i in near_copies for j in np.argsort(distances[i], kind="stable")[:10].tolist()}
+    assert len(found) == len(true) and len(true & {(r["query_id"], r["vec_id"]) for r in found}) >= 0.97 * len(true)
