@@ -3,7 +3,9 @@
 A fixed rule names a host and the beginning of a path.  It fits the host and all its
 subdomains, and the longest fitting rule decides.  URLs that a rule judged are labelled
 examples: FP-growth finds the combinations of URL tokens that go with a verdict, and
-combinations with enough support and confidence become association rules.  An inverted
+combinations with enough support and confidence become association rules, if the URLs
+behind them are of several hosts: a fixed rule that blocks one folder of a host says nothing
+about the other pages of that host.  An inverted
 index from tokens to rules finds the rules whose tokens a URL has.  The most confident decides,
 and a URL that none matches is allowed.
 
@@ -23,7 +25,6 @@ from roadlens.llm.common import saved
 
 BLOCK, ALLOW = "block", "allow"
 LABEL = "verdict="
-HOST_PARTS = 32
 TOKEN_BREAKS = r"[^\p{L}\p{N}]+"
 
 
@@ -68,11 +69,25 @@ def mine_rules(labelled: DataFrame, support: float = 0.002, confidence: float =
                  .withColumn("rule_id", F.xxhash64("antecedent", "label")))
 
 
+def inverted(rules: DataFrame) -> DataFrame:
+    """A row for each token of each rule, with the number of tokens ``needed``."""
+    return rules.select("rule_id", "label", "confidence", F.size("antecedent").alias("needed"),
+                        F.explode("antecedent").alias("token"))
+
+
+def of_several_hosts(rules: DataFrame, labelled: DataFrame) -> DataFrame:
+    """The ``rules`` that ``labelled`` URLs (``host``, ``tokens``, ``label``) of at least two hosts support."""
+    # Numbers are no tokens, so the many pages of a host have few different sets of tokens.
+    kinds = labelled.select("host", "tokens", "label").distinct()
+    support = (kinds.select("*", F.explode("tokens").alias("token")).join(inverted(rules), ["token", "label"])
+               .groupBy("host", "tokens", "rule_id", "needed").agg(F.count(F.lit(1)).alias("n")).where("n = needed")
+               .groupBy("rule_id").agg(F.min("host").alias("first"), F.max("host").alias("last")))
+    return rules.join(support.where("first < last"), "rule_id", "left_semi")
+
+
 def match_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     """``url`` and ``label`` of the most confident rule whose tokens the URL all has; other URLs are left out."""
-    index = rules.select("rule_id", "label", "confidence", F.size("antecedent").alias("needed"),
-                         F.explode("antecedent").alias("token"))
-    met = (urls.select("url", F.explode("tokens").alias("token")).join(index, "token")
+    met = (urls.select("url", F.explode("tokens").alias("token")).join(inverted(rules), "token")
            .groupBy("url", "rule_id", "label", "confidence", "needed").agg(F.count(F.lit(1)).alias("n"))
            .where("n = needed"))
     # Among equally confident rules the longer one, then a block, decides.
@@ -89,15 +104,10 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], support: float = 0.002,
     ignored = {word for rule in rules for word in rule.replace("/", ".").split(".") if word}
     described = judged.withColumn("tokens", tokens(ignored))
     labelled = described.where("rule is not null").select(
-        "host", "tokens", F.element_at(verdicts, F.col("rule")).alias("label"),
-        F.pmod(F.xxhash64("page_id", "url"), F.lit(HOST_PARTS)).cast("int").alias("part"))
-    # A host of which the fixed rules only ever block (or only allow) pages tells nothing about its other pages.
-    mixed = labelled.groupBy("host").agg(F.count_distinct("label").alias("n")).where("n > 1")
-    # A host may hold a third of all pages, so its pages are dealt to many tasks.
-    parts = mixed.select("host", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))).alias("part"))
-    labelled = labelled.join(parts, ["host", "part"], "left_semi")
+        "host", "tokens", F.element_at(verdicts, F.col("rule")).alias("label"))
     open_urls = described.where("rule is null and url is not null").select("url", "tokens").dropDuplicates(["url"])
-    found = match_rules(open_urls, mine_rules(labelled, support, confidence))
+    learned = of_several_hosts(mine_rules(labelled, support, confidence), labelled)
+    found = match_rules(open_urls, learned)
     return (judged.join(found, "url", "left")
             .select("page_id", "host", "path", "rule",
                     F.coalesce(F.element_at(verdicts, F.col("rule")), "label", F.lit(ALLOW)).alias("verdict")))

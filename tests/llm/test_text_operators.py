@@ -138,11 +138,20 @@ def test_urls(spark):
     assert got[2] == ("b.net", "/", "net/", "block") and got[3][2:] == ("net/", "block")
     assert got[4] == ("b.net", "", None, "allow") and got[5] == got[6] == ("", "", None, "allow")
     assert got[7] == ("a.org", "/fr/1", "org/fr/", "allow")
-    assert got[91][3] == "allow"
+    assert got[90][3] == got[91][3] == "allow"
     assert urls.judge_urls(df, rules).count() == len(pages)
     assert urls.judge_urls(df.limit(0), rules).count() == 0
 
 
+def test_words_of_several_blocked_hosts_block_others(spark):
+    names = [f"http://pills.{shop}.net/{i}" for shop in ("one", "two") for i in range(20)]
+    names += [f"http://lone.three.net/{i}" for i in range(20)]
+    names += ["http://pills.four.com/1", "http://lone.four.com/1", "http://three.com/1", "http://books.com/1"]
+    df = spark.createDataFrame(list(enumerate(names)), "page_id long, url string")
+    got = {r["page_id"]: r["verdict"] for r in urls.judge_urls(df, {"net/": "block"}).collect()}
+    assert [got[i] for i in range(60, 64)] == ["block", "allow", "allow", "allow"]
+
+
 def test_association_rules_match_all_their_tokens(spark):
     rows = [(["cheap", "pills"], "block"), (["cheap", "flights"], "allow"), (["red", "pills"], "allow")] * 20
     rules = urls.mine_rules(spark.createDataFrame(rows, "tokens array<string>, label string"), 0.05, 0.9)
