@@ -3,7 +3,9 @@
 A text becomes a vector of hashed letter pairs and triples, weighted by TF-IDF and
 normalised.  Each language has several centroids, found by clustering a bounded sample of its
 documents by cosine.  A text gets the language of its nearest centroid.  ``accepted`` is
-false when even that one is too far away.
+false when even that one is farther away than texts of its language are.  Short texts are farther
+from every centroid than long ones, so each language has a limit for each length, learned from
+the beginnings of its own documents.
 
 Case and everything but letters are ignored.  Texts that are null or have no letter get the
 language ``und``, score 0, and are not accepted.  Equally near centroids go to the first language in
@@ -26,6 +28,9 @@ from roadlens.llm.common import texts
 
 FEATURES = 2048
 SHIFT = np.uint64(53)
+LENGTHS = 2 ** np.arange(4, 13)
+RARE = 0.01
+SLACK = 0.8
 FIRST, SECOND, THIRD = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9))
 
 
@@ -35,11 +40,14 @@ def letters() -> np.ndarray:
     return np.array([ord(c.lower()[0]) if (c := chr(i)).isalpha() else 0 for i in range(0x110000)], dtype=np.uint64)
 
 
-def counts(text: str) -> np.ndarray:
-    """How often each hashed letter pair and triple occurs; words count with the gaps around them."""
+def counts(text: str, length: int | None = None) -> np.ndarray:
+    """How often each hashed letter pair and triple occurs; words count with the gaps around them.
+
+    Only the first ``length`` letters and gaps count, if given.
+    """
     points = np.frombuffer(f" {text} ".encode("utf-32-le", "surrogatepass"), dtype="<u4")
     folded = letters()[points]
-    folded = folded[(folded != 0) | (np.roll(folded, 1) != 0)]  # one gap between words
+    folded = folded[(folded != 0) | (np.roll(folded, 1) != 0)][:length]  # one gap between words
     if not folded.any():
         return np.zeros(FEATURES)
     pairs = folded[:-1] * FIRST + folded[1:] * SECOND
@@ -48,11 +56,29 @@ def counts(text: str) -> np.ndarray:
     return np.bincount((both >> SHIFT).astype(np.int64), minlength=FEATURES).astype(float)
 
 
-def vector(text: str, idf: np.ndarray) -> np.ndarray:
-    weighted = np.log1p(counts(text)) * idf
+def vector(counted: np.ndarray, idf: np.ndarray) -> np.ndarray:
+    weighted = np.log1p(counted) * idf
     return weighted / (np.linalg.norm(weighted) or 1.0)
 
 
+def length_class(counted: np.ndarray) -> int:
+    """How many of ``LENGTHS`` a text reaches; ``n`` letters and gaps have ``2 * n - 3`` pairs and triples."""
+    return int(np.searchsorted(2 * LENGTHS - 3, counted.sum(), side="right"))
+
+
+def similarity_limits(found: list[str], centres: np.ndarray, idf: np.ndarray) -> np.ndarray:
+    """For each length class the cosine that texts of the language with these centroids hardly ever fall below.
+
+    Texts too short for the first length have no limit.  Lengths that no document reaches get the limit before them.
+    """
+    limits = [0.0]
+    for reached, length in enumerate(LENGTHS, 1):
+        begun = [c for c in (counts(text, length) for text in found) if length_class(c) >= reached]
+        near = [(centres @ vector(c, idf)).max() for c in begun]
+        limits.append(SLACK * float(np.quantile(near, RARE)) if near else limits[-1])
+    return np.array(limits)
+
+
 def document_frequencies(docs: DataFrame) -> np.ndarray:
     """In how many documents each feature occurs; the last number counts the documents."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,10 +109,10 @@ def cluster(vectors: np.ndarray, clusters: int, rounds: int = 10) -> np.ndarray:
 
 
 class Languages:
-    """What was learned: a name for each centroid, the centroids, and the feature weights."""
+    """What was learned: for each centroid its name and limits, the centroids, and the feature weights."""
 
-    def __init__(self, names: list[str], centroids: np.ndarray, idf: np.ndarray):
-        self.names, self.centroids, self.idf = names, centroids, idf
+    def __init__(self, names: list[str], centroids: np.ndarray, limits: np.ndarray, idf: np.ndarray):
+        self.names, self.centroids, self.limits, self.idf = names, centroids, limits, idf
 
 
 def learn_languages(docs: DataFrame, sample_per_language: int = 400, clusters: int = 4) -> Languages:
@@ -96,33 +122,37 @@ def learn_languages(docs: DataFrame, sample_per_language: int = 400, clusters: i
     idf = np.log((1 + frequencies[-1]) / (1 + frequencies[:-1])) + 1
     sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
     if not sizes:
-        return Languages([], np.zeros((0, FEATURES)), idf)
+        return Languages([], np.zeros((0, FEATURES)), np.zeros((0, len(LENGTHS) + 1)), idf)
     share: Column = F.element_at(F.create_map(*(F.lit(x) for lang, n in sizes.items()
                                                 for x in (lang, min(1.0, sample_per_language / n)))), F.col("lang"))
     sample = known.where(F.pmod(F.xxhash64(F.lit("language"), "doc_id"), F.lit(1 << 20)) < share * (1 << 20))
 
     def centroids(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["doc_id", "text"])
-        found = np.stack([vector(text, idf) for text in rows["text"]])
+        found = np.stack([vector(counts(text), idf) for text in rows["text"]])
         found = found[found.any(axis=1)]
         centres = cluster(found, clusters) if len(found) else found
-        return pd.DataFrame({"lang": rows["lang"].iloc[0], "centroid": list(centres)})
+        limits = similarity_limits(list(rows["text"]), centres, idf) if len(centres) else []
+        return pd.DataFrame({"lang": rows["lang"].iloc[0], "centroid": list(centres), "limits": [limits] * len(centres)})
 
-    found = sample.groupBy("lang").applyInPandas(centroids, "lang string, centroid array<double>").collect()
-    found = sorted((r["lang"], r["centroid"]) for r in found)
-    return Languages([lang for lang, _ in found], np.array([c for _, c in found]).reshape(-1, FEATURES), idf)
+    schema = "lang string, centroid array<double>, limits array<double>"
+    found = sorted(tuple(r) for r in sample.groupBy("lang").applyInPandas(centroids, schema).collect())
+    return Languages([lang for lang, _, _ in found], np.array([c for _, c, _ in found]).reshape(-1, FEATURES),
+                     np.array([x for _, _, x in found]).reshape(-1, len(LENGTHS) + 1), idf)
 
 
 def nearest(known: Languages, found: list[str | None], least_similarity: float) -> tuple[np.ndarray, ...]:
     """For each text the language, the cosine to its nearest centroid, and whether that is near enough."""
-    best, scores = np.full(len(found), -1), np.zeros(len(found))
+    best, scores, limits = np.full(len(found), -1), np.zeros(len(found)), np.full(len(found), least_similarity)
     for i, text in enumerate(found):
-        own = vector(text or "", known.idf)
+        counted = counts(text or "")
+        own = vector(counted, known.idf)
         if own.any() and known.names:
             near = known.centroids @ own
             best[i] = near.argmax()
             scores[i] = min(1.0, max(0.0, near[best[i]]))
-    return np.array([*known.names, "und"], dtype=object)[best], scores, (best >= 0) & (scores >= least_similarity)
+            limits[i] = max(least_similarity, known.limits[best[i], length_class(counted)])
+    return np.array([*known.names, "und"], dtype=object)[best], scores, (best >= 0) & (scores >= limits)
 
 
 def identify_language(docs: DataFrame, languages: Languages, least_similarity: float = 0.05) -> DataFrame:

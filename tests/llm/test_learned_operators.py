@@ -86,6 +86,16 @@ def test_language(spark):
     assert {r["lang_pred"] for r in language.identify_language(docs, nothing).collect()} == {"und"}
 
 
+def test_unlearned_languages_are_rejected(spark):
+    random.seed(8)
+    finnish = "talo ja vesi joka ajatella kanssa tuoda pieni aamu kautta ikkuna koulu hyvin kaikki"
+    rows = [(prose(words, random.randint(30, 200)), lang) for words, lang in ((ENGLISH, "en"), (GERMAN, "de")) for _ in range(200)]
+    known = language.learn_languages(documents(spark, rows))
+    clean = [prose(words, n) for words in (ENGLISH, GERMAN) for n in (1, 2, 3, 5, 10, 30, 100, 1000) for _ in range(5)]
+    asked = documents(spark, [(text, None) for text in [*clean, *(prose(finnish, n) for n in (20, 50, 200, 1000))]])
+    assert {r["doc_id"] for r in language.in_known_languages(asked, known).collect()} == set(range(len(clean)))
+
+
 @pytest.mark.parametrize("copies", [0, 300])
 def test_neighbours(spark, monkeypatch, copies):
     monkeypatch.setattr(neighbours, "SLICE_ROWS", 400)
