@@ -54,13 +54,14 @@ def simhash(text: bytes, shingle_words: int = 3) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """``doc_id`` and ``code``, the fingerprint as a signed 64-bit number."""
+    """``doc_id``, ``text_key`` (a hash of the text) and ``code``, the fingerprint as a signed 64-bit number."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             codes = np.array([simhash(text, shingle_words) for text in batch["text"].to_pylist()], dtype=np.uint64)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(codes.view(np.int64))], names=["doc_id", "code"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["text_key"], pa.array(codes.view(np.int64))],
+                                             names=["doc_id", "text_key", "code"])
 
-    return utf8_texts(docs).mapInArrow(run, "doc_id long, code long")
+    return utf8_texts(docs, F.xxhash64(docs["text"]).alias("text_key")).mapInArrow(run, "doc_id long, text_key long, code long")
 
 
 def near_links(codes: DataFrame, radius: int = 3) -> DataFrame:
@@ -131,23 +132,37 @@ def _root(group: np.ndarray, i: int) -> int:
     return int(i)
 
 
+def grouped(codes: DataFrame, radius: int) -> DataFrame:
+    """``code`` and ``group`` (the smallest code reachable over near links) of every distinct code."""
+    distinct = saved(codes.select("code").distinct())
+    found = connected_components(near_links(distinct.select(F.col("code").alias("node"), "code"), radius))
+    return (distinct.join(found.withColumnRenamed("node", "code"), "code", "left")
+            .select("code", F.coalesce("component", "code").alias("group")))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 3) -> DataFrame:
-    """``doc_id``, ``fingerprint`` (hex) and ``component_id``, the smallest id reachable over near links."""
+    """``doc_id``, ``fingerprint`` (hex) and ``component_id``, the smallest id reachable over near links.
+
+    Only groups without any id have no ``component_id``.
+    """
     codes = saved(fingerprints(docs, shingle_words))
-    distinct = saved(codes.groupBy("code").agg(F.min("doc_id").alias("node")))
-    found = connected_components(near_links(distinct.where("node is not null"), radius))
-    components = (distinct.join(found, "node", "left")
-                  .select("code", F.coalesce("component", "node").alias("component_id")))
-    return (codes.join(components, "code")
+    groups = saved(grouped(codes, radius))
+    lowest = codes.groupBy("code").agg(F.min("doc_id").alias("doc_id"))
+    ids = groups.join(lowest, "code").groupBy("group").agg(F.min("doc_id").alias("component_id"))
+    return (codes.join(groups.join(ids, "group"), "code")
             .select("doc_id", F.lower(F.lpad(F.hex("code"), 16, "0")).alias("fingerprint"), "component_id"))
 
 
 def one_of_each_group(docs: DataFrame, shingle_words: int = 3, radius: int = 3) -> DataFrame:
     """The rows of ``docs`` without near duplicates: of each group the document with the smallest id stays.
 
-    One row of an id stays.  Rows without an id cannot be told apart from others and all stay.
+    Texts that share an id but are not alike are documents of their own.  Rows without an id cannot be
+    told apart from others and all stay.
     """
-    kept = (near_duplicates(docs, shingle_words, radius).where("doc_id = component_id")
-            .select(F.col("doc_id").alias("kept_id")).distinct())
-    return (docs.join(kept, docs["doc_id"] == kept["kept_id"], "left_semi").dropDuplicates(["doc_id"])
+    codes = saved(fingerprints(docs, shingle_words))
+    lowest = codes.where("doc_id is not null").groupBy("code").agg(F.min(F.struct("doc_id", "text_key")).alias("row"))
+    kept = (grouped(codes, radius).join(lowest, "code").groupBy("group").agg(F.min("row").alias("row"))
+            .select(F.col("row.doc_id").alias("kept_id"), F.col("row.text_key").alias("kept_key")))
+    same = (docs["doc_id"] == kept["kept_id"]) & (F.xxhash64(docs["text"]) == kept["kept_key"])
+    return (docs.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text"])
             .unionByName(docs.where("doc_id is null")))

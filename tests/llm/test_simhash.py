@@ -53,6 +53,24 @@ def test_documents(spark):
     assert sorted(r["doc_id"] or 0 for r in simhash.one_of_each_group(unnamed).collect()) == [0, 0, 1]
 
 
+def test_documents_without_an_id_link_others(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "simhash", lambda text, shingle_words: int(text or b"0", 2))
+    rows = [(5, "0"), (None, "111"), (3, "111111"), (None, "1" * 20), (None, "1" * 21), (9, "1" * 40)]
+    docs = spark.createDataFrame([(i, t, "", "") for i, t in rows], SCHEMA)
+    got = {int(r["fingerprint"], 16).bit_count(): r["component_id"] for r in simhash.near_duplicates(docs).collect()}
+    assert got == {0: 3, 3: 3, 6: 3, 20: None, 21: None, 40: 9}
+
+
+def test_different_texts_of_one_id_all_stay(spark):
+    random.seed(8)
+    texts = [" ".join(random.choices([f"w{i}" for i in range(40)], k=200)) for _ in range(3)]
+    rows = [(1, texts[0]), (1, texts[1]), (1, texts[1]), (2, texts[1]), (2, texts[2]), (3, texts[0])]
+    docs = spark.createDataFrame([(i, t, "", "") for i, t in rows], SCHEMA)
+    kept = simhash.one_of_each_group(docs)
+    assert kept.columns == docs.columns
+    assert sorted((r["doc_id"], texts.index(r["text"])) for r in kept.collect()) == [(1, 0), (1, 1), (2, 2)]
+
+
 def test_crowded_bands_are_split_without_losing_links(spark, monkeypatch):
     monkeypatch.setattr(simhash, "TILE_ROWS", 8)
     random.seed(6)
