@@ -56,7 +56,7 @@ class WordIds(dict):
         if len(self) >= CACHED_WORDS:
             self.clear()
         bare = word.rstrip(".,")
-        if bare != word and bare[-1:].isalpha():  # letters and the marks after them are tokenized apart
+        if bare != word and bare[-1:].lower()[-1:].isalpha():  # letters and the marks after them are tokenized apart
             self[word] = packed = self[bare] + self[word[len(bare):]]
         elif word.isascii() and word != word.lower():
             self[word] = packed = self[word.lower()]

@@ -7,7 +7,20 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlens.llm import byte_bpe, language, neighbours, packing, pii, quality, simhash, toxicity, urls, winnowing
+from roadlens.llm import (
+    byte_bpe,
+    infilling,
+    language,
+    neighbours,
+    packing,
+    pii,
+    quality,
+    simhash,
+    toxicity,
+    urls,
+    windows,
+    winnowing,
+)
 from roadlens.llm.common import is_held_out, read_table, tokenizer_file
 
 
@@ -87,3 +100,17 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", *(count(i).alias(f"n_{kind}") for i, kind in enumerate(pii.KINDS)),
                         F.sha2(pii.span_text(F.col("known")), 256).alias("base_sha256"),
                         pii.span_text(F.col("spans")).alias("spans"))
+
+
+def filled_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each part of each document goes when all fill windows of 4096 tokens without padding."""
+    tokenizer = Path(tokenizer_file("word_bpe_49k.json")).read_text(encoding="utf-8")
+    pieces = windows.window_pieces(read_table(spark, data_dir, "documents"), tokenizer, capacity=4096, end_id=2)
+    return windows.fill_windows(pieces, capacity=4096).drop("ids")
+
+
+def infilling_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of the documents with their middles moved to the end, and of the texts rebuilt from them."""
+    moved = infilling.fill_in_middle(read_table(spark, data_dir, "documents"), seed=7)
+    return moved.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                        F.sha2(infilling.restored_text(), 256).alias("restored_sha256"))
