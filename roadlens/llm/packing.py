@@ -22,6 +22,7 @@ empty result.
 
 from __future__ import annotations
 
+import string
 import struct
 import zlib
 from collections.abc import Iterator
@@ -51,15 +52,16 @@ class WordIds(dict):
     def __init__(self, tokenizer_json: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.vocabulary_size = max(self.tokenizer.get_vocab().values()) + 1
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= CACHED_WORDS:
             self.clear()
-        bare = word.rstrip(".,")
+        bare = word.rstrip(string.punctuation)
         if bare != word and bare[-1:].lower()[-1:].isalpha():  # letters and the marks after them are tokenized apart
             self[word] = packed = self[bare] + self[word[len(bare):]]
-        elif word.isascii() and word != word.lower():
-            self[word] = packed = self[word.lower()]
+        elif (lower := lower_case(word)) != word:
+            self[word] = packed = self[lower]
         else:
             ids = self.tokenizer.encode(word, add_special_tokens=False).ids
             self[word] = packed = struct.pack(f"<{len(ids)}I", *ids)
@@ -70,6 +72,11 @@ class WordIds(dict):
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
+def lower_case(word: str) -> str:
+    """``word`` in lower case if each of its letters has one lower-case letter, whatever stands beside it."""
+    return word.lower() if word.isascii() or max(word) < "\u0130" else word
+
+
 @lru_cache(maxsize=1)
 def word_ids(tokenizer_json: str) -> WordIds:
     """Kept between the tasks of a Python worker."""

@@ -40,17 +40,20 @@ PIECE = {"doc_id": pa.int64(), "start": pa.int64(), "length": pa.int64(), "ids_c
 PLACED = {"doc_id": pa.int64(), "start": pa.int64(), "length": pa.int64(), "ids_crc32": pa.int64(),
           "doc_tokens": pa.int64(), "sequence_id": pa.int64(), "offset": pa.int64(), "ids": pa.binary()}
 TOKEN_BYTES = 4
+SHORT_IDS = 1 << 16
 
 
 def window_pieces(docs: DataFrame, tokenizer_json: str, capacity: int = 4096, end_id: int = 2) -> DataFrame:
     """The tokens of each document, end token included, in pieces of at most ``capacity``.
 
-    ``ids`` holds little-endian 32-bit ids, ``rank`` counts the pieces of one length inside a partition.
+    ``ids`` holds little-endian ids, of 16 bits if all of the vocabulary fits in them, else of 32.  ``rank``
+    counts the pieces of one length inside a partition.
     """
     end = end_id.to_bytes(TOKEN_BYTES, "little")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, part = word_ids(tokenizer_json), TaskContext.get().partitionId()
+        stored = np.dtype("<u2" if words.vocabulary_size <= SHORT_IDS else "<u4")
         seen = [0] * (capacity + 1)
         for batch in batches:
             rows = []
@@ -60,7 +63,7 @@ def window_pieces(docs: DataFrame, tokenizer_json: str, capacity: int = 4096, en
                     own = ids[at:at + capacity * TOKEN_BYTES]
                     length = len(own) // TOKEN_BYTES
                     rows.append((doc_id, at // TOKEN_BYTES, length, zlib.crc32(own), len(ids) // TOKEN_BYTES,
-                                 own, part, seen[length]))
+                                 np.frombuffer(own, "<u4").astype(stored).tobytes(), part, seen[length]))
                     seen[length] += 1
             yield to_batch(rows, PIECE)
 
@@ -234,11 +237,16 @@ class Places:
             done += taken
 
 
+def widened(ids: bytes, length: int) -> bytes:
+    """``length`` ids of 16 or 32 bits as ids of 32 bits."""
+    return np.frombuffer(ids, f"<u{len(ids) // length}").astype("<u4").tobytes()
+
+
 def fill_windows(pieces: DataFrame, capacity: int = 4096, keep_ids: bool = False) -> DataFrame:
     """Place the pieces of ``window_pieces``: every sequence is full, or its size is a power of two.
 
     Returns ``doc_id``, ``start``, ``length``, ``ids_crc32``, ``doc_tokens``, ``sequence_id``, ``offset`` and
-    ``ids`` (null unless ``keep_ids``).
+    ``ids`` (little-endian, 32 bits; null unless ``keep_ids``).
     """
     pieces = saved(pieces)
     counts = pieces.groupBy("part", "length").agg(F.count(F.lit(1)).alias("n"))
@@ -254,12 +262,15 @@ def fill_windows(pieces: DataFrame, capacity: int = 4096, keep_ids: bool = False
             lengths, ranks = (batch[name].to_numpy() for name in ("length", "rank"))
             sequences, offsets, tape = places.of_pieces(lengths, ranks)
             whole = pa.array(tape < 0)
-            ids = batch["ids"] if keep_ids else pa.nulls(len(batch), pa.binary())
+            ids = pa.nulls(len(batch), pa.binary())
+            if keep_ids:
+                ids = pa.array(map(widened, batch["ids"].to_pylist(), lengths.tolist()), pa.binary())
             columns = [*(batch[name] for name in list(PLACED)[:5]), pa.array(sequences), pa.array(offsets), ids]
             yield pa.RecordBatch.from_arrays(columns, names=list(PLACED)).filter(whole)
             rows = []
             for i in np.flatnonzero(tape >= 0).tolist():
                 doc_id, start, doc_tokens, own = (batch[n][i].as_py() for n in ("doc_id", "start", "doc_tokens", "ids"))
+                own = widened(own, int(lengths[i]))
                 for done, taken, sequence, offset in places.of_cut_piece(int(tape[i]), int(lengths[i])):
                     part = own[done * TOKEN_BYTES:(done + taken) * TOKEN_BYTES]
                     rows.append((doc_id, start + done, taken, zlib.crc32(part), doc_tokens, sequence, offset,
