@@ -15,6 +15,7 @@ Run one from the command line with ``python -m roadlens <job> <data_dir>``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadlens.operators.quality import (
     QualityGateError,
@@ -22,12 +23,19 @@ from roadlens.operators.quality import (
     primary_key_check,
     verdict,
 )
-from roadlens.plans import analytics, marts, pipelines, profiles, star
+from roadlens.plans import analytics, incremental, marts, pipelines, profiles, star
 from roadlens.session import new_run_id, workdir
 from roadlens.sources.files import copy_table
+from roadlens.sources.parts import Update
 from roadlens.sources.readers import DataDir
+from roadlens.sources.schemas import CRASH_FACTORS_SCHEMA
 from roadlens.sources.versioned import read_current
-from roadlens.streaming.marts import mart_target, start_daily_trend_stream, start_mart_streams
+from roadlens.streaming.marts import (
+    mart_target,
+    start_corrected_marts_stream,
+    start_daily_trend_stream,
+    start_mart_streams,
+)
 
 
 def _feed_path(data_dir: str) -> str:
@@ -454,6 +462,54 @@ def warehouse_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return pipelines.warehouse_snapshot(spark, _warehouse_tables(d), target)
 
 
+# --- incremental loads -------------------------------------------------------
+
+def warehouse_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the feed's reports to the loaded warehouse; its crash table afterwards.
+
+    The warehouse snapshot is copied into the work area first, so a rerun starts from the same state.
+    """
+    d = DataDir(spark, data_dir)
+    target = f"{_job_dir(spark, 'warehouse_incremental_load')}/warehouse"
+    incremental.seed_warehouse(spark, target, d.calendar_dim(), d.road_dim(), d.crash_fact())
+    return incremental.load_new_reports(spark, d.crash_reports(), target, load="crash_reports")
+
+
+# Reports received from this moment on form the second of two loads.
+SECOND_LOAD_FROM = "2025-12-01 00:00:00 UTC"
+
+
+def _two_loads(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    raw, later = _raw(spark, data_dir), F.col("received_at") >= F.lit(SECOND_LOAD_FROM).cast("timestamp")
+    return raw.where(~later), raw.where(later)
+
+
+def warehouse_monthly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the warehouse from earlier reports, apply the latest ones, and tell which crash months they changed."""
+    target = f"{_run_dir(spark, 'warehouse_monthly_refresh')}/warehouse"
+    first, second = _two_loads(spark, data_dir)
+    incremental.apply_reports(spark, first, target, "first")
+    before = incremental.crash_months(spark, target)
+    changes = incremental.apply_reports(spark, second, target, "second")
+    return incremental.refresh_report(spark, before, incremental.crash_months(spark, target), changes)
+
+
+def mart_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the contributing-factor mart that the latest reports changed, with their new figures."""
+    target = f"{_run_dir(spark, 'mart_change_feed')}/warehouse"
+    for number, reports in enumerate(_two_loads(spark, data_dir)):
+        incremental.apply_reports(spark, reports, target, str(number))
+    return Update(spark, target).read("factor_changes", incremental.FACTOR_CHANGES_SCHEMA)
+
+
+def corrected_marts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The contributing-factor mart kept current by a stream in which corrections replace earlier reports."""
+    base = _run_dir(spark, "corrected_marts_stream")
+    _run_streams([start_corrected_marts_stream(spark, _feed_path(data_dir), f"{base}/warehouse", f"{base}/checkpoint",
+                                               available_now=True)])
+    return Update(spark, f"{base}/warehouse").read("crash_factors", CRASH_FACTORS_SCHEMA)
+
+
 # --- streams ---------------------------------------------------------------
 
 def _run_streams(queries) -> None:

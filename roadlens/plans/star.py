@@ -111,6 +111,13 @@ def dimensions(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return calendar_from_days(days), roadway_dimension(summary)
 
 
+def fact_values() -> dict[str, Column]:
+    """The fact's columns, without its two ids, over ``accepted_rows``; injury counts are rounded, halves away from zero."""
+    return {"crash_date": F.col("crash_day"), "crash_hour": F.col("crash_hour"),
+            **{c: F.col(c) for c in (*CRASH_TEXT_ATTRS, "num_units", "most_severe_injury")},
+            **{c: whole_number(c) for c in INJURY_COLS}}
+
+
 def crash_fact(raw: DataFrame, roadway: DataFrame | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per accepted raw row with ids 1..N, its date and its roadway id.
 
@@ -126,13 +133,8 @@ def crash_fact(raw: DataFrame, roadway: DataFrame | None = None, keep: tuple[str
     joined = numbered.join(checked_broadcast(lookup), ROAD_ATTRS_RAW, "inner")
     cols = {
         "id": F.col("id").cast("long"),
-        "crash_date": F.col("crash_day"),
         "road_id": F.col("road_id").cast("long"),
-        "crash_hour": F.col("crash_hour"),
-        **{c: F.col(c) for c in CRASH_TEXT_ATTRS},
-        "num_units": F.col("num_units"),
-        "most_severe_injury": F.col("most_severe_injury"),
-        **{c: whole_number(c) for c in INJURY_COLS},
+        **fact_values(),
     }
     first, *others = CRASH_FACT_COLUMNS
     return joined.select(cols[first].alias(first), *keep, *[cols[c].alias(c) for c in others])

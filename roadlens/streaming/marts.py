@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from roadlens.operators.quality import Rule, evaluate_rules, load_rules
+from roadlens.plans.incremental import apply_reports
 from roadlens.plans.marts import crash_factors_aggregate, crash_time_aggregate
 from roadlens.plans.star import accepted_crashes, with_crash_time
 from roadlens.sources.readers import CSV_OPTIONS, cast_by_name
@@ -133,3 +134,22 @@ def start_daily_trend_stream(spark: SparkSession, source_dir: str, target: str,
         F.count(F.lit(1)).alias("count"))
     return _start(daily, mart_target(target, "daily_trend"), "daily_trend",
                   f"{checkpoint_dir}/daily_trend", available_now, interval)
+
+
+def start_corrected_marts_stream(spark: SparkSession, source_dir: str, target: str, checkpoint_dir: str,
+                                 file_glob: str | None = None, available_now: bool = False,
+                                 interval: str = DEFAULT_INTERVAL, max_files_per_trigger: int | None = None,
+                                 fmt: str = "parquet") -> StreamingQuery:
+    """Keep crash table and marts current while reports arrive, each crash counting by its latest report.
+
+    A micro-batch is one load of ``apply_reports``: what its reports replace is taken out of the
+    marts, and all tables are published together with the batch's id in the ledger.  A batch that runs again
+    after a stop is found there and changes nothing.  Reports may arrive in any order and at any age.
+    """
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        apply_reports(batch.sparkSession, batch, target, f"batch {batch_id}")
+
+    writer = (feed_stream(spark, source_dir, file_glob, max_files_per_trigger, fmt).writeStream
+              .foreachBatch(apply).option("checkpointLocation", checkpoint_dir))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
+    return writer.start()

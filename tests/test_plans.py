@@ -13,7 +13,8 @@ from roadlens import jobs
 WRITING = {"crash_report_ingest", "crash_rejects", "mart_csv_export", "validation_history",
            "rule_suite_build", "warehouse_refresh", "mart_refresh", "full_refresh_load",
            "warehouse_snapshot", "mart_refresh_stream", "factor_mart_stream", "daily_trend_stream",
-           "mart_reconciliation"}
+           "mart_reconciliation", "warehouse_incremental_load", "warehouse_monthly_refresh", "mart_change_feed",
+           "corrected_marts_stream"}
 READ_ONLY = sorted(set(jobs.JOBS) - WRITING)
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas", "FlatMapGroupsInPandas")
 
