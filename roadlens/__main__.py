@@ -10,11 +10,11 @@ import argparse
 import sys
 
 from roadlens import jobs, pipelines_cli
+from roadlens.operators.quality import QualityGateError
 from roadlens.session import build_session
 
-
-# Jobs that report on a quality gate instead of raising, and the column that tells its outcome.
-GATED_JOBS = {"quality_gate": "passed", "warehouse_refresh": "success", "mart_refresh": "success"}
+# Jobs that publish only what passes a quality gate, and raise its error if asked to.
+GATED_JOBS = ("warehouse_refresh", "mart_refresh", "clean_warehouse_release")
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -28,9 +28,16 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(f"roadlens-{args.job}", master=args.master)
     if args.job in pipelines_cli.COMMANDS:
         return pipelines_cli.COMMANDS[args.job](spark, args.data_dir, rest)
-    result = jobs.JOBS[args.job](spark, args.data_dir)
+    job = jobs.JOBS[args.job]
+    try:
+        result = job(spark, args.data_dir, strict=True) if args.job in GATED_JOBS else job(spark, args.data_dir)
+    except QualityGateError as failed:
+        pipelines_cli.report_failure(failed)
+        return 1
+    if args.job == "quality_gate":
+        result = spark.createDataFrame(result.collect(), result.schema)  # one row, evaluated once
     result.show(args.show, truncate=False)
-    return int(args.job in GATED_JOBS and not result.where(f"NOT {GATED_JOBS[args.job]}").isEmpty())
+    return int(args.job == "quality_gate" and not result.first()["passed"])
 
 
 if __name__ == "__main__":

@@ -12,6 +12,7 @@ from roadlens.functions.dates import (
 )
 from roadlens.functions.numeric import percent_text, rounded, safe_percent, whole_number
 from roadlens.functions.stats import student_t_two_sided_p
+from roadlens.functions.text import standard_text
 
 __all__ = [
     "CRASH_TIME_PATTERN",
@@ -22,6 +23,7 @@ __all__ = [
     "percent_text",
     "rounded",
     "safe_percent",
+    "standard_text",
     "student_t_two_sided_p",
     "week_of_month",
     "weekday_name",

@@ -23,7 +23,7 @@ from roadlens.operators.quality import (
     primary_key_check,
     verdict,
 )
-from roadlens.plans import analytics, incremental, marts, pipelines, profiles, star
+from roadlens.plans import analytics, incremental, marts, odds, pipelines, profiles, star
 from roadlens.session import new_run_id, workdir
 from roadlens.sources.files import copy_table
 from roadlens.sources.parts import Update
@@ -145,6 +145,10 @@ def intersection_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.intersection_share(_raw(spark, data_dir))
 
 
+def fatal_crash_odds(spark: SparkSession, data_dir: str) -> DataFrame:
+    return odds.fatal_crash_odds(_raw(spark, data_dir))
+
+
 def fatal_injury_welch_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.fatal_injury_welch_test(_raw(spark, data_dir))
 
@@ -175,6 +179,10 @@ def injury_share_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.injury_share_by_weather(_raw(spark, data_dir))
 
 
+def analysis_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.analysis_summary(_raw(spark, data_dir))
+
+
 # --- time ------------------------------------------------------------------
 
 def crash_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,6 +205,10 @@ def daily_crash_trend_filled(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.daily_crash_trend_filled(_raw(spark, data_dir))
 
 
+def unusual_crash_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.unusual_crash_days(_raw(spark, data_dir), weeks=8, limit=3)
+
+
 def crashes_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.crashes_by_hour(_raw(spark, data_dir))
 
@@ -259,6 +271,25 @@ def report_id_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.report_id_uniqueness(_raw(spark, data_dir))
 
 
+def feed_text_standardisation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every spelling of the feed's text attributes with its standard form; the feed is stored in standard form."""
+    raw = _raw(spark, data_dir)
+    copy_table(profiles.standardised(raw), f"{_job_dir(spark, 'feed_text_standardisation')}/crash_reports")
+    return profiles.text_values(raw)
+
+
+def warehouse_feed_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.feed_comparison(_raw(spark, data_dir), DataDir(spark, data_dir).crash_fact())
+
+
+def numeric_quantile_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each number of the feed spreads per year of receipt, from stored summaries of two loads."""
+    target = f"{_run_dir(spark, 'numeric_quantile_profile')}/profile"
+    for load, reports in zip(("first", "second"), _two_loads(spark, data_dir)):
+        profiles.add_quantile_summary(spark, reports, target, load)
+    return profiles.quantile_profile(spark, target)
+
+
 # --- star schema from the feed ---------------------------------------------
 
 def crash_report_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -428,29 +459,43 @@ def warehouse_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- pipelines -------------------------------------------------------------
 
-def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the daily build into a fresh target; report the rules even when the gate fails."""
+def warehouse_refresh(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Run the daily build; report the warehouse rules even when a gate fails, or raise its error if ``strict``."""
     d = DataDir(spark, data_dir)
     base = _job_dir(spark, "warehouse_refresh")
     try:
         return pipelines.warehouse_refresh(spark, d.crash_reports(), d.quality_rules(),
                                            f"{base}/warehouse", f"{base}/marts")
-    except pipelines.MartGateError as failed:
-        return failed.warehouse_results
     except QualityGateError as failed:
-        return failed.results
+        if strict:
+            raise
+        return failed.warehouse_results if isinstance(failed, pipelines.MartGateError) else failed.results
 
 
-def mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def mart_refresh(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Rebuild the marts from the warehouse; report their rules even when the gate fails, or raise if ``strict``."""
     d = DataDir(spark, data_dir)
     target = f"{_job_dir(spark, 'mart_refresh')}/marts"
     try:
         return pipelines.mart_refresh(spark, d.crash_fact(), d.calendar_dim(), d.road_dim(),
                                       d.quality_rules(), target)
     except QualityGateError as failed:
+        if strict:
+            raise
         return failed.results
 
 
+def clean_warehouse_release(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Publish a clean warehouse and marts; the factor mart, or no rows if a rule fails (an error if ``strict``)."""
+    d, base = DataDir(spark, data_dir), _job_dir(spark, "clean_warehouse_release")
+    try:
+        return pipelines.clean_release(spark, d.crash_reports(), d.quality_rules(), f"{base}/release", f"{base}/set_aside")
+    except QualityGateError:
+        if strict:
+            raise
+        return spark.createDataFrame([], CRASH_FACTORS_SCHEMA)
+
+
 def full_refresh_load(spark: SparkSession, data_dir: str) -> DataFrame:
     target = f"{_job_dir(spark, 'full_refresh_load')}/warehouse"
     return pipelines.full_refresh_load(spark, _raw(spark, data_dir), target)
@@ -475,6 +520,22 @@ def warehouse_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return incremental.load_new_reports(spark, d.crash_reports(), target, load="crash_reports")
 
 
+def initialize_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Declare the marts beside the loaded warehouse tables, which stay as they are; all five tables' columns."""
+    d = DataDir(spark, data_dir)
+    target = f"{_run_dir(spark, 'initialize_warehouse')}/warehouse"
+    incremental.seed_warehouse(spark, target, d.calendar_dim(), d.road_dim(), d.crash_fact())
+    return incremental.declare_tables(spark, target)
+
+
+def warehouse_duplicate_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The crashes that the loaded warehouse holds twice; it is published without them."""
+    d = DataDir(spark, data_dir)
+    target = f"{_job_dir(spark, 'warehouse_duplicate_removal')}/warehouse"
+    removed = incremental.remove_copied_crashes(spark, d.crash_fact(), d.calendar_dim(), d.road_dim(), target)
+    return removed.select("id", "kept_id", "crash_date")
+
+
 # Reports received from this moment on form the second of two loads.
 SECOND_LOAD_FROM = "2025-12-01 00:00:00 UTC"
 

@@ -26,6 +26,13 @@ def _report(results) -> None:
     results.orderBy("rule_id").show(max(1, results.count()), truncate=False)
 
 
+def report_failure(failed: QualityGateError) -> None:
+    """Print the rules of a failed gate; if marts failed after their warehouse was published, its rules first."""
+    if isinstance(failed, pipelines.MartGateError):
+        _report(failed.warehouse_results)
+    _report(failed.results)
+
+
 def warehouse_refresh(spark: SparkSession, data_dir: str, argv: list[str]) -> int:
     p = argparse.ArgumentParser(prog="roadlens warehouse-refresh")
     p.add_argument("--target", required=True)
@@ -40,12 +47,8 @@ def warehouse_refresh(spark: SparkSession, data_dir: str, argv: list[str]) -> in
     rules = read_quality_rules(spark, a.rules) if a.rules else d.quality_rules()
     try:
         results = pipelines.warehouse_refresh(spark, raw, rules, a.target, a.marts, a.history)
-    except pipelines.MartGateError as failed:
-        _report(failed.warehouse_results)
-        _report(failed.results)
-        return 1
     except QualityGateError as failed:
-        _report(failed.results)
+        report_failure(failed)
         return 1
     _report(results)
     return 0
@@ -63,7 +66,7 @@ def mart_refresh(spark: SparkSession, data_dir: str, argv: list[str]) -> int:
         results = pipelines.mart_refresh(spark, *read_together(spark, a.warehouse, "crash", "date", "roadway"),
                                          rules, a.target, a.history)
     except QualityGateError as failed:
-        _report(failed.results)
+        report_failure(failed)
         return 1
     _report(results)
     return 0

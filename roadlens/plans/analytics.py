@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadlens.functions.dates import weekday_name, year_month
+from roadlens.functions.numeric import rounded
 from roadlens.operators.ranking import (
     by_measure_then_keys,
     frequency,
@@ -187,6 +188,21 @@ def fatal_injury_welch_test(raw: DataFrame, a: str = WELCH_CAUSE_A, b: str = WEL
     return welch_t_test(raw, "prim_contributory_cause", "injuries_fatal", a, b, alpha)
 
 
+def analysis_summary(raw: DataFrame) -> DataFrame:
+    """``measure`` and ``value``: the analysis's injury totals, shares and cause comparison, rounded for display."""
+    shares = injury_share(raw)
+    total = F.concat(F.lit("total_"), "injury_class").alias("measure")
+    share = F.concat(F.lit("pct_"), "injury_class").alias("measure")
+    test = fatal_injury_welch_test(raw)
+    figures = {"mean_signals": rounded("mean_a", 3), "mean_yield": rounded("mean_b", 3), "t_statistic": rounded("t", 4),
+               "p_value": rounded("p_value", 4), "significant": (F.col("p_value") < WELCH_ALPHA).cast("double")}
+    compared = F.inline(F.array(*[F.struct(F.lit(name).alias("measure"), c.alias("value")) for name, c in figures.items()]))
+    injuries = shares.select(F.inline(F.array(F.struct(total, F.col("total").alias("value")),
+                                              F.struct(share, rounded("pct_of_all", 2).alias("value")))))
+    everyone = shares.agg(F.lit("total_all").alias("measure"), F.sum("total").alias("value"))
+    return injuries.unionByName(everyone).unionByName(test.select(compared))
+
+
 # --- time ------------------------------------------------------------------
 
 def crash_date_range(raw: DataFrame) -> DataFrame:
@@ -222,6 +238,20 @@ def daily_crash_trend_filled(raw: DataFrame) -> DataFrame:
                     .select("date", "day_of_week", F.coalesce("n", F.lit(0)).alias("count")))
 
 
+def unusual_crash_days(raw: DataFrame, weeks: int = 8, limit: float = 3.0) -> DataFrame:
+    """Each day's crashes against the mean of the same weekday in the ``weeks`` before.
+
+    ``deviation`` is the distance from that mean in units of its square root, the spread of counts
+    that vary by chance alone; a day is ``unusual`` beyond ``limit``.  The window runs over calendar days, not crashes.
+    """
+    before = Window.partitionBy("day_of_week").orderBy("date").rowsBetween(-weeks, -1)
+    days = (daily_crash_trend_filled(raw).withColumn("known", F.count(F.lit(1)).over(before))
+            .withColumn("expected", F.avg("count").over(before)).where(F.col("known") == weeks))
+    deviation = F.when(F.col("expected") > 0, (F.col("count") - F.col("expected")) / F.sqrt("expected"))
+    return (days.select("date", "day_of_week", "count", "expected", deviation.alias("deviation"))
+            .withColumn("unusual", F.abs("deviation") > limit))
+
+
 def crashes_by_hour(raw: DataFrame) -> DataFrame:
     return raw.groupBy("crash_hour").agg(F.count(F.lit(1)).alias("count"))
 

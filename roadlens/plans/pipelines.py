@@ -27,12 +27,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadlens.operators.quality import QualityGateError, gate, load_rules, run_checkpoint
+from roadlens.plans.analytics import latest_reports
 from roadlens.plans.marts import crash_factors_mart, crash_time_mart
+from roadlens.plans.profiles import standardised
 from roadlens.plans.star import (
     calendar_dimension,
     crash_fact,
     crash_rejects,
     dimensions,
+    is_accepted,
     with_crash_time,
 )
 from roadlens.session import new_run_id, workdir
@@ -291,3 +294,25 @@ def export_csv(spark: SparkSession, df: DataFrame, path: str, single_file: bool
     """Export ``df`` as CSV with a header, then read the export back as text."""
     write_csv(df, path, single_file)
     return read_csv_text(spark, path, df.columns)
+
+
+def clean_release(spark: SparkSession, raw: DataFrame, rules: DataFrame, target: str, set_aside: str) -> DataFrame:
+    """Publish a warehouse and marts in which corrections count once and spellings are standard; returns the factor mart.
+
+    Reports that the fact cannot take are written to ``set_aside`` with their reasons and block nothing.  The
+    three warehouse tables and both marts are checked with their stored suites, year bounds learned from this
+    calendar, and become visible as one version.  If a rule fails, ``QualityGateError`` is raised and the
+    earlier version stays.
+    """
+    # Ids follow the order of a stored table, so a recomputed part gets the same ones.
+    latest = Staging(spark).put("latest_reports", standardised(latest_reports(raw).drop("report_count")))
+    quarantine_rejects(spark, latest, set_aside)
+    accepted = latest.where(is_accepted())
+    pending = PendingVersion(spark, target)
+    calendar, roadway = dimensions(accepted)
+    calendar, roadway = pending.write("date", calendar), pending.write("roadway", roadway)
+    fact = pending.write("crash", crash_fact(accepted, roadway))
+    pending.write("crash_time", crash_time_mart(fact, calendar))
+    factors = pending.write("crash_factors", crash_factors_mart(fact, roadway))
+    validate_then_commit(pending, learn_rule_suites(calendar, rules))
+    return factors

@@ -49,6 +49,9 @@ CRASH_REPORT_SCHEMA = _struct(
     ("received_at", T.TimestampType()),
 )
 
+# Text columns of the feed that describe a crash; the id and the crash time are no attributes.
+FEED_TEXT_ATTRS = [f.name for f in CRASH_REPORT_SCHEMA if f.dataType == _S and f.name not in ("crash_record_id", "crash_date")]
+
 CALENDAR_SCHEMA = _struct(("date", T.DateType()), ("year", _I), ("month", _I),
                           ("day_of_week", _I), ("week", _I))
 

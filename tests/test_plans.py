@@ -14,7 +14,8 @@ WRITING = {"crash_report_ingest", "crash_rejects", "mart_csv_export", "validatio
            "rule_suite_build", "warehouse_refresh", "mart_refresh", "full_refresh_load",
            "warehouse_snapshot", "mart_refresh_stream", "factor_mart_stream", "daily_trend_stream",
            "mart_reconciliation", "warehouse_incremental_load", "warehouse_monthly_refresh", "mart_change_feed",
-           "corrected_marts_stream"}
+           "corrected_marts_stream", "clean_warehouse_release", "initialize_warehouse", "warehouse_duplicate_removal",
+           "feed_text_standardisation", "numeric_quantile_profile", "fatal_crash_odds"}
 READ_ONLY = sorted(set(jobs.JOBS) - WRITING)
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas", "FlatMapGroupsInPandas")
 
