@@ -2,10 +2,11 @@
 
 E-mail addresses, IPv4 addresses, card numbers and phone numbers are found by patterns and
 checks.  They are also seeds.  The two words before a seed are a lexical pattern for its
-kind, and other tokens with digits after the same words are instances of it.  Patterns and
-instances form a graph over the whole corpus, which Spark scores in rounds: a pattern is as
-good as the instances it finds, an instance as good as its patterns.  Instances of reliable
-patterns are reported as further spans of that kind.
+kind, and other identifiers after the same words are instances of it.  An identifier is any run
+of digit groups, and any token that is not made of letters alone.  Patterns and instances form
+a graph over the whole corpus, which Spark scores in rounds: a pattern is as good as the
+instances it finds, an instance as good as its patterns.  Instances of reliable patterns are
+reported as further spans of that kind, and count as seeds when the next patterns are sought.
 
 Null texts count as empty.  Repeated rows each get their own result.  Positions are code points,
 ends exclusive.  An address or number that fails its check is dropped, and the search goes on
@@ -31,10 +32,10 @@ DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+")
 IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-TOKEN = re.compile(r"[^\s]*[0-9][^\s]*")
+# From a token's start: groups of digits with a blank or hyphen between them; any token with a digit; and
+# letters that go on after a mark other than an apostrophe.
+TOKEN = re.compile(r"(?<!\S)(?:[0-9]++(?:[ -][0-9]++)++(?!\w)|(?=\S*[0-9])\S++|[^\w\s]*+[^\W\d_]++(?:_|[^\w\s'’]++)\w\S*+)")
 NOT_DIGIT = re.compile(r"[^0-9]")
-CONTEXT_CHARS = 60
-SHORTEST_UNKNOWN = 6
 Span = tuple[int, int, int]
 
 
@@ -71,22 +72,26 @@ def known_spans(text: str) -> list[Span]:
 
 
 def unknown_tokens(text: str, known: list[Span]) -> Iterator[tuple[int, int]]:
-    """Tokens with digits that overlap no known span, without the marks around them."""
+    """Identifiers that overlap no known span, without the marks around them."""
     ends = iter(known)
     span = next(ends, None)
     for m in TOKEN.finditer(text):
         while span and span[2] <= m.start():
             span = next(ends, None)
         bare = m[0].strip(".,;:!?()[]{}\"'")
-        if len(bare) >= SHORTEST_UNKNOWN and not (span and span[0] < m.end()):
+        if bare and not (span and span[0] < m.end()):
             start = m.start() + m[0].index(bare)
             yield start, start + len(bare)
 
 
 def context(text: str, start: int) -> str | None:
     """The two words before a position, in lower case."""
-    words = text[max(0, start - CONTEXT_CHARS):start].lower().split()
-    return " ".join(words[-2:]) if len(words) > 1 else None
+    reach = 64
+    while True:  # the first of the words seen may be cut off, so a third one has to be in sight
+        words = text[max(0, start - reach):start].lower().split()
+        if len(words) > 2 or reach >= start:
+            return " ".join(words[-2:]) if len(words) > 1 else None
+        reach *= 4
 
 
 SPAN = pa.struct([("start", pa.int64()), ("kind", pa.int32()), ("end", pa.int64())])
@@ -95,7 +100,7 @@ MENTION = pa.struct([("start", pa.int64()), ("kind", pa.int32()), ("end", pa.int
 
 
 def find_mentions(docs: DataFrame) -> DataFrame:
-    """Per document its ``known`` spans, and all ``mentions`` (known ones and other tokens with digits) with context."""
+    """Per document its ``known`` spans, and all ``mentions`` (known ones and other identifiers) with context."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
@@ -120,12 +125,27 @@ def with_key(rows: DataFrame) -> DataFrame:
 
 
 def unknown_identifiers(mentions: DataFrame, rounds: int = 3, reliable: float = 0.8, least_seeds: int = 5) -> DataFrame:
-    """``value`` and ``kind`` of the tokens that stand where almost only seeds of one kind stand.
+    """``value`` and ``kind`` of the identifiers that stand where almost only seeds of one kind stand.
 
-    ``mentions`` has ``value``, ``context`` and ``kind`` (null for unknown tokens).  A pattern's score is the
-    mean score of its distinct instances; an instance's is the mean of its patterns, seeds keep 1.
+    ``mentions`` has ``value``, ``context`` and ``kind`` (null if unknown).  What is found joins the seeds, and
+    the search is repeated until it finds no more.
     """
     edges = saved(mentions.where("context is not null").groupBy("context", "value").agg(F.max("kind").alias("seed")))
+    found, count = edges.where("seed is null").select("value", F.col("seed").alias("kind")).limit(0), 0
+    while True:
+        seeded = saved(edges.join(found, "value", "left").select("context", "value", F.coalesce("seed", "kind").alias("seed")))
+        more = saved(found.unionByName(reliable_instances(seeded, rounds, reliable, least_seeds)))
+        if (total := more.count()) == count:
+            return more
+        found, count = more, total
+
+
+def reliable_instances(edges: DataFrame, rounds: int, reliable: float, least_seeds: int) -> DataFrame:
+    """``value`` and ``kind`` of the values without a ``seed`` kind that reliable patterns find.
+
+    A pattern's score is the mean score of its distinct instances; an instance's is the mean of its patterns,
+    seeds keep 1.
+    """
     seeds = edges.where("seed is not null").groupBy("context", F.col("seed").alias("kind")).agg(F.count(F.lit(1)).alias("seeds"))
     usable = seeds.where(F.col("seeds") >= least_seeds).select("context", "kind")
     graph = saved(edges.join(usable, "context")

@@ -5,8 +5,10 @@ differ little have fingerprints that differ in few bits.  All pairs of fingerpri
 within the given distance are found exactly:
 
 * Equal fingerprints are one row from the start, so copies cost nothing.
-* Two fingerprints that differ in at most ``r`` bits agree on one of ``r + 1`` bands
-  of bits.  Only fingerprints sharing a band are compared, in tiles of bounded size.
+* Cut into ``2 r`` blocks of bits, two fingerprints that differ in at most ``r`` bits agree on
+  ``r`` whole blocks.  Each choice of ``r`` blocks is a band, half as long as a fingerprint; only
+  fingerprints sharing a band are compared, in tiles of bounded size.  Bands are long enough that
+  unlike texts seldom share one, however large the corpus.
 * A band value shared by more than a tile holds is split by bit count.  Tile pairs
   whose bit counts differ by more than ``r`` cannot match and are never formed.
 * Within a tile numpy compares whole diagonals by exclusive-or and bit counts.
@@ -20,7 +22,7 @@ than the ASCII white space; A-Z count as a-z.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import islice, repeat
+from itertools import combinations, islice, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -64,16 +66,25 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     return utf8_texts(docs, F.xxhash64(docs["text"]).alias("text_key")).mapInArrow(run, "doc_id long, text_key long, code long")
 
 
+def band_masks(radius: int) -> list[int]:
+    """The bits of each choice of ``radius`` out of ``2 * radius`` blocks, as signed 64-bit numbers."""
+    if not radius:
+        return [-1]
+    edges = [BITS * i // (2 * radius) for i in range(2 * radius + 1)]
+    blocks = [(1 << end) - (1 << start) for start, end in pairwise(edges)]
+    masks = [sum(chosen) for chosen in combinations(blocks, radius)]
+    return [mask - (1 << BITS) if mask >> BITS - 1 else mask for mask in masks]
+
+
 def near_links(codes: DataFrame, radius: int = 3) -> DataFrame:
     """Links ``a``, ``b`` between ``node`` s whose ``code`` s differ in at most ``radius`` bits.
 
     ``codes`` has one row per distinct code.  The links join all groups that the full list of
     pairs would join, without listing every pair of a group.
     """
-    width = BITS // (radius + 1)
-    band = F.explode(F.sequence(F.lit(0), F.lit(radius))).alias("band")
-    banded = (codes.select("node", "code", band).withColumn("ones", F.bit_count("code"))
-              .withColumn("value", F.expr(f"shiftrightunsigned(code, {width} * band) & {(1 << width) - 1}L")))
+    bands = F.explode(F.array(*[F.struct(F.lit(band).alias("band"), F.col("code").bitwiseAND(F.lit(mask)).alias("value"))
+                                for band, mask in enumerate(band_masks(radius))])).alias("in")
+    banded = codes.select("node", "code", F.bit_count("code").alias("ones"), bands).select("node", "code", "ones", "in.*")
     crowded = (banded.groupBy("band", "value", "ones").agg(F.count(F.lit(1)).alias("n"))
                .groupBy("band", "value").agg(F.sum("n").alias("n"), F.max("n").alias("most"))
                .where(F.col("n") > TILE_ROWS)
@@ -162,7 +173,8 @@ def one_of_each_group(docs: DataFrame, shingle_words: int = 3, radius: int = 3)
     codes = saved(fingerprints(docs, shingle_words))
     lowest = codes.where("doc_id is not null").groupBy("code").agg(F.min(F.struct("doc_id", "text_key")).alias("row"))
     kept = (grouped(codes, radius).join(lowest, "code").groupBy("group").agg(F.min("row").alias("row"))
-            .select(F.col("row.doc_id").alias("kept_id"), F.col("row.text_key").alias("kept_key")))
-    same = (docs["doc_id"] == kept["kept_id"]) & (F.xxhash64(docs["text"]) == kept["kept_key"])
-    return (docs.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text"])
+            .select("row.doc_id", "row.text_key"))
+    # The join and the removal of repeats share their keys, so texts are shuffled once.
+    return (docs.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("text_key"))
+            .join(kept, ["doc_id", "text_key"], "left_semi").dropDuplicates(["doc_id", "text_key"]).select("row.*")
             .unionByName(docs.where("doc_id is null")))

@@ -125,6 +125,23 @@ def test_contexts_reveal_unknown_identifiers(spark):
     assert clean[31] == texts[31] and clean[32] is None and clean[33] == ""
 
 
+def test_found_identifiers_reveal_further_ones(spark):
+    long_word = "x" * 500
+    texts = [f"Please write to me at user{i}@mail.example or leave it" for i in range(40)]
+    texts += [f"Their phone number: +1 555 0100 {i} is private" for i in range(100, 140)]
+    names = [f"{name}-at-mail" for name in ("anna", "ben", "cleo", "dan", "eve", "fay", "gus", "hal")]
+    texts += [f"Please write to me at {name} now" for name in names] + [f"The private handle is {name}." for name in names]
+    hidden = {"The private handle is ivy_b, they say": "ivy_b", "Their phone number: 555 123 4567.": "555 123 4567",
+              f"{long_word} me at z-9": "z-9", "Write to me at 7x": "7x"}
+    clean = ["Please write to me at once", "a well-known fact, 12 of 13 times", f"me {long_word} at 5", "it's 10-12 miles", "at 5"]
+    rows = {r["doc_id"]: r for r in pii.personal_data(documents(spark, [*texts, *hidden, *clean])).collect()}
+    for i, text in enumerate([*texts, *hidden, *clean]):
+        found = [text[s["start"]:s["end"]] for s in rows[i]["spans"]]
+        if i >= 80:
+            assert found == ([hidden[text]] if text in hidden else [] if text in clean else [names[(i - 80) % 8]]), text
+        assert len(rows[i]["known"]) == (i < 80)
+
+
 def test_urls(spark):
     rules = {"net/": "block", "example.net/en/": "allow", "org/fr/": "allow"}
     pages = [(1, "http://A.Example.NET/en/x?q=/#y", "net/"), (2, "https://b.net/", "c"), (3, "x://notexample.net/en/", ""),
