@@ -1,4 +1,4 @@
-"""From raw documents to packed training sequences.
+"""From raw documents to the plan of packed training sequences.
 
 Each stage takes the documents that the one before it kept, and its result is written as
 Parquet before the next begins, so a failed stage can start again from files:
@@ -7,7 +7,7 @@ Parquet before the next begins, so a failed stage can start again from files:
 2. documents whose language cannot be told go,
 3. of each group of near duplicates one document stays,
 4. personal data is masked in the texts,
-5. the texts are tokenized and packed into sequences.
+5. the texts are tokenized, and each piece gets its place in a training sequence.
 """
 
 from __future__ import annotations
