@@ -2,6 +2,6 @@
 
 Each module holds one operator with a general interface over DataFrames:
 ``packing``, ``simhash``, ``quality``, ``winnowing``, ``neighbours``, ``urls``,
-``byte_bpe``, ``pii``, ``language`` and ``toxicity``.  ``queries`` applies each
-of them, with production settings, to the tables of a data folder.
+``byte_bpe``, ``pii``, ``language``, ``toxicity``, ``windows``, ``infilling`` and
+``hard_negatives``.  ``queries`` applies them, with production settings, to the tables of a data folder.
 """
