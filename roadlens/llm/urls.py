@@ -3,11 +3,14 @@
 A fixed rule names a host and the beginning of a path.  It fits the host and all its
 subdomains, and the longest fitting rule decides.  URLs that a rule judged are labelled
 examples: FP-growth finds the combinations of URL tokens that go with a verdict, and
-combinations with enough support and confidence become association rules, if the URLs
-behind them are of several hosts: a fixed rule that blocks one folder of a host says nothing
-about the other pages of that host.  An inverted
-index from tokens to rules finds the rules whose tokens a URL has.  The most confident decides,
-and a URL that none matches is allowed.
+combinations with enough support and confidence become association rules.  Two checks keep
+out rules that only restate a fixed one.  The URLs behind a rule must be of several hosts: a fixed
+rule that blocks one folder of a host says nothing about the other pages of that host.  And the rule
+must still hold when the labels of any one fixed rule are left out: words that stand only on hosts
+blocked as a whole, such as a language folder, say nothing about other hosts.
+
+An inverted index from tokens to rules finds the rules whose tokens a URL has.  The most confident
+decides, and a URL that none matches is allowed.
 
 Everything is DataFrame functions.  Null URLs and those without ``://`` have an empty host and
 path and are allowed.  Repeated rows are judged each; equal URLs get equal verdicts.
@@ -75,14 +78,26 @@ def inverted(rules: DataFrame) -> DataFrame:
                         F.explode("antecedent").alias("token"))
 
 
-def of_several_hosts(rules: DataFrame, labelled: DataFrame) -> DataFrame:
-    """The ``rules`` that ``labelled`` URLs (``host``, ``tokens``, ``label``) of at least two hosts support."""
+def holding(rules: DataFrame, labelled: DataFrame, confidence: float = 0.9) -> DataFrame:
+    """The ``rules`` that several hosts support and that hold without the labels of any single fixed rule.
+
+    ``labelled`` has ``host``, ``tokens``, ``label`` and ``rule``, the fixed rule that gave the label.
+    """
     # Numbers are no tokens, so the many pages of a host have few different sets of tokens.
-    kinds = labelled.select("host", "tokens", "label").distinct()
-    support = (kinds.select("*", F.explode("tokens").alias("token")).join(inverted(rules), ["token", "label"])
-               .groupBy("host", "tokens", "rule_id", "needed").agg(F.count(F.lit(1)).alias("n")).where("n = needed")
-               .groupBy("rule_id").agg(F.min("host").alias("first"), F.max("host").alias("last")))
-    return rules.join(support.where("first < last"), "rule_id", "left_semi")
+    kinds = labelled.groupBy("host", "tokens", "rule", F.col("label").alias("given")).agg(F.count(F.lit(1)).alias("urls"))
+    met = (kinds.select("*", F.explode("tokens").alias("token")).join(inverted(rules), "token")
+           .groupBy("host", "tokens", "rule", "given", "urls", "rule_id", "label", "needed")
+           .agg(F.count(F.lit(1)).alias("n")).where("n = needed").withColumn("right", F.col("given") == F.col("label")))
+    by_fixed = met.groupBy("rule_id", "rule").agg(
+        F.sum("urls").alias("urls"), F.sum(F.when(F.col("right"), F.col("urls")).otherwise(0)).alias("right"),
+        F.min(F.when(F.col("right"), F.col("host"))).alias("first"), F.max(F.when(F.col("right"), F.col("host"))).alias("last"))
+    # One entry for each fixed rule at most.
+    totals = by_fixed.groupBy("rule_id").agg(
+        F.sum("urls").alias("urls"), F.sum("right").alias("right"), F.min("first").alias("first"), F.max("last").alias("last"),
+        F.collect_list(F.struct("urls", "right")).alias("parts"))
+    others_agree = F.forall("parts", lambda part: (F.col("right") > part["right"]) & (
+        F.col("right") - part["right"] >= confidence * (F.col("urls") - part["urls"])))
+    return rules.join(totals.where("first < last").where(others_agree), "rule_id", "left_semi")
 
 
 def match_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
@@ -104,9 +119,9 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], support: float = 0.002,
     ignored = {word for rule in rules for word in rule.replace("/", ".").split(".") if word}
     described = judged.withColumn("tokens", tokens(ignored))
     labelled = described.where("rule is not null").select(
-        "host", "tokens", F.element_at(verdicts, F.col("rule")).alias("label"))
+        "host", "tokens", "rule", F.element_at(verdicts, F.col("rule")).alias("label"))
     open_urls = described.where("rule is null and url is not null").select("url", "tokens").dropDuplicates(["url"])
-    learned = of_several_hosts(mine_rules(labelled, support, confidence), labelled)
+    learned = holding(mine_rules(labelled, support, confidence), labelled, confidence)
     found = match_rules(open_urls, learned)
     return (judged.join(found, "url", "left")
             .select("page_id", "host", "path", "rule",

@@ -161,12 +161,36 @@ def test_urls(spark):
 
 
 def test_words_of_several_blocked_hosts_block_others(spark):
-    names = [f"http://pills.{shop}.net/{i}" for shop in ("one", "two") for i in range(20)]
+    names = [f"http://pills.{shop}/{i}" for shop in ("one.net", "two.info") for i in range(20)]
     names += [f"http://lone.three.net/{i}" for i in range(20)]
-    names += ["http://pills.four.com/1", "http://lone.four.com/1", "http://three.com/1", "http://books.com/1"]
+    names += [f"http://{host}.net/es/{i}" for host in ("five", "six") for i in range(20)]
+    names += ["http://pills.four.com/1", "http://lone.four.com/1", "http://three.com/1", "http://books.com/1", "http://books.com/es/1"]
     df = spark.createDataFrame(list(enumerate(names)), "page_id long, url string")
-    got = {r["page_id"]: r["verdict"] for r in urls.judge_urls(df, {"net/": "block"}).collect()}
-    assert [got[i] for i in range(60, 64)] == ["block", "allow", "allow", "allow"]
+    got = {r["page_id"]: r["verdict"] for r in urls.judge_urls(df, {"net/": "block", "info/": "block"}).collect()}
+    # Only "pills" is blocked by both rules; the folder "es" stands on hosts of one of them alone.
+    assert [got[i] for i in range(100, 105)] == ["block", "allow", "allow", "allow", "allow"]
+
+
+def test_learned_url_rules_hold_without_any_single_fixed_rule(spark):
+    random.seed(5)
+    words, given = ["a", "b", "c", "d"], {"r1": "block", "r2": "block", "r3": "allow"}
+    rows = []
+    for _ in range(300):
+        rule = random.choice(list(given))
+        odds = {"r1": (.9, .5, .1, .5), "r2": (.8, .1, .1, .5), "r3": (.02, .1, .9, .5)}[rule]
+        rows.append((f"h{random.randrange(4)}", [w for w, p in zip(words, odds) if random.random() < p], rule, given[rule]))
+    labelled = spark.createDataFrame(rows, "host string, tokens array<string>, rule string, label string")
+    mined = urls.mine_rules(labelled, 0.02, 0.8)
+
+    def holds(antecedent: list[str], label: str) -> bool:
+        met = [r for r in rows if set(antecedent) <= set(r[1])]
+        right = [r for r in met if r[3] == label]
+        left_out = [([r for r in met if r[2] != rule], [r for r in right if r[2] != rule]) for rule in {r[2] for r in met}]
+        return len({r[0] for r in right}) > 1 and all(good and len(good) >= 0.8 * len(rest) for rest, good in left_out)
+
+    kept = {r["rule_id"] for r in urls.holding(mined, labelled, 0.8).collect()}
+    expected = {r["rule_id"] for r in mined.collect() if holds(r["antecedent"], r["label"])}
+    assert kept == expected and 0 < len(kept) < mined.count()
 
 
 def test_association_rules_match_all_their_tokens(spark):
