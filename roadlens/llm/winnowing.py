@@ -74,9 +74,10 @@ def fingerprints(docs: DataFrame, gram: int = GRAM, window: int = WINDOW) -> Dat
 
 
 COMPARED = {"doc_id": pa.int64(), "n_chars": pa.int64(), "edited_sha256": pa.string(), "fingerprint": pa.string(),
-            "edited_fingerprint": pa.string(), "near_edited": pa.float64(), "near_next": pa.float64()}
+            "edited_fingerprint": pa.string(), "near_edited": pa.float64(), "near_next": pa.float64(),
+            "positions": pa.list_(pa.int32())}
 RESULT = ("doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
-          "near_edited double, near_next double")
+          "near_edited double, near_next double, positions array<int>")
 
 
 def compare_with_edits(docs: DataFrame, gram: int = GRAM, window: int = WINDOW) -> DataFrame:
@@ -84,8 +85,9 @@ def compare_with_edits(docs: DataFrame, gram: int = GRAM, window: int = WINDOW)
 
     The edited text has the last quarter of a document replaced by the beginning of the next
     document by ascending id (of the first one after the last).  The result has a row for each
-    document with the hex form of both fingerprints and their ``likeness``, and the likeness of the
-    document to the next one.  Documents without an id come first; repeated ids are ordered by text.
+    document with the hex form of both fingerprints and their ``likeness``, the likeness of the
+    document to the next one, and the ``positions`` of the hashes in its ``fingerprint``, eight digits each,
+    which locate what two documents share.  Documents without an id come first; repeated ids are ordered by text.
 
     Documents are dealt once to ranges of ids.  Each range also gets a copy of the first
     document of the next, so every document finds its successor within its own task.
@@ -111,23 +113,23 @@ def compare_with_edits(docs: DataFrame, gram: int = GRAM, window: int = WINDOW)
                 doc_id, text, number, is_copy = row
                 if is_copy and held is None:
                     continue
-                hashes = winnow(text, gram, window)[0]
+                hashes, positions = winnow(text, gram, window)
                 if held:
                     done.append(_compared(*held, text, hashes, gram, window))
-                held = None if is_copy else (doc_id, text, hashes)
+                held = None if is_copy else (doc_id, text, hashes, positions)
             yield to_batch(done, COMPARED)
 
     return (both.repartition("range").sortWithinPartitions("range", "is_copy", "at", "text")
             .select("doc_id", "text", "range", "is_copy").mapInArrow(run, RESULT))
 
 
-def _compared(doc_id: int | None, text: str, hashes: np.ndarray, after: str, after_hashes: np.ndarray,
-              gram: int, window: int) -> tuple:
+def _compared(doc_id: int | None, text: str, hashes: np.ndarray, positions: np.ndarray, after: str,
+              after_hashes: np.ndarray, gram: int, window: int) -> tuple:
     moved = len(text) // 4
     edited = text[:len(text) - moved] + after[:moved]
     edited_hashes = winnow(edited, gram, window)[0]
     return (doc_id, len(text), hashlib.sha256(edited.encode()).hexdigest(), _hex(hashes), _hex(edited_hashes),
-            likeness(hashes, edited_hashes), likeness(hashes, after_hashes))
+            likeness(hashes, edited_hashes), likeness(hashes, after_hashes), positions.astype(np.int32))
 
 
 def _hex(hashes: np.ndarray) -> str:

@@ -6,6 +6,7 @@ All texts, names and numbers are made up for the tests.
 from __future__ import annotations
 
 import os
+import hashlib
 import random
 import re
 from pathlib import Path
@@ -80,6 +81,10 @@ def test_every_document_meets_its_successor(spark):
         assert got[i]["n_chars"] == len(text)
         assert got[i]["edited_fingerprint"] == winnowing._hex(winnowing.winnow(edited)[0])
         assert got[i]["near_next"] == winnowing.likeness(winnowing.winnow(text)[0], winnowing.winnow(after)[0])
+        assert got[i]["edited_sha256"] == hashlib.sha256(edited.encode()).hexdigest()
+        assert got[i]["near_edited"] == winnowing.likeness(winnowing.winnow(text)[0], winnowing.winnow(edited)[0])
+        assert got[i]["positions"] == winnowing.winnow(text)[1].tolist()
+        assert 8 * len(got[i]["positions"]) == len(got[i]["fingerprint"])
     assert winnowing.compare_with_edits(documents(spark, texts).limit(0)).count() == 0
     alone = winnowing.compare_with_edits(documents(spark, ["only one document"])).collect()
     assert [r["near_next"] for r in alone] == [1.0]
