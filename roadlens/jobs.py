@@ -352,11 +352,9 @@ def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     calendar, roadway = star.dimensions(raw)
     roadway = stage.put("roadway", roadway)
     fact = stage.put("crash", star.crash_fact(raw, roadway))
-    rejects = star.crash_rejects(raw)
-    accepted = star.accepted_crashes(raw)
-    return marts.reconciliation(raw, fact, rejects, calendar, roadway,
-                                marts.crash_time_aggregate(accepted),
-                                marts.crash_factors_aggregate(accepted))
+    # Marts of the staged fact: the feed is not read again, and crashes lost in a join would show.
+    return marts.reconciliation(raw, fact, star.crash_rejects(raw), calendar, roadway,
+                                marts.crash_time_mart(fact, calendar), marts.crash_factors_mart(fact, roadway))
 
 
 # --- warehouse marts -------------------------------------------------------
