@@ -10,11 +10,13 @@ footrule distance, so they are listed once and come back with it: however many t
 no other vector's place in the share.
 
 Queries and vectors are dealt to pairs of a query block and an index slice, both of bounded
-size, so neither grows with the data and copies of one vector are spread evenly.
+size, so neither grows with the data and copies of one vector are spread evenly.  Every block meets
+every slice, and a vector is sent once for each block, so blocks are as large as a task can well hold.
 
 Vectors that are null, zero, of another length than the pivots, or hold a null or non-finite
 component take no part.  A repeated query id is searched once; rows with the query's own id are not
-candidates.  Equal distances go to the smaller id.
+candidates.  Equal distances go to the smaller id.  An empty table gives an empty result.  Further
+columns of the input are ignored, whatever their names.
 """
 
 from __future__ import annotations
@@ -28,8 +30,8 @@ from roadlens.llm.common import saved
 
 PIVOTS = 256
 LISTED = 64
-SLICE_ROWS = 4096
-BLOCK_QUERIES = 1024
+SLICE_ROWS = 8192
+BLOCK_QUERIES = 32_768
 
 
 def usable(vectors: DataFrame) -> DataFrame:
@@ -104,15 +106,17 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, shar
     right = index.where(same_length).select("*", number(slices).alias("slice"), every(blocks).alias("block"))
 
     def search(block: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
-        found = []
+        asked_ids, found_ids, scores = [], [], []
         if len(block) and len(rows):
             part = Slice(rows, pivots, LISTED)
             asked_vectors = np.stack(block["vector"])
             orders = nearest_pivots(asked_vectors, pivots, LISTED)
             for query_id, query, order in zip(block["vec_id"], asked_vectors, orders):
                 ids, distances = part.search(query_id, query, order, k, share)
-                found.append(pd.DataFrame({"query_id": query_id, "vec_id": ids, "score": distances}))
-        return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+                asked_ids += [query_id] * len(ids)
+                found_ids += ids.tolist()
+                scores += distances.tolist()
+        return pd.DataFrame({"query_id": asked_ids, "vec_id": found_ids, "score": scores})
 
     found = (left.groupBy("block", "slice").cogroup(right.groupBy("block", "slice"))
              .applyInPandas(search, "query_id long, vec_id long, score double"))

@@ -99,6 +99,7 @@ def test_unlearned_languages_are_rejected(spark):
 @pytest.mark.parametrize("copies", [0, 300])
 def test_neighbours(spark, monkeypatch, copies):
     monkeypatch.setattr(neighbours, "SLICE_ROWS", 400)
+    monkeypatch.setattr(neighbours, "BLOCK_QUERIES", 4)
     rng = np.random.default_rng(4)
     vectors = rng.normal(size=(1000, 16)) + 3 * rng.normal(size=(8, 16))[rng.integers(0, 8, 1000)]
     vectors[100:100 + copies] = vectors[100]
