@@ -80,7 +80,8 @@ class Slice:
         for own_place, pivot in enumerate(order):
             row, place = self.lists[pivot]
             gain[row] += 2 * (self.listed - np.maximum(place, own_place))
-        best = np.argsort(-gain, kind="stable")[:max(10 * k, int(share * len(gain)))]
+        wanted = min(len(gain), max(10 * k, int(share * len(gain))))
+        best = np.argpartition(np.arange(len(gain)) - gain * len(gain), wanted - 1)[:wanted]  # ties: first row first
         compared, distance = np.zeros(len(gain), dtype=bool), np.zeros(len(gain))
         compared[best] = True
         distance[best] = np.sqrt(((self.vectors[best] - query) ** 2).sum(axis=1))
