@@ -16,8 +16,9 @@ are counted inside each input partition and shifted by the counts of the
 partitions before, so no length, however common, is gathered in one task.
 
 Null texts count as empty.  An empty document is one piece holding the end token
-alone.  Repeated rows are packed as often as they occur.  An empty table gives an
-empty result.
+alone.  Texts of any length are taken whole.  Repeated rows are packed as often as they
+occur.  An empty table gives an empty result.  Further columns of the input are ignored,
+whatever their names.
 """
 
 from __future__ import annotations
@@ -44,15 +45,21 @@ PIECE = {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length
 TRIPLES_PER_LENGTH = 8
 FIT_ROUNDS = 300
 CACHED_WORDS = 800_000
+# Texts whose ids tell whether a tokenizer treats white space, case and punctuation so that words can be looked up alone.
+PROBES = ("The House, the HOUSE", " two  blanks\tand\n\nlines\r\n", "well-known: 'it' isn't 3.14 (or #7)!", "\u00c9T\u00c9 \u0130. na\u00efve\u2026")
 
 
 class WordIds(dict):
-    """Token ids of words as little-endian 32-bit integers, each word tokenized when first met."""
+    """Token ids of words as little-endian 32-bit integers, each word tokenized when first met.
+
+    Texts are tokenized whole if the tokenizer gives other ids for them than for their words.
+    """
 
     def __init__(self, tokenizer_json: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.vocabulary_size = max(self.tokenizer.get_vocab().values()) + 1
+        self.by_word = all(self.of_words(text) == self.encoded(text) for text in PROBES)
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= CACHED_WORDS:
@@ -63,14 +70,19 @@ class WordIds(dict):
         elif (lower := lower_case(word)) != word:
             self[word] = packed = self[lower]
         else:
-            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-            self[word] = packed = struct.pack(f"<{len(ids)}I", *ids)
+            self[word] = packed = self.encoded(word)
         return packed
 
-    def of_text(self, text: str) -> bytes:
-        # The tokenizer drops white space and never joins across it, so words can be looked up one by one.
+    def encoded(self, text: str) -> bytes:
+        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def of_words(self, text: str) -> bytes:
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
+    def of_text(self, text: str) -> bytes:
+        return self.of_words(text) if self.by_word else self.encoded(text)
+
 
 def lower_case(word: str) -> str:
     """``word`` in lower case if each of its letters has one lower-case letter, whatever stands beside it."""
@@ -87,8 +99,9 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, capacity: int = 4096, end
                  keep_ids: bool = False) -> DataFrame:
     """One row per piece of each document: its place in the document, its length and its ids.
 
-    ``tokenizer_json`` is the content of a tokenizer file that lower-cases texts and splits them
-    at white space and between letters and punctuation.  ``ids`` holds little-endian 32-bit ids if ``keep_ids``, else null.
+    ``tokenizer_json`` is the content of a tokenizer file.  One that lower-cases texts and splits them at white
+    space and between letters and punctuation is quicker, because it can be asked word by word.  ``ids`` holds
+    little-endian 32-bit ids if ``keep_ids``, else null.
     """
     end = np.array([end_id], dtype="<u4").tobytes()
 

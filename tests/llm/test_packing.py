@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import os
+import random
 from pathlib import Path
 
 import numpy as np
@@ -37,6 +39,23 @@ def test_pieces_hold_the_documents_ids(spark, tokenizer_json):
     assert {k: len(v) // 4 for k, v in whole.items()} == filled
 
 
+def changed(tokenizer_json: str, **parts) -> str:
+    return json.dumps(json.loads(tokenizer_json) | parts)
+
+
+def test_any_tokenizer_file_gives_its_own_ids(tokenizer_json):
+    byte_level = (Path(os.environ["TOKENIZER_DIR"]) / "byte_bpe_50k.json").read_text(encoding="utf-8")
+    keeps_case = changed(tokenizer_json, normalizer=None)
+    splits_at_blanks_only = changed(tokenizer_json, pre_tokenizer={"type": "WhitespaceSplit"})
+    rng = random.Random(5)
+    made_up = ["".join(rng.choices("aAbé İIß.,-'1 \n\t", k=rng.randint(0, 40))) for _ in range(2000)]
+    for content, by_word in ((tokenizer_json, True), (byte_level, False), (keeps_case, False), (splits_at_blanks_only, False)):
+        words, tokenizer = packing.WordIds(content), Tokenizer.from_str(content)
+        assert words.by_word == by_word
+        for text in made_up:
+            assert np.frombuffer(words.of_text(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_empty_table(spark, tokenizer_json):
     docs = spark.createDataFrame([], SCHEMA)
     assert packing.place_pieces(packing.token_pieces(docs, tokenizer_json)).count() == 0
