@@ -9,8 +9,9 @@ the beginnings of its own documents.
 
 Case and everything but letters are ignored.  Texts that are null or have no letter get the
 language ``und``, score 0, and are not accepted.  Equally near centroids go to the first language in
-alphabetical order.  Repeated rows are judged each.  Document frequencies count all documents
-learned from; with none of them every text is ``und``.
+alphabetical order.  Texts of any length are taken whole, and repeated rows are judged each.  Document
+frequencies count all documents learned from; with none of them every text is ``und``.  An empty table
+gives an empty result.  Further columns of the input are ignored, whatever their names.
 """
 
 from __future__ import annotations
@@ -47,7 +48,7 @@ def counts(text: str, length: int | None = None) -> np.ndarray:
     """
     points = np.frombuffer(f" {text} ".encode("utf-32-le", "surrogatepass"), dtype="<u4")
     folded = letters()[points]
-    folded = folded[(folded != 0) | (np.roll(folded, 1) != 0)][:length]  # one gap between words
+    folded = folded[(folded != 0) | np.append(True, folded[:-1] != 0)][:length]  # one gap between words
     if not folded.any():
         return np.zeros(FEATURES)
     pairs = folded[:-1] * FIRST + folded[1:] * SECOND
