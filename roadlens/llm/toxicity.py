@@ -6,8 +6,9 @@ coordinate has its own learning rate, and the L1 term keeps weights without stea
 evidence at exactly zero, so the few that remain are small enough to broadcast.
 
 Words are lower-cased and rid of ASCII punctuation.  Null, empty and wordless texts have no
-features and get the score of the bias alone.  Repeated rows are scored each.  With no
-labelled document the score is 0.5.
+features and get the score of the bias alone.  Texts of any length are taken whole.  Repeated
+rows are scored each.  With no labelled document the score is 0.5.  An empty table gives an empty
+result.  Further columns of the input are ignored, whatever their names.
 """
 
 from __future__ import annotations
@@ -40,6 +41,11 @@ def features(text: bytes) -> np.ndarray:
     return ((mixed ^ mixed >> np.uint64(29)) * SPREAD >> np.uint64(64 - HASH_BITS)).astype(np.int64)
 
 
+def packed_features(text: bytes) -> bytes:
+    """The distinct features of a text and the bias, in 32 bits each."""
+    return np.append(np.unique(features(text)), 1 << HASH_BITS).astype("<i4").tobytes()
+
+
 class Ftrl:
     """FTRL-proximal logistic regression; the last coordinate is the bias."""
 
@@ -63,7 +69,7 @@ class Ftrl:
 
 def train(batches: Iterator[pa.RecordBatch], passes: int) -> Iterator[pa.RecordBatch]:
     """Learn from all rows (``features``, ``label``) of this task; give the weights that are not zero."""
-    rows = [(np.frombuffer(found, np.int64), label) for batch in batches
+    rows = [(np.frombuffer(found, "<i4"), label) for batch in batches
             for found, label in zip(batch["features"].to_pylist(), batch["label"].to_pylist())]
     model = Ftrl()
     for _ in range(passes if rows else 0):
@@ -77,15 +83,14 @@ def train(batches: Iterator[pa.RecordBatch], passes: int) -> Iterator[pa.RecordB
 def learn_weights(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000, passes: int = 4) -> dict[int, float]:
     """Weights by feature number from at most about ``sample_rows`` labelled documents.
 
-    The sample is bounded, so one task can learn from it in a fixed order; its features are
-    computed in parallel.
+    The sample is bounded, and so are the distinct features of a text, however long it is.  One task can
+    therefore learn from them in a fixed order; they are computed in parallel.
     """
     sample = F.broadcast(sampled_labels(labels, sample_rows))
-    bias = np.array([1 << HASH_BITS])
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [np.concatenate([np.unique(features(text)), bias]).tobytes() for text in batch["text"].to_pylist()]
+            found = map(packed_features, batch["text"].to_pylist())
             yield to_batch(list(zip(batch["doc_id"].to_pylist(), found, batch["label"].to_pylist())),
                            {"doc_id": pa.int64(), "features": pa.binary(), "label": pa.float64()})
 
