@@ -7,7 +7,8 @@ of the ranks in use gives the next one by find-first-set.  Entries whose tokens
 merged are stale and skipped, so a part of n bytes takes about n log n steps.
 
 Null texts count as empty and have no ids.  Decoding gives back exactly the UTF-8 bytes that were
-encoded.  Repeated rows are encoded each.
+encoded.  Texts of any length are taken whole, and repeated rows are encoded each.  An empty table
+gives an empty result.  Further columns of the input are ignored, whatever their names.
 """
 
 from __future__ import annotations

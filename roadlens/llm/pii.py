@@ -8,8 +8,9 @@ a graph over the whole corpus, which Spark scores in rounds: a pattern is as goo
 instances it finds, an instance as good as its patterns.  Instances of reliable patterns are
 reported as further spans of that kind, and count as seeds when the next patterns are sought.
 
-Null texts count as empty.  Repeated rows each get their own result.  Positions are code points,
-ends exclusive.  An address or number that fails its check is dropped, and the search goes on
+Null texts count as empty, and texts of any length are taken whole.  Repeated rows each get their own
+result.  An empty table gives an empty result.  Further columns do no harm, whatever their names.
+Positions are code points, ends exclusive.  An address or number that fails its check is dropped, and the search goes on
 behind it.
 """
 

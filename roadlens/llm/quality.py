@@ -7,8 +7,9 @@ rules and drops most of them.  What is left is compiled into one Spark column
 expression, which scores any table of measures without Python.
 
 Null and empty texts have all measures zero and get the score of such a text.  Repeated
-rows are scored each.  With no labelled document to learn from, or only one class, the score
-is the share of label 1 (0.5 with none).
+rows are scored each, and texts of any length are taken whole.  With no labelled document to
+learn from, or only one class, the score is the share of label 1 (0.5 with none).  An empty table
+gives an empty result.  Further columns do no harm, whatever their names.
 """
 
 from __future__ import annotations

@@ -16,7 +16,8 @@ within the given distance are found exactly:
 
 Null and empty texts have the fingerprint zero and are linked like any others.
 Repeated rows each get a result row.  Words are maximal runs of characters other
-than the ASCII white space; A-Z count as a-z.
+than the ASCII white space; A-Z count as a-z.  Texts of any length are taken whole.  An
+empty table gives an empty result.  Further columns do no harm, whatever their names.
 """
 
 from __future__ import annotations

@@ -13,7 +13,9 @@ An inverted index from tokens to rules finds the rules whose tokens a URL has.
 decides, and a URL that none matches is allowed.
 
 Everything is DataFrame functions.  Null URLs and those without ``://`` have an empty host and
-path and are allowed.  Repeated rows are judged each; equal URLs get equal verdicts.
+path and are allowed.  Repeated rows are judged each; equal URLs get equal verdicts.  URLs of any
+length are read whole.  An empty table gives an empty result.  Further columns of the input are
+ignored, whatever their names.
 """
 
 from __future__ import annotations

@@ -6,8 +6,9 @@ kept with its position.  Two texts that share a passage of at least
 ``gram + window - 1`` characters therefore share a chosen hash, and the positions say where.
 
 Null texts count as empty, and an empty text has an empty fingerprint.  Texts shorter than a
-gram are hashed whole, and texts shorter than a window form one window.  Equal texts have equal
-fingerprints wherever they occur.
+gram are hashed whole, and texts shorter than a window form one window.  Texts of any length are
+taken whole.  Equal texts have equal fingerprints wherever they occur.  An empty table gives an
+empty result.  Further columns of the input are ignored, whatever their names.
 """
 
 from __future__ import annotations
