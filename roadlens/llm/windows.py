@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 
 from roadlens.llm.common import saved, texts, to_batch
 from roadlens.llm.packing import word_ids
+from roadlens.operators.joins import checked_broadcast
 
 PIECE = {"doc_id": pa.int64(), "start": pa.int64(), "length": pa.int64(), "ids_crc32": pa.int64(),
          "doc_tokens": pa.int64(), "ids": pa.binary(), "part": pa.int32(), "rank": pa.int64()}
@@ -256,28 +257,38 @@ def fill_windows(pieces: DataFrame, capacity: int = 4096, keep_ids: bool = False
     before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     shifts = counts.select("part", "length", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("ranks_before"))
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        places = shared.value
+    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = shared.value.of_pieces(batch["length"].to_numpy(), batch["corpus_rank"].to_numpy())
+            yield pa.RecordBatch.from_arrays([*batch.columns, *map(pa.array, found)],
+                                             names=[*batch.schema.names, "sequence_id", "offset", "tape"])
+
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lengths, ranks = (batch[name].to_numpy() for name in ("length", "rank"))
-            sequences, offsets, tape = places.of_pieces(lengths, ranks)
-            whole = pa.array(tape < 0)
-            ids = pa.nulls(len(batch), pa.binary())
-            if keep_ids:
-                ids = pa.array(map(widened, batch["ids"].to_pylist(), lengths.tolist()), pa.binary())
-            columns = [*(batch[name] for name in list(PLACED)[:5]), pa.array(sequences), pa.array(offsets), ids]
-            yield pa.RecordBatch.from_arrays(columns, names=list(PLACED)).filter(whole)
             rows = []
-            for i in np.flatnonzero(tape >= 0).tolist():
-                doc_id, start, doc_tokens, own = (batch[n][i].as_py() for n in ("doc_id", "start", "doc_tokens", "ids"))
-                own = widened(own, int(lengths[i]))
-                for done, taken, sequence, offset in places.of_cut_piece(int(tape[i]), int(lengths[i])):
+            for *known, sequence, offset, ids, tape in zip(*(batch[name].to_pylist() for name in (*PLACED, "tape"))):
+                doc_id, start, length, crc, doc_tokens = known
+                own = widened(ids, length)
+                if tape < 0:
+                    rows.append((*known, sequence, offset, own))
+                    continue
+                for done, taken, sequence, offset in shared.value.of_cut_piece(tape, length):
                     part = own[done * TOKEN_BYTES:(done + taken) * TOKEN_BYTES]
-                    rows.append((doc_id, start + done, taken, zlib.crc32(part), doc_tokens, sequence, offset,
-                                 part if keep_ids else None))
+                    rows.append((doc_id, start + done, taken, zlib.crc32(part), doc_tokens, sequence, offset, part))
             yield to_batch(rows, PLACED)
 
-    return (pieces.join(shifts, ["part", "length"]).withColumn("rank", F.col("ranks_before") + F.col("rank"))
-            .drop("part", "ranks_before")
-            .mapInArrow(place, "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
-                               "sequence_id long, offset long, ids binary"))
+    placed = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, "
+              "ids binary")
+    moved = pieces if keep_ids else pieces.drop("ids")
+    numbered = moved.join(shifts, ["part", "length"]).withColumn("corpus_rank", F.col("ranks_before") + F.col("rank"))
+    fields = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in numbered.schema)
+    located = numbered.mapInArrow(locate, f"{fields}, sequence_id long, offset long, tape long")
+    if keep_ids:
+        return located.mapInArrow(finish, placed)
+    # Only pieces that are cut need their ids, for the checksums of their parts.
+    located = saved(located)
+    cut = located.where("tape >= 0")
+    key = ["part", "length", "rank"]
+    with_ids = pieces.select(*key, "ids").join(checked_broadcast(cut), key).mapInArrow(finish, placed)
+    whole = located.where("tape < 0").withColumn("ids", F.lit(None).cast("binary")).select(*PLACED)
+    return whole.unionByName(with_ids.withColumn("ids", F.lit(None).cast("binary")))

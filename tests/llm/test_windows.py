@@ -76,7 +76,12 @@ def test_pieces_hold_the_documents_ids(spark, tokenizer_json):
     texts = [None, "", " ", "One  two\tthree\n\nfour's é  x", "word " * 50, "x" * 3000, "a\nb", *["same text here"] * 9]
     rows = [(i, text, *["clash"] * 3) for i, text in enumerate(texts)] + [(5, texts[5], None, None, None)]
     docs = spark.createDataFrame(rows, SCHEMA).repartition(3)
-    placed = windows.fill_windows(windows.window_pieces(docs, tokenizer_json, 16, 2), 16, keep_ids=True)
+    pieces = windows.window_pieces(docs, tokenizer_json, 16, 2)
+    placed = windows.fill_windows(pieces, 16, keep_ids=True)
+    without_ids = windows.fill_windows(pieces, 16)
+    assert without_ids.where("ids is not null").count() == 0
+    plain = lambda found: sorted(map(tuple, found.drop("ids").collect()), key=repr)
+    assert plain(without_ids) == plain(placed)
     tokenizer = Tokenizer.from_str(tokenizer_json)
     filled, covered = Counter(), Counter()
     for r in sorted(placed.collect(), key=lambda r: (r["sequence_id"], r["offset"])):
