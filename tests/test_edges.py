@@ -15,6 +15,7 @@ from roadlens import jobs
 from roadlens.__main__ import main
 from roadlens.functions.dates import is_valid_crash_time, parse_crash_time
 from roadlens.plans import marts, pipelines, star
+from roadlens.sources.files import WRITERS_CONF, unsorted_writes
 from roadlens.sources.readers import DataDir
 from roadlens.sources.versioned import publish, publish_to_slot, read_current, read_together
 from tests.rows import FIXED_CASES, feed
@@ -115,3 +116,13 @@ def test_fact_from_latest_reports_counts_corrections_once(spark, small_dir):
 def test_reconciling_an_empty_feed(spark, small_dir, scratch):
     DataDir(spark, small_dir).crash_reports().limit(0).write.parquet(f"{scratch}/crash_reports.parquet")
     assert all(r["ok"] for r in jobs.mart_reconciliation(spark, scratch).collect())
+
+
+def test_folders_are_written_without_sorting(spark, scratch):
+    rows = spark.range(100).selectExpr("id", "id % 7 AS folder")
+    before = spark.conf.get(WRITERS_CONF)
+    with unsorted_writes(spark, folders=3):
+        assert spark.conf.get(WRITERS_CONF) == "3"
+        rows.write.partitionBy("folder").parquet(f"{scratch}/out")
+    assert spark.conf.get(WRITERS_CONF) == before
+    assert sorted(map(tuple, spark.read.parquet(f"{scratch}/out").collect())) == [(i, i % 7) for i in range(100)]

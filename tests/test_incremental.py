@@ -27,6 +27,7 @@ from roadlens.sources.schemas import (
 )
 from roadlens.streaming.marts import start_corrected_marts_stream
 from tests.rows import feed
+from tests.test_plans import plan_of
 
 
 def rows(df, *columns):
@@ -74,6 +75,21 @@ def test_loads_in_any_order_equal_a_rebuild(spark, scratch):
     assert incremental.apply_reports(spark, feed(spark, loads[0]), scratch, "copies of known reports") == []
 
 
+def test_loads_with_too_many_corrections_for_a_key_set(spark, scratch, monkeypatch):
+    monkeypatch.setattr(incremental, "key_set", lambda hashes: None)
+    reports = random_reports(40, seed=4)
+    for number, load in enumerate((reports[:25], reports[25:])):
+        incremental.apply_reports(spark, feed(spark, load), scratch, str(number))
+    assert_equals_rebuild(spark, scratch, feed(spark, reports))
+
+
+def test_the_only_report_of_a_new_crash_is_not_shuffled(spark):
+    reports = feed(spark, [dict(crash_record_id=i) for i in ("a", "b", "b", "c")])
+    signed = incremental.signed_crashes(reports.where("crash_record_id = 'c'"), reports.where("crash_record_id != 'c'"))
+    assert "Join type: LeftAnti" in plan_of(signed)
+    assert sorted(tuple(r) for r in signed.select("crash_record_id", "sign").collect()) == [("a", 1), ("b", 1)]
+
+
 def test_only_changed_months_are_rewritten(spark, scratch):
     first = [dict(crash_record_id=i, crash_date=f"0{m}/05/2024 01:00:00 AM", received_at=received(1)) for i, m in ("a1", "b2", "c3")]
     incremental.apply_reports(spark, feed(spark, first), scratch, "1")

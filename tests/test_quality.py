@@ -7,6 +7,7 @@ from collections import Counter
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from roadlens import jobs
 from roadlens.operators.quality import (
@@ -158,3 +159,16 @@ def test_checked_broadcast_bound(spark):
     hint = "ResolvedHint (strategy=broadcast)"
     assert hint in _extended_plan(small.join(checked_broadcast(small, max_rows=10), "id"))
     assert hint not in _extended_plan(big.join(checked_broadcast(big, max_rows=10), "id"))
+
+
+def test_key_set_splits_rows(spark):
+    from roadlens.operators.joins import key_set, split_by_keys
+
+    rows = spark.range(1000).selectExpr("CAST(id AS STRING) AS id")
+    hashes = rows.where("id < 300").select(F.hash("id").alias("hash"))
+    within, others = split_by_keys(rows, "id", key_set(hashes))
+    assert (within.count(), others.count()) == (300, 700)
+    assert within.agg(F.max(F.col("id").cast("int"))).first()[0] == 299
+    assert key_set(hashes, max_keys=299) is None
+    within, others = split_by_keys(rows, "id", None)
+    assert (within.count(), others.count()) == (1000, 0)
