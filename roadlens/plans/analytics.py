@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from roadlens.functions.dates import weekday_name, year_month
 from roadlens.functions.numeric import rounded
+from roadlens.operators.joins import key_set, split_by_keys
 from roadlens.operators.ranking import (
     by_measure_then_keys,
     frequency,
@@ -316,12 +317,16 @@ def latest_reports(raw: DataFrame) -> DataFrame:
     ordered by their remaining columns, which keeps the choice deterministic.
     The choice is a ``max`` over a struct led by ``received_at``, which Spark
     combines map-side, so an id repeated on a large share of the feed stays cheap.
+    Most crashes have one report, which is the latest as it is: only hashes of
+    their ids are shuffled, to find the crashes that have several.
     """
-    others = [c for c in raw.columns if c not in ("crash_record_id", "received_at")]
-    latest = F.max(F.struct("received_at", *others)).alias("__latest")
-    grouped = raw.groupBy("crash_record_id").agg(latest, F.count(F.lit(1)).alias("report_count"))
-    return grouped.select("crash_record_id", *[F.col(f"__latest.{c}").alias(c) for c in raw.columns
-                                               if c != "crash_record_id"], "report_count")
+    hashes = raw.select(F.hash("crash_record_id").alias("hash")).groupBy("hash").count()
+    several, single = split_by_keys(raw, "crash_record_id", key_set(hashes.where("count > 1")))
+    values = [c for c in raw.columns if c != "crash_record_id"]
+    latest = F.max(F.struct("received_at", *[c for c in values if c != "received_at"])).alias("__latest")
+    grouped = several.groupBy("crash_record_id").agg(latest, F.count(F.lit(1)).alias("report_count"))
+    return (grouped.select("crash_record_id", *[F.col(f"__latest.{c}").alias(c) for c in values], "report_count")
+            .unionByName(single.select("crash_record_id", *values, F.lit(1).cast("long").alias("report_count"))))
 
 
 # Arrival-lag bands in whole days between the crash date and the receiving date (UTC).

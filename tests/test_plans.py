@@ -49,6 +49,12 @@ def test_fact_build_broadcasts_and_pushes_filters(spark, small_dir):
     assert hash_exchanges and all("__part" in line for line in hash_exchanges), hash_exchanges
 
 
+def test_only_crashes_with_several_reports_are_shuffled(spark, small_dir):
+    plan = plan_of(jobs.latest_reports(spark, small_dir))
+    assert "Join type: LeftSemi" in plan and "Join type: LeftAnti" in plan, plan
+    assert "SortMergeJoin" not in plan, plan
+
+
 def test_marts_broadcast_their_dimensions(spark, small_dir):
     for name in ("crash_time_mart", "crash_factors_mart"):
         plan = plan_of(jobs.JOBS[name](spark, small_dir))
