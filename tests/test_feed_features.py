@@ -105,6 +105,18 @@ def test_odds_are_those_of_the_penalised_regression(spark):
     assert odds.fatal_crash_odds(feed(spark, [dict(injuries_fatal=0.0)])).count() == 0
 
 
+def test_odds_take_few_passes_and_any_number_of_values(spark, monkeypatch):
+    rng = random.Random(2)
+    reports = feed(spark, [dict(weather_condition=rng.choice(["RAIN", "CLEAR", None]), injuries_fatal=float(rng.random() < 0.1)) for _ in range(200)])
+    passes, derivatives = [], odds._derivatives
+    monkeypatch.setattr(odds, "_derivatives", lambda *given: passes.append(1) or derivatives(*given))
+    read = lambda: {(r["feature"], r["value"]): r["odds_ratio"] for r in odds.fatal_crash_odds(reports).collect()}
+    paired = read()
+    assert 1 < len(passes) < 15
+    monkeypatch.setattr(odds, "PAIRED_VALUES", 0)
+    assert read() == pytest.approx(paired, rel=0.002)
+
+
 def test_quantiles_from_summaries_of_loads(spark, scratch):
     rng = random.Random(3)
     values = [rng.choice([None, rng.randrange(1000), 7]) for _ in range(6000)]
