@@ -145,6 +145,7 @@ def start_corrected_marts_stream(spark: SparkSession, source_dir: str, target: s
     A micro-batch is one load of ``apply_reports``: what its reports replace is taken out of the
     marts, and all tables are published together with the batch's id in the ledger.  A batch that runs again
     after a stop is found there and changes nothing.  Reports may arrive in any order and at any age.
+    Each batch reads the ids of all known reports, but shuffles whole reports only of crashes that have several.
     """
     def apply(batch: DataFrame, batch_id: int) -> None:
         apply_reports(batch.sparkSession, batch, target, f"batch {batch_id}")
