@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from roadlens.functions.dates import weekday_name, year_month
 from roadlens.functions.numeric import rounded
 from roadlens.operators.joins import key_set, split_by_keys
+from roadlens.operators.positions import FILE, ROW, at_positions, position_set, with_position
 from roadlens.operators.ranking import (
     by_measure_then_keys,
     frequency,
@@ -329,6 +330,36 @@ def latest_reports(raw: DataFrame) -> DataFrame:
             .unionByName(single.select("crash_record_id", *values, F.lit(1).cast("long").alias("report_count"))))
 
 
+
+def newest_reports(stored: DataFrame) -> DataFrame:
+    """The reports that ``latest_reports`` chooses, without their counts and without shuffling whole reports.
+
+    Where a crash has several reports, only their ids, times, content hashes and places in the feed's files are
+    shuffled, and the chosen ones are then picked while the feed is read.  Whole reports are compared only for
+    crashes whose last reports came at the same moment and differ, and where the feed is no Parquet table.
+    """
+    placed = with_position(stored)
+    if placed is None:
+        return latest_reports(stored).drop("report_count").select(*stored.columns)
+    hashes = stored.select(F.hash("crash_record_id").alias("hash")).groupBy("hash").count()
+    several, single = split_by_keys(placed, "crash_record_id", key_set(hashes.where("count > 1")))
+    values = [c for c in stored.columns if c not in ("crash_record_id", "received_at")]
+    # A hash passes over NULLs, so it also takes in where they are.
+    content = F.xxhash64(*values, F.array(*[F.col(c).isNull() for c in values]))
+    last = several.select("crash_record_id", "received_at", content.alias("content"), FILE, ROW).groupBy("crash_record_id").agg(
+        F.max(F.struct("received_at", "content", FILE, ROW)).alias("last"),
+        F.max(F.struct("received_at", F.bitwise_not("content").alias("content"))).alias("other"))
+    unlike = F.when(F.col("last.content") != F.bitwise_not("other.content"), F.hash("crash_record_id"))
+    places = position_set(last.select(f"last.{FILE}", f"last.{ROW}", unlike.alias("unlike")), F.collect_set("unlike").alias("unlike"))
+    unclear = key_set(places.select(F.explode("unlike").alias("hash")).distinct())
+    if unclear is not None and unclear.isEmpty():
+        return at_positions(several, places).select(*stored.columns).unionByName(single.select(*stored.columns))
+    compared, clear = split_by_keys(several, "crash_record_id", unclear)
+    latest = F.max(F.struct("received_at", *values)).alias("latest")
+    return (compared.groupBy("crash_record_id").agg(latest).select("crash_record_id", "latest.*").select(*stored.columns)
+            .unionByName(at_positions(clear, places).select(*stored.columns)).unionByName(single.select(*stored.columns)))
+
+
 # Arrival-lag bands in whole days between the crash date and the receiving date (UTC).
 LAG_BANDS = [("received_before_crash", None, -1), ("within_1_day", 0, 1), ("within_30_days", 2, 30),
              ("within_180_days", 31, 180), ("after_180_days", 181, None)]

@@ -90,6 +90,26 @@ def test_the_only_report_of_a_new_crash_is_not_shuffled(spark):
     assert sorted(tuple(r) for r in signed.select("crash_record_id", "sign").collect()) == [("a", 1), ("b", 1)]
 
 
+def test_newest_reports_of_a_stored_feed(spark, scratch):
+    """Copies, corrections, and reports of one moment that differ only in which of two values is missing."""
+    ties = [dict(crash_record_id="tie", weather_condition=w, lighting_condition=l) for w, l in ((None, "DARK"), ("DARK", None))]
+    for number, reports in enumerate((random_reports(60, seed=6) + ties, random_reports(9, seed=7))):
+        feed(spark, reports).repartition(3).write.parquet(f"{scratch}/{number}")
+        stored = spark.read.parquet(f"{scratch}/{number}")
+        for part in (stored, stored.where("crash_hour = 1")):
+            expected = analytics.latest_reports(part).select(*part.columns)
+            assert rows(analytics.newest_reports(part)) == rows(expected)
+
+
+def test_repeated_reports_of_a_stored_feed_are_not_shuffled_whole(spark, scratch):
+    reports = [dict(crash_record_id=i, received_at=received(day)) for i in "abc" for day in (1, 2, 2)]
+    feed(spark, reports).repartition(3).write.parquet(f"{scratch}/feed")
+    stored = spark.read.parquet(f"{scratch}/feed")
+    signed = incremental.signed_crashes(stored.where("crash_record_id = 'none'"), stored)
+    assert "hashpartitioning" not in plan_of(signed)
+    assert sorted(tuple(r) for r in signed.select("crash_record_id", "sign").collect()) == [("a", 1), ("b", 1), ("c", 1)]
+
+
 def test_only_changed_months_are_rewritten(spark, scratch):
     first = [dict(crash_record_id=i, crash_date=f"0{m}/05/2024 01:00:00 AM", received_at=received(1)) for i, m in ("a1", "b2", "c3")]
     incremental.apply_reports(spark, feed(spark, first), scratch, "1")
