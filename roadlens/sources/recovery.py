@@ -2,7 +2,7 @@
 
 A record with too few or too many fields, or with text where a number or time belongs, is set aside with
 its problem and its unchanged text; all others arrive complete.  Quoted text may hold line breaks, so a
-file is read by one task: deliver large feeds as many files.
+file is read by one task: deliver large feeds as many files.  Small files are read together, up to ``TASK_BYTES``.
 """
 
 from __future__ import annotations
@@ -11,10 +11,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from roadlens.sources.files import small_reads
 from roadlens.sources.readers import read_typed
 from roadlens.sources.schemas import CRASH_REPORT_SCHEMA
 
 TEXT = T.StringType()
+TASK_BYTES = 128 << 20
 # The column that holds a damaged record's text; sound records have none.
 RECORD = "damaged_record"
 QUOTING = {"escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": RECORD}
@@ -41,8 +43,9 @@ def recover_feed(spark: SparkSession, path: str, target: str) -> DataFrame:
     read = (spark.read.schema(schema).options(**QUOTING, header="true", multiLine="true", columnPruning="false").csv(path)
             .withColumn("problem", _problem()))
     kept = {name: F.when(F.col("problem").isNull(), F.col(name)) for name in CRASH_REPORT_SCHEMA.names[1:]}
-    (read.withColumns(kept).withColumn("damaged", F.col("problem").isNotNull())
-     .write.mode("overwrite").partitionBy("damaged").parquet(target))
+    with small_reads(spark, TASK_BYTES):
+        (read.withColumns(kept).withColumn("damaged", F.col("problem").isNotNull())
+         .write.mode("overwrite").partitionBy("damaged").parquet(target))
     return spark.read.schema(T.StructType([*RECOVERED_SCHEMA.fields, T.StructField("damaged", T.BooleanType())])).parquet(target)
 
 
